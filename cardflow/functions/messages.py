@@ -35,20 +35,31 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(F.json_object_keys(relaxed).isNotNull(), F.lit(False))
 
 
-def decode_message(text: Column | str) -> Column:
-    """Decode message text into the 15-field record.
+def parse_message(text: Column | str) -> Column:
+    """Spark's permissive JSON parse of message text into the 15-field struct.
 
     String fields take a JSON string, or a JSON number's text; year, month and
-    day take 32-bit JSON integers; amount takes any JSON number, NaN becoming
-    null. A value of the wrong type nulls only its field. Text that is not a
-    JSON object decodes to all-null fields.
+    day take 32-bit JSON integers; amount takes any JSON number. A value of the
+    wrong type nulls only its field.
     """
-    t = _col(text)
-    parsed = F.from_json(t, MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.from_json(_col(text), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+
+
+def message_fields(parsed: Column, decodable: Column) -> list[Column]:
+    """The 15 decoded fields: all null unless the message is a JSON object; NaN amounts null."""
     fields = []
     for name in MESSAGE_COLUMNS:
         value = parsed.getField(name)
         if name == "amount":
             value = F.when(~F.isnan(value), value)
-        fields.append(F.when(is_json_object(t), value).alias(name))
-    return F.struct(*fields)
+        fields.append(F.when(decodable, value).alias(name))
+    return fields
+
+
+def decode_message(text: Column | str) -> Column:
+    """Decode message text into the 15-field record (see ``parse_message``).
+
+    Text that is not a JSON object decodes to all-null fields.
+    """
+    t = _col(text)
+    return F.struct(*message_fields(parse_message(t), is_json_object(t)))

@@ -16,9 +16,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_space(text: Column | str) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def parse_decimal(text: Column | str) -> Column:
-    """Value of a trimmed decimal literal as a double, else null (never NaN or infinite)."""
-    t = F.trim(_col(text))
+    """Value of a decimal literal, white space around it allowed, as a double; else null.
+
+    Never NaN or infinite.
+    """
+    t = strip_space(text)
     value = F.when(t.rlike(DECIMAL_LITERAL), t.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardflow.functions.parsing import DECIMAL_LITERAL, parse_decimal
+from cardflow.functions.parsing import parse_decimal
 
 # Class token that marks the bank's rate table.
 RATE_TABLE_CLASS = "table-responsive"
@@ -42,9 +42,7 @@ def _col(c: Column | str) -> Column:
 
 def api_rate(api_json: Column | str) -> Column:
     """rates.VND of an API response when it is a number or a decimal string, else null."""
-    raw = F.get_json_object(_col(api_json), "$.rates.VND")
-    trimmed = F.trim(raw)
-    return F.when(trimmed.rlike(DECIMAL_LITERAL), parse_decimal(trimmed))
+    return parse_decimal(F.get_json_object(_col(api_json), "$.rates.VND"))
 
 
 def _decode_entities(text: Column) -> Column:

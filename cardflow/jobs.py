@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.operators import populations, reports, users
+from cardflow.operators import audits, cleaning, messages, populations, rates, reports, restate, users
 from cardflow.schema import RANGE_START
 from cardflow.operators.populations import DateRange
 from cardflow.session import materialize
@@ -118,3 +118,78 @@ def rolling_count_7d(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE
     """Per user and active day: NF rows with an amount in the 7 days ending that day."""
     store = read_table(spark, folder, "txn_store")
     return users.rolling_count_7d(store, DateRange.cumulative(run_date))
+
+
+# --- raw rows, topic messages and rates -------------------------------------------------
+
+
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "raw_card_txn")
+
+
+def typed_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw transaction rows typed and cleaned into the 15-field record, one per raw row."""
+    return cleaning.type_raw_rows(_raw(spark, folder))
+
+
+def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each typed raw row as the JSON message the topic carries."""
+    return messages.encode_messages(typed_raw_rows(spark, folder))
+
+
+def parse_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """How each distinct raw amount text parses, and how many rows carry it."""
+    return audits.amount_audit(_raw(spark, folder))
+
+
+def label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per exact fraud-label text and the store each label reaches."""
+    return audits.label_audit(_raw(spark, folder))
+
+
+def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose amount, date or label cannot be used, with the problems."""
+    return audits.quarantine(_raw(spark, folder))
+
+
+def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every captured topic message decoded into the 15 fields."""
+    decoded = messages.decode_captured(read_table(spark, folder, "txn_messages"))
+    return decoded.drop("decodable")
+
+
+def unrouted_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages that reach neither store, and whether they were JSON objects at all."""
+    decoded = messages.decode_captured(read_table(spark, folder, "txn_messages"))
+    return audits.unrouted_messages(decoded)
+
+
+def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "rate_snapshots")
+
+
+def rate_from_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The API rate of each captured rate response."""
+    return rates.rate_from_json(_snapshots(spark, folder))
+
+
+def html_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Body rows of the bank's rate table on each captured page, as cell texts."""
+    return rates.html_rate_rows(_snapshots(spark, folder))
+
+
+def rate_from_html(spark: SparkSession, folder: str) -> DataFrame:
+    """The USD selling rate on each captured bank page, with the outcome of reading it."""
+    return rates.rate_from_html(_snapshots(spark, folder))
+
+
+def resolve_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """One resolved USD->VND rate per captured snapshot."""
+    return rates.resolve_rates(_snapshots(spark, folder))
+
+
+def restate_amount_vnd(spark: SparkSession, folder: str, snapshot_id: int | None = None) -> DataFrame:
+    """Both stores with amount_vnd recomputed at one snapshot's rate (default: the latest)."""
+    rate = rates.rate_of(_snapshots(spark, folder), snapshot_id)
+    store, fraud = _stores(spark, folder)
+    return restate.restate_amount_vnd(restate.label_stores(store, fraud), rate)

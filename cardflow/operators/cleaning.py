@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.parsing import null_if_empty, parse_amount, parse_int_part
@@ -11,23 +11,28 @@ from cardflow.schema import MESSAGE_COLUMNS
 _INT_PARTS = ("year", "month", "day")
 
 
-def typed_columns() -> list:
+def typed_column(name: str) -> Column:
+    """The typed value of one raw text field.
+
+    Empty cells are null; year, month and day are integral numbers; the amount is
+    parsed from USD text; every other field keeps its text exactly, untrimmed.
+    """
+    raw = null_if_empty(F.col(name))
+    if name in _INT_PARTS:
+        return parse_int_part(raw)
+    if name == "amount":
+        return parse_amount(raw)
+    return raw
+
+
+def typed_columns() -> list[Column]:
     """Expressions that type one raw row (all text) into the 15-field record."""
-    cols = []
-    for name in MESSAGE_COLUMNS:
-        raw = null_if_empty(F.col(name))
-        if name in _INT_PARTS:
-            cols.append(parse_int_part(raw).alias(name))
-        elif name == "amount":
-            cols.append(parse_amount(raw).alias(name))
-        else:
-            cols.append(raw.alias(name))
-    return cols
+    return [typed_column(name).alias(name) for name in MESSAGE_COLUMNS]
 
 
 def type_raw_rows(raw: DataFrame) -> DataFrame:
-    """Type raw rows: empty cells null, text kept exactly, date parts int, amount double.
+    """Type raw rows into the 15-field record, one output row per input row.
 
-    One output row per input row; repeated rows and rows with bad labels stay.
+    Repeated rows and rows with bad labels stay: routing decides later where they go.
     """
     return raw.select(*typed_columns())
