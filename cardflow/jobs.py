@@ -14,11 +14,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.operators import audits, cleaning, messages, populations, rates, reports, restate, users
-from cardflow.schema import RANGE_START
+from cardflow.operators import (
+    audits,
+    cleaning,
+    messages,
+    populations,
+    rates,
+    reports,
+    restate,
+    users,
+)
 from cardflow.operators.populations import DateRange
-from cardflow.session import materialize
-from cardflow.sources.tables import read_table
+from cardflow.plans import backfill, exports, publish
+from cardflow.schema import RANGE_START, STORE_COLUMNS, STORE_SCHEMA
+from cardflow.session import job_folder, materialize
+from cardflow.sinks import csv_reader
+from cardflow.sources.tables import read_store, read_table
+from cardflow.sources.topic import captured_as_kafka
+from cardflow.streaming import route
+from cardflow.streaming.route import StoreLayout
 
 # Run date of the cumulative reports: the last day covered by the stores.
 DEFAULT_RUN_DATE = dt.date(2004, 6, 30)
@@ -193,3 +207,94 @@ def restate_amount_vnd(spark: SparkSession, folder: str, snapshot_id: int | None
     rate = rates.rate_of(_snapshots(spark, folder), snapshot_id)
     store, fraud = _stores(spark, folder)
     return restate.restate_amount_vnd(restate.label_stores(store, fraud), rate)
+
+
+# --- publishing, exports, backfill and streams -------------------------------------------
+
+
+def publish_daily_reports(
+    spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the six cumulative reports as tables, views and CSV files; one row per table.
+
+    Output goes under ``out_dir`` (default: a new folder under the checkpoint folder).
+    """
+    base = out_dir or job_folder(spark, "publish_daily_reports")
+    store, fraud = _stores(spark, folder)
+    return publish.publish_reports(
+        spark, store, fraud, DateRange.cumulative(run_date), f"{base}/analytics", f"{base}/csv"
+    )
+
+
+def publish_single_day_reports(
+    spark: SparkSession, folder: str, day=DEFAULT_DAY, out_dir: str | None = None
+) -> DataFrame:
+    """The daily job in its single-day form: the six reports over one day, published."""
+    base = out_dir or job_folder(spark, "publish_single_day_reports")
+    store, fraud = _stores(spark, folder)
+    return publish.publish_reports(
+        spark, store, fraud, DateRange.single_day(day), f"{base}/analytics", f"{base}/csv"
+    )
+
+
+def report_summary_csv_export(
+    spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Each report as a ``<table>_summary`` CSV folder; one row per folder with its row count."""
+    base = out_dir or job_folder(spark, "report_summary_csv_export")
+    store, fraud = _stores(spark, folder)
+    return publish.export_summaries(spark, store, fraud, DateRange.cumulative(run_date), base)
+
+
+def daily_store_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Export the whole non-fraud store to one CSV file; returns the rows read back from it."""
+    path = f"{out_dir or job_folder(spark, 'daily_store_export')}/powerbi_export"
+    exports.export_store_csv(read_table(spark, folder, "txn_store").select(*STORE_COLUMNS), path)
+    return csv_reader(spark.read, STORE_SCHEMA).csv(path)
+
+
+def csv_backfill_stores(
+    spark: SparkSession, folder: str, rate: float | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Load the raw rows into the stores' backfill folders; returns the rows read back.
+
+    The rate defaults to the resolved rate of the latest captured snapshot.
+    """
+    chosen = rates.rate_of(_snapshots(spark, folder)) if rate is None else rate
+    path = f"{out_dir or job_folder(spark, 'csv_backfill_stores')}/backfill"
+    backfill.write_backfill(backfill.backfill_rows(_raw(spark, folder), chosen), path)
+    return spark.read.parquet(path).select("store", *STORE_COLUMNS)
+
+
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured topic records of a folder of tables, read as a stream in Kafka's shape."""
+    captured = read_table(spark, folder, "txn_messages")
+    stream = (
+        spark.readStream.schema(captured.schema)
+        .option("pathGlobFilter", "txn_messages.parquet")
+        .parquet(folder)
+    )
+    return captured_as_kafka(stream)
+
+
+def stream_route_stores(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the routing stream over the captured topic until it is drained; return both stores.
+
+    The rate is the resolved rate of the latest captured snapshot, fixed for the run.
+    """
+    rate = rates.rate_of(_snapshots(spark, folder))
+    layout = StoreLayout.under(out_dir or job_folder(spark, "stream_route_stores"))
+    route.await_all(route.start_store_streams(_message_stream(spark, folder), rate, layout, available_now=True))
+    data = read_store(spark, layout.data)
+    fraud = read_store(spark, layout.fraud)
+    return restate.label_stores(data, fraud)
+
+
+def stream_console_preview(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Show the stream's enriched non-fraud rows on the console; return those rows."""
+    rate = rates.rate_of(_snapshots(spark, folder))
+    base = out_dir or job_folder(spark, "stream_console_preview")
+    data, _ = route.enriched_stores(_message_stream(spark, folder), rate)
+    route.await_all([route.start_console_preview(data, f"{base}/checkpoint_console", available_now=True)])
+    captured = captured_as_kafka(read_table(spark, folder, "txn_messages"))
+    return route.enriched_stores(captured, rate)[0]

@@ -83,3 +83,42 @@ def user_metric_means_sql(start, end) -> str:
 
 def top_fraud_rate_sql(start, end, k: int) -> str:
     return render("top_fraud_rate_merchants", report=dimension_report_sql("merchant_name", start, end), k=k)
+
+
+def report_sqls(start, end) -> dict[str, str]:
+    """The six reports by table name."""
+    return {
+        "df_user": user_report_sql(start, end),
+        "df_hour": dimension_report_sql("hour", start, end),
+        "df_merchant": dimension_report_sql("merchant_name", start, end),
+        "df_city": dimension_report_sql("merchant_city", start, end),
+        "df_state": dimension_report_sql("merchant_state", start, end),
+        "df_day_of_week": render("day_of_week_report", start=start, end=end),
+    }
+
+
+def published_sql(start, end) -> str:
+    """Tables, views and row counts the report job publishes; empty when the range has no rows."""
+    from cardflow.schema import REPORT_VIEWS
+
+    parts = [
+        f"SELECT '{t}' AS table_name, '{REPORT_VIEWS[t]}' AS view_name, "
+        f"CAST((SELECT count(*) FROM ({q})) AS BIGINT) AS row_count"
+        for t, q in report_sqls(start, end).items()
+    ]
+    guard = (
+        f"(SELECT count(*) FROM txn_store WHERE transaction_date BETWEEN DATE '{start}' AND DATE '{end}') + "
+        f"(SELECT count(*) FROM fraud_store WHERE transaction_date BETWEEN DATE '{start}' AND DATE '{end}') > 0"
+    )
+    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE {guard}"
+
+
+def summaries_sql(start, end) -> str:
+    """Summary CSV folders and the rows written to each."""
+    from cardflow.schema import SUMMARY_FOLDERS
+
+    parts = [
+        f"SELECT '{SUMMARY_FOLDERS[t]}' AS folder_name, CAST((SELECT count(*) FROM ({q})) AS BIGINT) AS row_count"
+        for t, q in report_sqls(start, end).items()
+    ]
+    return " UNION ALL ".join(parts)
