@@ -19,6 +19,7 @@ from cardflow.operators import (
     cleaning,
     messages,
     populations,
+    quantiles,
     rates,
     reports,
     restate,
@@ -298,3 +299,60 @@ def stream_console_preview(spark: SparkSession, folder: str, out_dir: str | None
     route.await_all([route.start_console_preview(data, f"{base}/checkpoint_console", available_now=True)])
     captured = captured_as_kafka(read_table(spark, folder, "txn_messages"))
     return route.enriched_stores(captured, rate)[0]
+
+
+# --- quantile thresholds --------------------------------------------------------------------
+
+
+def _quantile_threshold(spark: SparkSession, folder: str, run_date, q: float) -> float | None:
+    store = read_table(spark, folder, "txn_store")
+    return quantiles.exact_quantile(quantiles.ok_amounts(store, DateRange.cumulative(run_date)), q)
+
+
+def quantile_threshold(
+    spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, q: float = DEFAULT_QUANTILE
+) -> DataFrame:
+    """The exact quantile q of successful VND amounts, a data-driven large-payment threshold."""
+    return quantiles.threshold_frame(spark, _quantile_threshold(spark, folder, run_date, q))
+
+
+def approx_quantile_threshold(
+    spark: SparkSession,
+    folder: str,
+    run_date=DEFAULT_RUN_DATE,
+    q: float = DEFAULT_QUANTILE,
+    rank_error: float = DEFAULT_RANK_ERROR,
+) -> DataFrame:
+    """The quantile q of successful VND amounts within a relative rank error, in one pass."""
+    store = read_table(spark, folder, "txn_store")
+    values = quantiles.ok_amounts(store, DateRange.cumulative(run_date))
+    return quantiles.approx_quantile(values, q, rank_error)
+
+
+def report_with_quantile_threshold(
+    spark: SparkSession, folder: str, key: str, run_date=DEFAULT_RUN_DATE, q: float = DEFAULT_QUANTILE
+) -> DataFrame:
+    """A dimension report counting payments above the quantile-q threshold as large."""
+    threshold = _quantile_threshold(spark, folder, run_date, q)
+    store, fraud = _stores(spark, folder)
+    return reports.dimension_report(store, fraud, key, DateRange.cumulative(run_date), threshold)
+
+
+def report_hour_quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly report with the quantile large-payment threshold."""
+    return report_with_quantile_threshold(spark, folder, "hour")
+
+
+def report_merchant_quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant report with the quantile large-payment threshold."""
+    return report_with_quantile_threshold(spark, folder, "merchant_name")
+
+
+def report_city_quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """City report with the quantile large-payment threshold."""
+    return report_with_quantile_threshold(spark, folder, "merchant_city")
+
+
+def report_state_quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """State report with the quantile large-payment threshold."""
+    return report_with_quantile_threshold(spark, folder, "merchant_state")
