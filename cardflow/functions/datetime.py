@@ -16,9 +16,10 @@ def _col(c: Column | str) -> Column:
 def assemble_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """Date from its integer parts; null when a part is null or the date does not exist."""
     y, m, d = _col(year), _col(month), _col(day)
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    valid_range = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    return F.when(valid_range, F.try_to_date(text, "yyyy-MM-dd"))
+    valid_month = y.between(1, 9999) & m.between(1, 12)
+    first = F.make_date(y, m, F.lit(1))
+    in_month = d.between(1, F.dayofmonth(F.last_day(first)))
+    return F.when(valid_month, F.when(in_month, F.date_add(first, d - 1)))
 
 
 def pad_time(time: Column | str) -> Column:

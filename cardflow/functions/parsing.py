@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A decimal floating-point literal: optional sign, digits with an optional
 # point, optional exponent. NaN, infinity and hex forms are not literals here.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 # An integral number, e.g. '9', '09', '2002.0', with white space around it.
 INTEGRAL_NUMBER = r"^\s*([+-]?[0-9]+)(\.0*)?\s*$"
 
@@ -16,9 +16,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped from the edges of numbers: space, tab, line breaks, form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_space(text: Column | str) -> Column:
     """Text without leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
 
 
 def parse_decimal(text: Column | str) -> Column:
@@ -26,9 +30,11 @@ def parse_decimal(text: Column | str) -> Column:
 
     Never NaN or infinite.
     """
-    t = strip_space(text)
-    value = F.when(t.rlike(DECIMAL_LITERAL), t.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+    # Written without CASE branches so Spark evaluates the parse once per row:
+    # text that is not a literal extracts as '' and casts to null, and adding
+    # null to an infinite value (an overflowing exponent) makes it null.
+    value = F.regexp_extract(strip_space(text), DECIMAL_LITERAL, 1).try_cast("double")
+    return value + F.when(F.abs(value) == float("inf"), F.lit(None)).otherwise(F.lit(0.0))
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -38,14 +44,12 @@ def parse_amount(text: Column | str) -> Column:
     decimal literal ('$1,234.50' -> 1234.5, '$-77.00' -> -77.0, '1e3' -> 1000.0),
     otherwise the amount is null ('($5.00)', '12d', 'N/A', 'nan', '').
     """
-    return parse_decimal(F.regexp_replace(_col(text), r"[$,]", ""))
+    return parse_decimal(F.translate(_col(text), "$,", ""))
 
 
 def parse_int_part(text: Column | str) -> Column:
     """Integral date part text to an int ('9', ' 2003', '2002.0'); anything else is null."""
-    t = _col(text)
-    digits = F.regexp_extract(t, INTEGRAL_NUMBER, 1)
-    return F.when(t.rlike(INTEGRAL_NUMBER), digits.try_cast("int"))
+    return F.regexp_extract(_col(text), INTEGRAL_NUMBER, 1).try_cast("int")
 
 
 def null_if_empty(text: Column | str) -> Column:

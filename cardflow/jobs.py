@@ -30,7 +30,7 @@ from cardflow.plans import backfill, exports, publish
 from cardflow.schema import RANGE_START, STORE_COLUMNS, STORE_SCHEMA
 from cardflow.session import job_folder, materialize
 from cardflow.sinks import csv_reader
-from cardflow.sources.tables import read_store, read_table
+from cardflow.sources.tables import read_store, read_table, spread
 from cardflow.sources.topic import captured_as_kafka
 from cardflow.streaming import route
 from cardflow.streaming.route import StoreLayout
@@ -139,7 +139,13 @@ def rolling_count_7d(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_card_txn")
+    """Raw rows, spread over the cores for the per-row parsing that follows."""
+    return spread(read_table(spark, folder, "raw_card_txn"))
+
+
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured topic records, spread over the cores for JSON decoding."""
+    return spread(read_table(spark, folder, "txn_messages"))
 
 
 def typed_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,12 +160,12 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_amount(spark: SparkSession, folder: str) -> DataFrame:
     """How each distinct raw amount text parses, and how many rows carry it."""
-    return audits.amount_audit(_raw(spark, folder))
+    return audits.amount_audit(read_table(spark, folder, "raw_card_txn"))
 
 
 def label_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows per exact fraud-label text and the store each label reaches."""
-    return audits.label_audit(_raw(spark, folder))
+    return audits.label_audit(read_table(spark, folder, "raw_card_txn"))
 
 
 def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,14 +175,12 @@ def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every captured topic message decoded into the 15 fields."""
-    decoded = messages.decode_captured(read_table(spark, folder, "txn_messages"))
-    return decoded.drop("decodable")
+    return messages.decode_captured(_messages(spark, folder)).drop("decodable")
 
 
 def unrouted_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Topic messages that reach neither store, and whether they were JSON objects at all."""
-    decoded = messages.decode_captured(read_table(spark, folder, "txn_messages"))
-    return audits.unrouted_messages(decoded)
+    return audits.unrouted_messages(messages.decode_captured(_messages(spark, folder)))
 
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,17 +194,17 @@ def rate_from_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def html_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Body rows of the bank's rate table on each captured page, as cell texts."""
-    return rates.html_rate_rows(_snapshots(spark, folder))
+    return rates.html_rate_rows(spread(_snapshots(spark, folder)))
 
 
 def rate_from_html(spark: SparkSession, folder: str) -> DataFrame:
     """The USD selling rate on each captured bank page, with the outcome of reading it."""
-    return rates.rate_from_html(_snapshots(spark, folder))
+    return rates.rate_from_html(spread(_snapshots(spark, folder)))
 
 
 def resolve_rates(spark: SparkSession, folder: str) -> DataFrame:
     """One resolved USD->VND rate per captured snapshot."""
-    return rates.resolve_rates(_snapshots(spark, folder))
+    return rates.resolve_rates(spread(_snapshots(spark, folder)))
 
 
 def restate_amount_vnd(spark: SparkSession, folder: str, snapshot_id: int | None = None) -> DataFrame:

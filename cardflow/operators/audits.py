@@ -37,19 +37,26 @@ def quarantine(raw: DataFrame) -> DataFrame:
     Problems, in order: 'amount' (no parsable amount), 'date' (date parts missing
     or not a calendar date), 'label' (not exactly 'Yes' or 'No').
     """
-    amount = typed_column("amount")
-    date = assemble_date(typed_column("year"), typed_column("month"), typed_column("day"))
-    label_ok = F.col("is_fraud").isin(LABEL_NON_FRAUD, LABEL_FRAUD)
-    problems = F.filter(
-        F.array(
-            F.when(amount.isNull(), F.lit("amount")),
-            F.when(date.isNull(), F.lit("date")),
-            F.when(~F.coalesce(label_ok, F.lit(False)), F.lit("label")),
-        ),
-        lambda p: p.isNotNull(),
+    parts = ("year", "month", "day")
+    typed = raw.select(
+        *MESSAGE_COLUMNS,
+        typed_column("amount").alias("_amount_value"),
+        *[typed_column(p).alias(f"_{p}_value") for p in parts],
     )
-    flagged = raw.select(*MESSAGE_COLUMNS, problems.alias("problems"))
-    return flagged.where(F.size("problems") > 0)
+    date = assemble_date(*[F.col(f"_{p}_value") for p in parts])
+    label_ok = F.coalesce(F.col("is_fraud").isin(LABEL_NON_FRAUD, LABEL_FRAUD), F.lit(False))
+    flags = typed.select(
+        *MESSAGE_COLUMNS,
+        F.col("_amount_value").isNull().alias("_amount"),
+        date.isNull().alias("_date"),
+        (~label_ok).alias("_label"),
+    )
+    none = F.array().cast("array<string>")
+    problems = F.concat(
+        *[F.when(F.col(f"_{p}"), F.array(F.lit(p))).otherwise(none) for p in ("amount", "date", "label")]
+    )
+    flagged = flags.where(F.col("_amount") | F.col("_date") | F.col("_label"))
+    return flagged.select(*MESSAGE_COLUMNS, problems.alias("problems"))
 
 
 def unrouted_messages(decoded: DataFrame) -> DataFrame:

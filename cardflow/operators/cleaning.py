@@ -17,12 +17,11 @@ def typed_column(name: str) -> Column:
     Empty cells are null; year, month and day are integral numbers; the amount is
     parsed from USD text; every other field keeps its text exactly, untrimmed.
     """
-    raw = null_if_empty(F.col(name))
     if name in _INT_PARTS:
-        return parse_int_part(raw)
+        return parse_int_part(name)
     if name == "amount":
-        return parse_amount(raw)
-    return raw
+        return parse_amount(name)
+    return null_if_empty(F.col(name))
 
 
 def typed_columns() -> list[Column]:

@@ -41,3 +41,16 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     return df.select(*[F.col(f"`{h}`").alias(f) for h, f in CSV_HEADER_TO_FIELD.items()])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+
+    Large inputs already arrive in many splits and are returned unchanged; only
+    an input read in fewer splits than the cluster has cores (one big file, a
+    single row group) is redistributed round-robin, which costs one small shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
