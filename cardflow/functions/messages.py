@@ -32,7 +32,10 @@ def is_json_object(text: Column | str) -> Column:
     """True when the text is one JSON object (even an empty one), false otherwise."""
     t = _col(text)
     relaxed = F.regexp_replace(t, _BARE_NON_NUMBER, "$1null")
-    return F.coalesce(F.json_object_keys(relaxed).isNotNull(), F.lit(False))
+    return (
+        F.when(F.json_object_keys(t).isNotNull(), F.lit(True))
+        .otherwise(F.coalesce(F.json_object_keys(relaxed).isNotNull(), F.lit(False)))
+    )
 
 
 def parse_message(text: Column | str) -> Column:

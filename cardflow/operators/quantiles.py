@@ -24,7 +24,7 @@ FETCH_LIMIT = 50_000
 # Accuracy of the approximate quantiles that choose the pivots (rank error 1/accuracy).
 PIVOT_ACCURACY = 100_000
 # Rounds of narrowing before the bracket must be small enough to fetch.
-MAX_ROUNDS = 12
+MAX_ROUNDS = 16
 
 THRESHOLD_SCHEMA = T.StructType([T.StructField("threshold", T.DoubleType(), True)])
 
@@ -35,69 +35,96 @@ def ok_amounts(store: DataFrame, rng: DateRange) -> DataFrame:
     return rows.select(F.col("amount_vnd").alias("v"))
 
 
-def _in_bracket(values: DataFrame, lo: float | None, hi: float | None) -> DataFrame:
+def _in_bracket(values: DataFrame, lo: float | None, hi: float | None, lo_inclusive: bool = False) -> DataFrame:
+    """Values in (lo, hi], or [lo, hi] when ``lo_inclusive``; None bounds are open."""
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (F.col("v") > F.lit(lo))
+        cond = cond & ((F.col("v") >= F.lit(lo)) if lo_inclusive else (F.col("v") > F.lit(lo)))
     if hi is not None:
         cond = cond & (F.col("v") <= F.lit(hi))
     return values.where(cond)
 
 
-def values_at_ranks(values: DataFrame, ranks: list[int], n: int) -> list[float]:
-    """The values at 0-based ``ranks`` of column ``v`` in ascending order (``n`` values)."""
-    r_min, r_max = min(ranks), max(ranks)
-    lo = hi = None  # current bracket (lo, hi]; None is unbounded
-    below, size = 0, n  # values <= lo, values in the bracket
-    for _ in range(MAX_ROUNDS):
-        bracket = _in_bracket(values, lo, hi)
-        distinct = bracket.agg(F.approx_count_distinct("v", 0.05)).first()[0] if size > FETCH_LIMIT else 0
-        if size <= FETCH_LIMIT or distinct <= FETCH_LIMIT // 2:
-            break
-        margin = 4.0 / PIVOT_ACCURACY
-        f_lo = max(0.0, (r_min - below) / size - margin)
-        f_hi = min(1.0, (r_max - below + 1) / size + margin)
-        a, b = bracket.agg(F.percentile_approx("v", [f_lo, f_hi], PIVOT_ACCURACY)).first()[0]
-        c_a, c_b = bracket.agg(F.count_if(F.col("v") <= a), F.count_if(F.col("v") <= b)).first()
-        new_lo, new_below = lo, below
-        if f_lo > 0 and below + c_a <= r_min:
-            new_lo, new_below = a, below + c_a
-        new_hi, new_end = hi, below + size
-        if f_hi < 1 and below + c_b >= r_max + 1:
-            new_hi, new_end = b, below + c_b
-        if new_end - new_below >= size:
-            break
-        lo, hi, below, size = new_lo, new_hi, new_below, new_end - new_below
-    counts = _in_bracket(values, lo, hi).groupBy("v").count().orderBy("v")
+def _fetch(bracket: DataFrame, below: int, ranks: list[int]) -> list[float]:
+    """Values at ``ranks`` from a bracket small enough to fetch as (value, count) pairs."""
+    pairs = sorted(tuple(r) for r in bracket.groupBy("v").count().collect())
     found: dict[int, float] = {}
     seen = below
-    for row in counts.toLocalIterator():
-        seen_next = seen + row["count"]
+    for value, count in pairs:
         for r in ranks:
-            if seen <= r < seen_next:
-                found[r] = row["v"]
-        seen = seen_next
-        if len(found) == len(ranks):
-            break
+            if seen <= r < seen + count:
+                found[r] = value
+        seen += count
     return [found[r] for r in ranks]
 
 
+def _narrow(values: DataFrame, ranks: list[int], n: int, pivots: tuple[float, float]) -> list[float]:
+    """Values at ``ranks`` (ascending order of ``v``, ``n`` values), starting from two pivots.
+
+    The bracket always holds the wanted ranks: ``below`` values lie under it and
+    ``size`` values in it. Each round counts the bracket's values under and at
+    the pivots and moves the bounds onto them where the ranks allow; a block of
+    equal values around the ranks collapses to a one-value bracket.
+    """
+    r_min, r_max = min(ranks), max(ranks)
+    lo, lo_inclusive, hi = None, False, None
+    below, size = 0, n
+    a, b = pivots
+    for _ in range(MAX_ROUNDS):
+        bracket = _in_bracket(values, lo, hi, lo_inclusive)
+        lt_a, le_a, le_b = bracket.agg(
+            F.count_if(F.col("v") < F.lit(a)),
+            F.count_if(F.col("v") <= F.lit(a)),
+            F.count_if(F.col("v") <= F.lit(b)),
+        ).first()
+        end = below + size
+        if below + le_b >= r_max + 1:
+            hi, end = b, below + le_b
+        if below + le_a <= r_min:
+            lo, lo_inclusive, below = a, False, below + le_a
+        elif below + lt_a <= r_min:
+            lo, lo_inclusive, below = a, True, below + lt_a
+        progressed = end - below < size
+        size = end - below
+        bracket = _in_bracket(values, lo, hi, lo_inclusive)
+        if size <= FETCH_LIMIT or (lo_inclusive and lo == hi):
+            return _fetch(bracket, below, ranks)
+        if not progressed:
+            distinct = bracket.agg(F.approx_count_distinct("v", 0.05)).first()[0]
+            if distinct <= FETCH_LIMIT // 2:
+                return _fetch(bracket, below, ranks)
+            break
+        margin = 4.0 / PIVOT_ACCURACY
+        fractions = [max(0.0, (r_min - below) / size - margin), min(1.0, (r_max - below + 1) / size + margin)]
+        a, b = bracket.agg(F.percentile_approx("v", fractions, PIVOT_ACCURACY)).first()[0]
+    raise RuntimeError("the quantile bracket did not narrow below the fetch limit")
+
+
 def exact_quantile(values: DataFrame, q: float) -> float | None:
     """Quantile ``q`` of column ``v``: x(i) + (p - i)(x(i+1) - x(i)) with p = q(n - 1), i = floor(p).
 
-    None when there are no values.
+    None when there are no values. The first pass counts the values and takes
+    approximate pivots around q together; small inputs are fetched at once.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError(f"quantile must be within [0, 1], got {q}")
-    n = values.count()
+    margin = 4.0 / PIVOT_ACCURACY
+    fractions = [max(0.0, q - margin), min(1.0, q + margin)]
+    n, pivots = values.agg(
+        F.count(F.lit(1)), F.percentile_approx("v", fractions, PIVOT_ACCURACY)
+    ).first()
     if n == 0:
         return None
     p = q * (n - 1)
     i = math.floor(p)
-    if i >= n - 1:
-        return values_at_ranks(values, [n - 1], n)[0]
-    x_i, x_next = values_at_ranks(values, [i, i + 1], n)
-    return x_i + (p - i) * (x_next - x_i)
+    ranks = [n - 1] if i >= n - 1 else [i, i + 1]
+    if n <= FETCH_LIMIT:
+        found = _fetch(values, 0, ranks)
+    else:
+        found = _narrow(values, ranks, n, (pivots[0], pivots[1]))
+    if len(found) == 1:
+        return found[0]
+    return found[0] + (p - i) * (found[1] - found[0])
 
 
 def approx_quantile(values: DataFrame, q: float, rank_error: float = 0.001) -> DataFrame:

@@ -7,6 +7,8 @@ table, so the three always agree. Row counts are collected while writing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -74,8 +76,8 @@ def publish_reports(
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{analytics_path}/{database}.db'"
     )
-    published = []
-    for table, report in build_reports(store, fraud_store, rng).items():
+
+    def publish_one(table: str, report: DataFrame) -> tuple[str, str, int]:
         full = f"{database}.{table}"
         observed, obs = counted(report, table)
         (
@@ -86,12 +88,26 @@ def publish_reports(
         )
         view = REPORT_VIEWS[table]
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM {full}")
-        published.append((table, view, observed_count(obs)))
         if table in CSV_REPORT_KEYS:
             export_sorted_csv(spark.table(full), CSV_REPORT_KEYS[table], f"{csv_path.rstrip('/')}/{table}")
+        return table, view, observed_count(obs)
+
+    published = run_concurrently(publish_one, build_reports(store, fraud_store, rng))
     return spark.createDataFrame(published, PUBLISHED_SCHEMA)
 
 
+def run_concurrently(work, reports_by_table: dict[str, DataFrame]) -> list:
+    """Run ``work(table, report)`` for every report at once, as concurrent Spark jobs.
+
+    The reports are independent and small, so submitting them together keeps the
+    cluster busy instead of waiting on one short job at a time. The first
+    failure is raised once all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(reports_by_table)) as pool:
+        futures = [pool.submit(work, t, r) for t, r in reports_by_table.items()]
+        return [f.result() for f in futures]
+
+
 def export_sorted_csv(report: DataFrame, key: str, path: str) -> None:
     """Overwrite ``path`` with the report as one CSV file with header, sorted by key.
 
@@ -113,10 +129,12 @@ def export_summaries(
 
     Returns one row per folder with the number of data rows written.
     """
-    written = []
-    for table, report in build_reports(store, fraud_store, rng).items():
+
+    def write_one(table: str, report: DataFrame) -> tuple[str, int]:
         folder = SUMMARY_FOLDERS[table]
         observed, obs = counted(report, folder)
         csv_writer(observed).mode("overwrite").csv(f"{base_path.rstrip('/')}/{folder}")
-        written.append((folder, observed_count(obs)))
+        return folder, observed_count(obs)
+
+    written = run_concurrently(write_one, build_reports(store, fraud_store, rng))
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
