@@ -48,6 +48,18 @@ def parse_message(text: Column | str) -> Column:
     return F.from_json(_col(text), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
 
 
+def decodable_message(text: Column | str, parsed: Column) -> Column:
+    """Whether message text is a JSON object, given Spark's parse of it.
+
+    Any decoded field proves an object, so the separate object check only runs
+    for messages whose fields all came out null (``{}``, malformed text, arrays).
+    """
+    any_field = F.lit(False)
+    for name in MESSAGE_COLUMNS:
+        any_field = any_field | parsed.getField(name).isNotNull()
+    return F.when(F.coalesce(any_field, F.lit(False)), F.lit(True)).otherwise(is_json_object(text))
+
+
 def message_fields(parsed: Column, decodable: Column) -> list[Column]:
     """The 15 decoded fields: all null unless the message is a JSON object; NaN amounts null."""
     fields = []
@@ -65,4 +77,5 @@ def decode_message(text: Column | str) -> Column:
     Text that is not a JSON object decodes to all-null fields.
     """
     t = _col(text)
-    return F.struct(*message_fields(parse_message(t), is_json_object(t)))
+    parsed = parse_message(t)
+    return F.struct(*message_fields(parsed, decodable_message(t, parsed)))

@@ -289,7 +289,11 @@ def stream_route_stores(spark: SparkSession, folder: str, out_dir: str | None =
     """
     rate = rates.rate_of(_snapshots(spark, folder))
     layout = StoreLayout.under(out_dir or job_folder(spark, "stream_route_stores"))
-    route.await_all(route.start_store_streams(_message_stream(spark, folder), rate, layout, available_now=True))
+    cores = spark.sparkContext.defaultParallelism
+    queries = route.start_store_streams(
+        _message_stream(spark, folder), rate, layout, available_now=True, partitions=cores
+    )
+    route.await_all(queries)
     data = read_store(spark, layout.data)
     fraud = read_store(spark, layout.fraud)
     return restate.label_stores(data, fraud)
@@ -299,10 +303,10 @@ def stream_console_preview(spark: SparkSession, folder: str, out_dir: str | None
     """Show the stream's enriched non-fraud rows on the console; return those rows."""
     rate = rates.rate_of(_snapshots(spark, folder))
     base = out_dir or job_folder(spark, "stream_console_preview")
-    data, _ = route.enriched_stores(_message_stream(spark, folder), rate)
+    cores = spark.sparkContext.defaultParallelism
+    data, _ = route.enriched_stores(_message_stream(spark, folder), rate, cores)
     route.await_all([route.start_console_preview(data, f"{base}/checkpoint_console", available_now=True)])
-    captured = captured_as_kafka(read_table(spark, folder, "txn_messages"))
-    return route.enriched_stores(captured, rate)[0]
+    return route.enriched_stores(captured_as_kafka(_messages(spark, folder)), rate)[0]
 
 
 # --- quantile thresholds --------------------------------------------------------------------

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.messages import (
+    decodable_message,
     encode_message,
-    is_json_object,
     message_fields,
     message_text,
     parse_message,
@@ -26,10 +26,11 @@ def decode_values(records: DataFrame, value: str = "value", keep: tuple[str, ...
     ``keep`` names record columns carried in front (such as partition and offset).
     ``decodable`` tells whether the message was a JSON object at all.
     """
-    staged = records.select(*keep, message_text(value).alias("_text")).select(
-        *keep,
-        is_json_object("_text").alias("decodable"),
-        parse_message("_text").alias("_parsed"),
+    parsed = records.select(*keep, message_text(value).alias("_text")).select(
+        *keep, "_text", parse_message("_text").alias("_parsed")
+    )
+    staged = parsed.select(
+        *keep, decodable_message("_text", F.col("_parsed")).alias("decodable"), "_parsed"
     )
     return staged.select(*keep, "decodable", *message_fields(F.col("_parsed"), F.col("decodable")))
 

@@ -26,15 +26,22 @@ def kafka_stream(
     bootstrap_servers: str,
     topic: str = TOPIC,
     starting_offsets: str = "latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Subscribe to the topic. Needs the Spark Kafka connector on the classpath."""
-    return (
+    """Subscribe to the topic. Needs the Spark Kafka connector on the classpath.
+
+    ``min_partitions`` splits the topic's offset ranges over at least that many
+    tasks per micro-batch, without a shuffle.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
 
 
 def captured_as_kafka(captured: DataFrame) -> DataFrame:

@@ -40,11 +40,18 @@ class StoreLayout:
         )
 
 
-def enriched_stores(records: DataFrame, rate: float) -> tuple[DataFrame, DataFrame]:
+def enriched_stores(
+    records: DataFrame, rate: float, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Non-fraud and fraud rows of topic records (a ``value`` column), enriched.
 
     Works the same on a stream and on a static table of captured records.
+    ``partitions`` spreads the records over that many tasks before decoding, for
+    sources that deliver few large splits; a Kafka source splits offset ranges
+    itself with its ``minPartitions`` option.
     """
+    if partitions:
+        records = records.repartition(partitions)
     decoded = decode_values(records, "value").select(*MESSAGE_COLUMNS)
     return split_stores(route_and_enrich(decoded, rate))
 
@@ -74,13 +81,14 @@ def start_store_streams(
     layout: StoreLayout,
     available_now: bool = False,
     console: bool = True,
+    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the append queries of both stores (and the console preview) over a topic stream.
 
     ``available_now`` processes what the source holds and stops, for scheduled
     runs; otherwise the queries run until stopped.
     """
-    data, fraud = enriched_stores(records, rate)
+    data, fraud = enriched_stores(records, rate, partitions)
     queries = []
     for rows, path, checkpoint in (
         (data, layout.data, layout.checkpoint_data),
