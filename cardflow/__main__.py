@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 from cardflow import jobs
 from cardflow.operators import rates
 from cardflow.plans import backfill, exports
+from cardflow.session import apply_recommended_conf
 from cardflow.sources.tables import read_raw_csv, read_table
 from cardflow.sources.topic import TOPIC, kafka_stream
 from cardflow.streaming import csv_ingest, route
@@ -63,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"cardflow {args.command}").getOrCreate()
+    apply_recommended_conf(spark)
     if args.command == "publish":
         job = jobs.publish_single_day_reports if args.single_day else jobs.publish_daily_reports
         job(spark, args.tables, args.date, out_dir=args.out).show(truncate=False)

@@ -27,7 +27,7 @@ from cardflow.operators import (
 )
 from cardflow.operators.populations import DateRange
 from cardflow.plans import backfill, exports, publish
-from cardflow.schema import RANGE_START, STORE_COLUMNS, STORE_SCHEMA
+from cardflow.schema import STORE_COLUMNS, STORE_SCHEMA
 from cardflow.session import job_folder, materialize
 from cardflow.sinks import csv_reader
 from cardflow.sources.tables import read_store, read_table, spread

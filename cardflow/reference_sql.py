@@ -122,3 +122,32 @@ def summaries_sql(start, end) -> str:
         for t, q in report_sqls(start, end).items()
     ]
     return " UNION ALL ".join(parts)
+
+
+def rate_table_rows_sql() -> str:
+    return render("rate_table_rows")
+
+
+def html_rate_rows_sql() -> str:
+    return render("html_rate_rows", rows=rate_table_rows_sql())
+
+
+def rate_from_html_sql() -> str:
+    return render("rate_from_html", rows=rate_table_rows_sql())
+
+
+def resolve_rates_sql() -> str:
+    return render("resolve_rates", api=render("rate_from_json"), page=rate_from_html_sql())
+
+
+def latest_rate_sql() -> str:
+    """The resolved rate of the latest captured snapshot, as a one-row table."""
+    return render("latest_rate", resolve=resolve_rates_sql())
+
+
+def restate_sql() -> str:
+    return render("restate_amount_vnd", rate=latest_rate_sql())
+
+
+def backfill_sql() -> str:
+    return render("backfill_rows", typed=render("typed_raw_rows"), rate=latest_rate_sql())

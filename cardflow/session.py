@@ -14,6 +14,30 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Session settings the jobs are designed for on a large cluster. Adaptive
+# execution sizes shuffle partitions from the data (start high, let it
+# coalesce), splits skewed partitions, and the advisory size keeps shuffle
+# blocks and scan splits comfortably inside executor memory.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the recommended runtime settings that the session has not set itself."""
+    explicit = dict(spark.sparkContext.getConf().getAll())
+    for key, value in RECOMMENDED_CONF.items():
+        if key not in explicit:
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting one up locally if unset."""
     sc = spark.sparkContext

@@ -6,11 +6,12 @@ import pytest
 
 from cardflow import jobs
 from cardflow import reference_sql as ref
+from cardflow.schema import RANGE_START
 
 from .conftest import duck_for, table_dir
 from .helpers import assert_same_rows, rows
 
-START, END, DAY = jobs.RANGE_START, jobs.DEFAULT_RUN_DATE, jobs.DEFAULT_DAY
+START, END, DAY = RANGE_START, jobs.DEFAULT_RUN_DATE, jobs.DEFAULT_DAY
 # A short range: cumulative reports to an earlier run date.
 EARLY_END = dt.date(2002, 12, 31)
 
@@ -35,6 +36,10 @@ CASES = [
     ("label_audit", lambda s, d: jobs.label_audit(s, d), ref.render("label_audit")),
     ("raw_quarantine", lambda s, d: jobs.raw_quarantine(s, d), ref.render("quarantine")),
     ("rate_from_json", lambda s, d: jobs.rate_from_json(s, d), ref.render("rate_from_json")),
+    ("html_rate_rows", lambda s, d: jobs.html_rate_rows(s, d), ref.html_rate_rows_sql()),
+    ("rate_from_html", lambda s, d: jobs.rate_from_html(s, d), ref.rate_from_html_sql()),
+    ("resolve_rates", lambda s, d: jobs.resolve_rates(s, d), ref.resolve_rates_sql()),
+    ("restate_amount_vnd", lambda s, d: jobs.restate_amount_vnd(s, d), ref.restate_sql()),
     ("quantile_threshold", lambda s, d: jobs.quantile_threshold(s, d, q=0.9), f"SELECT {ref.quantile_sql(START, END, 0.9)} AS threshold"),
     (
         "report_merchant_quantile_threshold",
