@@ -149,5 +149,34 @@ def restate_sql() -> str:
     return render("restate_amount_vnd", rate=latest_rate_sql())
 
 
+def routed_sql(typed: str) -> str:
+    """Typed rows routed to their store and enriched at the latest captured rate."""
+    return render("routed_rows", typed=typed, rate=latest_rate_sql())
+
+
 def backfill_sql() -> str:
-    return render("backfill_rows", typed=render("typed_raw_rows"), rate=latest_rate_sql())
+    return routed_sql(render("typed_raw_rows"))
+
+
+def stream_stores_sql() -> str:
+    return routed_sql(decode_messages_sql())
+
+
+def console_preview_sql() -> str:
+    return f"SELECT * EXCLUDE (store) FROM ({stream_stores_sql()}) WHERE store = 'data'"
+
+
+def decoded_messages_sql() -> str:
+    """Every captured message decoded, with whether it was a JSON object."""
+    return render("decoded_messages")
+
+
+def decode_messages_sql() -> str:
+    return f"SELECT * EXCLUDE (decodable) FROM ({decoded_messages_sql()})"
+
+
+def unrouted_messages_sql() -> str:
+    return (
+        "SELECT kafka_partition, kafka_offset, decodable, is_fraud "
+        f"FROM ({decoded_messages_sql()}) WHERE is_fraud IS NULL OR is_fraud NOT IN ('No', 'Yes')"
+    )

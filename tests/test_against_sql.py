@@ -40,6 +40,8 @@ CASES = [
     ("rate_from_html", lambda s, d: jobs.rate_from_html(s, d), ref.rate_from_html_sql()),
     ("resolve_rates", lambda s, d: jobs.resolve_rates(s, d), ref.resolve_rates_sql()),
     ("restate_amount_vnd", lambda s, d: jobs.restate_amount_vnd(s, d), ref.restate_sql()),
+    ("decode_messages", lambda s, d: jobs.decode_messages(s, d), ref.decode_messages_sql()),
+    ("unrouted_messages", lambda s, d: jobs.unrouted_messages(s, d), ref.unrouted_messages_sql()),
     ("quantile_threshold", lambda s, d: jobs.quantile_threshold(s, d, q=0.9), f"SELECT {ref.quantile_sql(START, END, 0.9)} AS threshold"),
     (
         "report_merchant_quantile_threshold",
