@@ -19,12 +19,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, *paths: str) -> DataFrame:
-    """A transaction store (one or more Parquet folders) with the fixed 17-column layout.
+    """A transaction store with the fixed 17-column layout, from one or more Parquet folders.
 
-    The explicit schema lets an empty or not yet written store read as zero
-    rows, and binds the columns by name whatever the file order.
+    Each folder is read on its own and the parts are unioned: a stream sink's
+    folder is then read through its commit log, so files of unfinished
+    micro-batches are never seen, and a backfill folder can sit beside it. The
+    explicit schema lets an empty or not yet written store read as zero rows
+    and binds the columns by name whatever the file order.
     """
-    return spark.read.schema(STORE_SCHEMA).parquet(*paths).select(*STORE_COLUMNS)
+    if not paths:
+        raise ValueError("read_store needs at least one folder")
+    parts = [spark.read.schema(STORE_SCHEMA).parquet(p).select(*STORE_COLUMNS) for p in paths]
+    store = parts[0]
+    for part in parts[1:]:
+        store = store.unionByName(part)
+    return store
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
