@@ -55,8 +55,13 @@ def quarantine(raw: DataFrame) -> DataFrame:
     problems = F.concat(
         *[F.when(F.col(f"_{p}"), F.array(F.lit(p))).otherwise(none) for p in ("amount", "date", "label")]
     )
-    flagged = flags.where(F.col("_amount") | F.col("_date") | F.col("_label"))
-    return flagged.select(*MESSAGE_COLUMNS, problems.alias("problems"))
+    any_problem = F.col("_amount") | F.col("_date") | F.col("_label")
+    # Rows with a problem come out of a one-element explode rather than a
+    # filter: Spark would push a filter beneath the projection above and parse
+    # every row twice.
+    return flags.select(
+        *MESSAGE_COLUMNS, F.explode(F.when(any_problem, F.array(problems))).alias("problems")
+    )
 
 
 def unrouted_messages(decoded: DataFrame) -> DataFrame:

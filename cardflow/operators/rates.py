@@ -85,7 +85,9 @@ def rate_of(snapshots: DataFrame, snapshot_id: int | None = None) -> float:
         if snapshot_id is None
         else snapshots.where(F.col("snapshot_id") == F.lit(snapshot_id))
     )
-    row = resolve_rates(chosen).first()
-    if row is None:
+    api = chosen.select(api_rate("api_json").alias("rate")).first()
+    if api is None:
         raise ValueError(f"no rate snapshot {snapshot_id!r}")
-    return float(row["rate"])
+    if api["rate"] is not None:
+        return float(api["rate"])
+    return float(resolve_rates(chosen).first()["rate"])

@@ -53,11 +53,13 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before CPU-heavy per-row work.
+    """Spread narrow rows over the cluster's cores before CPU-heavy per-row work.
 
     Large inputs already arrive in many splits and are returned unchanged; only
     an input read in fewer splits than the cluster has cores (one big file, a
-    single row group) is redistributed round-robin, which costs one small shuffle.
+    single row group) is redistributed round-robin, which costs one shuffle of
+    the rows. Worth it for narrow rows with expensive parsing (JSON messages),
+    not for wide rows whose shuffle costs more than the parsing it spreads.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
