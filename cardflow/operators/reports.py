@@ -17,8 +17,10 @@ from cardflow.operators.populations import DateRange, fraud_rows, ok_rows
 from cardflow.schema import BIG_AMOUNT_VND
 
 # VND amounts are summed exactly as decimals, so totals do not depend on row
-# order or partitioning, then returned as double.
-SUM_DECIMAL = "decimal(30,10)"
+# order or partitioning, then returned as double. Four places (1/10000 VND)
+# keep every amount's decimal value while dropping the binary noise of the
+# double it is stored as.
+SUM_DECIMAL = "decimal(24,4)"
 
 # Report keys: the hour is derived from the time text, the others are columns.
 DIMENSIONS = ("hour", "merchant_name", "merchant_city", "merchant_state")
@@ -39,9 +41,10 @@ def dimension_key(key: str) -> Column:
     return hour_of_day("time") if key == "hour" else F.col(key)
 
 
-def exact_sum(column: str) -> Column:
+def exact_sum(column: str | Column) -> Column:
     """Sum of a double column, nulls ignored, exact and order independent; 0.0 when empty."""
-    total = F.sum(F.col(column).cast(SUM_DECIMAL)).cast("double")
+    values = F.col(column) if isinstance(column, str) else column
+    total = F.sum(values.cast(SUM_DECIMAL)).cast("double")
     return F.coalesce(total, F.lit(0.0))
 
 

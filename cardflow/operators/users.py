@@ -64,7 +64,12 @@ def rolling_count_7d(store: DataFrame, rng: DateRange) -> DataFrame:
 
 def user_risk_metrics(store: DataFrame, fraud_store: DataFrame, rng: DateRange) -> DataFrame:
     """Per user with NF or FR rows: errored NF rows, FR rows and the peak 7-day NF count."""
-    rolled = _with_rolling(daily_activity(store, fraud_store, rng))
+    return metrics_from_daily(daily_activity(store, fraud_store, rng))
+
+
+def metrics_from_daily(daily: DataFrame) -> DataFrame:
+    """Per-user metrics from daily rows (user, transaction_date, amount_rows, error_rows, fraud_rows)."""
+    rolled = _with_rolling(daily)
     return rolled.groupBy("user").agg(
         F.sum("error_rows").cast("bigint").alias("error_count"),
         F.sum("fraud_rows").cast("bigint").alias("fraud_count"),

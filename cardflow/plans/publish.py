@@ -12,10 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cardflow.operators import reports, users
+from cardflow.operators import combined
 from cardflow.operators.populations import DateRange, has_rows
 from cardflow.schema import BIG_AMOUNT_VND, DATABASE, REPORT_VIEWS, SUMMARY_FOLDERS
-from cardflow.session import materialize
 from cardflow.sinks import counted, csv_writer, observed_count
 
 PUBLISHED_SCHEMA = T.StructType(
@@ -47,13 +46,8 @@ def build_reports(
     rng: DateRange,
     threshold: float | None = BIG_AMOUNT_VND,
 ) -> dict[str, DataFrame]:
-    """The six reports for a date range, by table name."""
-    metrics = materialize(users.user_risk_metrics(store, fraud_store, rng))
-    built = {"df_user": users.user_report(metrics)}
-    for key, table in reports.DIMENSION_TABLES.items():
-        built[table] = reports.dimension_report(store, fraud_store, key, rng, threshold)
-    built["df_day_of_week"] = reports.day_of_week_report(store, rng)
-    return built
+    """The six reports for a date range, by table name, from one scan of the stores."""
+    return combined.all_reports(store, fraud_store, rng, threshold)
 
 
 def publish_reports(
