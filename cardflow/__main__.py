@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from cardflow import jobs
 from cardflow.operators import rates
 from cardflow.plans import backfill, exports
-from cardflow.session import apply_recommended_conf
+from cardflow.session import apply_recommended_conf, run_id
 from cardflow.sources.tables import read_raw_csv, read_table
 from cardflow.sources.topic import TOPIC, kafka_stream
 from cardflow.streaming import csv_ingest, route
@@ -72,10 +72,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs.report_summary_csv_export(spark, args.tables, args.date, out_dir=args.out).show(truncate=False)
     elif args.command == "export-store":
         store = read_table(spark, args.tables, "txn_store")
-        exports.export_store_csv(store, f"{args.out}/powerbi_export", args.files)
+        exports.export_store_csv(store, f"{args.out}/powerbi_export/{run_id()}", args.files)
     elif args.command == "backfill":
         rate = args.rate if args.rate is not None else rates.rate_of(read_table(spark, args.tables, "rate_snapshots"))
-        backfill.write_backfill(backfill.backfill_rows(read_raw_csv(spark, args.csv), rate), f"{args.out}/backfill")
+        routed = backfill.backfill_rows(read_raw_csv(spark, args.csv), rate)
+        backfill.write_backfill(routed, f"{args.out}/backfill/{run_id()}")
     elif args.command == "stream":
         rate = rates.rate_of(read_table(spark, args.tables, "rate_snapshots"))
         source = kafka_stream(spark, args.kafka, args.topic)

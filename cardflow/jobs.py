@@ -28,7 +28,7 @@ from cardflow.operators import (
 from cardflow.operators.populations import DateRange
 from cardflow.plans import backfill, exports, publish
 from cardflow.schema import STORE_COLUMNS, STORE_SCHEMA
-from cardflow.session import job_folder, materialize
+from cardflow.session import job_folder, materialize, run_id
 from cardflow.sinks import csv_reader
 from cardflow.sources.tables import read_store, read_table, spread
 from cardflow.sources.topic import captured_as_kafka
@@ -252,7 +252,7 @@ def report_summary_csv_export(
 
 def daily_store_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Export the whole non-fraud store to one CSV file; returns the rows read back from it."""
-    path = f"{out_dir or job_folder(spark, 'daily_store_export')}/powerbi_export"
+    path = f"{out_dir or job_folder(spark, 'daily_store_export')}/powerbi_export/{run_id()}"
     exports.export_store_csv(read_table(spark, folder, "txn_store").select(*STORE_COLUMNS), path)
     return csv_reader(spark.read, STORE_SCHEMA).csv(path)
 
@@ -265,7 +265,7 @@ def csv_backfill_stores(
     The rate defaults to the resolved rate of the latest captured snapshot.
     """
     chosen = rates.rate_of(_snapshots(spark, folder)) if rate is None else rate
-    path = f"{out_dir or job_folder(spark, 'csv_backfill_stores')}/backfill"
+    path = f"{out_dir or job_folder(spark, 'csv_backfill_stores')}/backfill/{run_id()}"
     backfill.write_backfill(backfill.backfill_rows(_raw(spark, folder), chosen), path)
     return spark.read.parquet(path).select("store", *STORE_COLUMNS)
 

@@ -14,9 +14,10 @@ def backfill_rows(raw: DataFrame, rate: float) -> DataFrame:
 
 
 def write_backfill(routed: DataFrame, path: str) -> None:
-    """Replace the backfill folder with the routed rows, one sub-folder per store.
+    """Write the routed rows to the new folder ``path``, one sub-folder per store.
 
-    The backfill lives beside the stream sinks' folders, never inside them, so a
+    The backfill lives beside the stream sinks' folders, never inside them. Each
+    run writes its own folder, and readers take the latest run's folder, so a
     rerun replaces the previous backfill instead of adding to it.
     """
-    routed.write.mode("overwrite").partitionBy("store").parquet(path)
+    routed.write.mode("errorifexists").partitionBy("store").parquet(path)

@@ -3,6 +3,10 @@
 Each report is written once, as an external Parquet table under the analytics
 folder; its view selects all of it, and its CSV copy is made from the written
 table, so the three always agree. Row counts are collected while writing.
+
+Every run writes to new folders named after the run. Publishing a table again
+points it at the new run's folder; earlier runs' files are left in place for
+the retention policy of the folder, never deleted here.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import types as T
 from cardflow.operators import combined
 from cardflow.operators.populations import DateRange, has_rows
 from cardflow.schema import BIG_AMOUNT_VND, DATABASE, REPORT_VIEWS, SUMMARY_FOLDERS
+from cardflow.session import run_id
 from cardflow.sinks import counted, csv_writer, observed_count
 
 PUBLISHED_SCHEMA = T.StructType(
@@ -67,6 +72,7 @@ def publish_reports(
     if not has_rows(store, fraud_store, rng):
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
     analytics_path = analytics_path.rstrip("/")
+    run = run_id()
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{analytics_path}/{database}.db'"
     )
@@ -74,16 +80,19 @@ def publish_reports(
     def publish_one(table: str, report: DataFrame) -> tuple[str, str, int]:
         full = f"{database}.{table}"
         observed, obs = counted(report, table)
+        # The table is external and this run's data goes to a new folder, so
+        # replacing the table's definition deletes no files.
         (
             observed.write.mode("overwrite")
             .format("parquet")
-            .option("path", f"{analytics_path}/{table}")
+            .option("path", f"{analytics_path}/{table}/{run}")
             .saveAsTable(full)
         )
         view = REPORT_VIEWS[table]
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM {full}")
         if table in CSV_REPORT_KEYS:
-            export_sorted_csv(spark.table(full), CSV_REPORT_KEYS[table], f"{csv_path.rstrip('/')}/{table}")
+            csv_folder = f"{csv_path.rstrip('/')}/{run}/{table}"
+            export_sorted_csv(spark.table(full), CSV_REPORT_KEYS[table], csv_folder)
         return table, view, observed_count(obs)
 
     published = run_concurrently(publish_one, build_reports(store, fraud_store, rng))
@@ -103,13 +112,13 @@ def run_concurrently(work, reports_by_table: dict[str, DataFrame]) -> list:
 
 
 def export_sorted_csv(report: DataFrame, key: str, path: str) -> None:
-    """Overwrite ``path`` with the report as one CSV file with header, sorted by key.
+    """Write the report to the new folder ``path`` as one CSV file with header, sorted by key.
 
     Reports hold one row per key, so a single writer task is enough; the report
     itself is still computed in parallel before the one-partition exchange.
     """
     single = report.repartition(1).sortWithinPartitions(key)
-    csv_writer(single).mode("overwrite").csv(path)
+    csv_writer(single).mode("errorifexists").csv(path)
 
 
 def export_summaries(
@@ -119,15 +128,18 @@ def export_summaries(
     rng: DateRange,
     base_path: str,
 ) -> DataFrame:
-    """Overwrite a CSV folder with header per report (``<table>_summary``), written in parallel.
+    """Write each report as a CSV folder with header (``<table>_summary``), in parallel.
 
-    Returns one row per folder with the number of data rows written.
+    The folders of one run sit together under a new run folder of ``base_path``,
+    so a rerun's folders replace the earlier ones as the latest run. Returns one
+    row per folder with the number of data rows written.
     """
+    run = run_id()
 
     def write_one(table: str, report: DataFrame) -> tuple[str, int]:
         folder = SUMMARY_FOLDERS[table]
         observed, obs = counted(report, folder)
-        csv_writer(observed).mode("overwrite").csv(f"{base_path.rstrip('/')}/{folder}")
+        csv_writer(observed).mode("errorifexists").csv(f"{base_path.rstrip('/')}/{run}/{folder}")
         return folder, observed_count(obs)
 
     written = run_concurrently(write_one, build_reports(store, fraud_store, rng))

@@ -9,6 +9,7 @@ as the checkpoint folder; on a cluster the setting is required.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def run_id() -> str:
+    """A name for one run's output folder; names sort in the order runs started."""
+    return f"run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

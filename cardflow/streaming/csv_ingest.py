@@ -9,6 +9,8 @@ typed and handed to a sink, by default the transaction topic.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,14 +76,28 @@ def topic_sink(bootstrap_servers: str, topic: str = TOPIC) -> BatchSink:
 
 
 def parquet_batch_sink(path: str) -> BatchSink:
-    """A sink writing each micro-batch to its own sub-folder, replaced if the batch is replayed."""
+    """A sink writing each attempt at a micro-batch to its own new folder.
+
+    A micro-batch replayed after a restart is written again as a later attempt;
+    ``read_batches`` keeps only the latest attempt of each batch, so every
+    ingested row counts once and nothing written earlier is deleted.
+    """
 
     def sink(rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{path.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
+        rows.write.mode("errorifexists").parquet(folder)
 
     return sink
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows written by ``parquet_batch_sink``: the latest attempt of every micro-batch."""
+    written = spark.read.parquet(path)
+    latest = written.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return written.join(latest, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+
 def start_csv_ingest(
     spark: SparkSession,
     landing_dir: str,

@@ -63,13 +63,17 @@ def _trigger(writer, available_now: bool):
 def start_console_preview(
     non_fraud: DataFrame, checkpoint: str | None, available_now: bool = False, rows: int = 20
 ) -> StreamingQuery:
-    """Print enriched non-fraud rows of each micro-batch on the console, untruncated."""
-    writer = (
-        non_fraud.writeStream.format("console")
-        .outputMode("append")
-        .option("truncate", False)
-        .option("numRows", rows)
-    )
+    """Print the first enriched non-fraud rows of each micro-batch on the console, untruncated.
+
+    Only the printed rows are fetched to the driver; Spark's console sink would
+    collect every row of the micro-batch there first.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+
+    writer = non_fraud.writeStream.foreachBatch(show)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

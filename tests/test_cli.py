@@ -12,9 +12,9 @@ def test_cli_publish(spark, scratch_dir, capsys):
     main(["publish", "--tables", table_dir("sf0.001"), "--out", scratch_dir, "--date", "2003-06-30"])
     assert "df_merchant" in capsys.readouterr().out
     assert spark.table(f"{DATABASE}.v_state").count() > 0
-    assert len(glob.glob(f"{scratch_dir}/csv/df_hour/part-*.csv")) == 1
+    assert len(glob.glob(f"{scratch_dir}/csv/run=*/df_hour/part-*.csv")) == 1
 
 
 def test_cli_export_store(spark, scratch_dir):
     main(["export-store", "--tables", table_dir("sf0.001"), "--out", scratch_dir])
-    assert len(glob.glob(f"{scratch_dir}/powerbi_export/part-*.csv")) == 1
+    assert len(glob.glob(f"{scratch_dir}/powerbi_export/run=*/part-*.csv")) == 1

@@ -29,7 +29,7 @@ def test_publish_writes_tables_views_and_csv(spark, scratch_dir):
     merchant = jobs.report_merchant(spark, D)
     assert_same_rows(rows(spark.table(f"{DATABASE}.df_merchant")), rows(merchant))
     for table, key in publish.CSV_REPORT_KEYS.items():
-        files = glob.glob(f"{scratch_dir}/csv/{table}/part-*.csv")
+        files = glob.glob(f"{scratch_dir}/csv/run=*/{table}/part-*.csv")
         assert len(files) == 1
         back = csv_reader(spark.read, spark.table(f"{DATABASE}.{table}").schema).csv(files[0])
         keys = [r[0] for r in back.select(key).collect()]
@@ -42,6 +42,9 @@ def test_publish_rerun_gives_the_same_tables(spark, scratch_dir):
     first = rows(spark.table(f"{DATABASE}.df_city"))
     jobs.publish_daily_reports(spark, D, out_dir=scratch_dir)
     assert_same_rows(rows(spark.table(f"{DATABASE}.df_city")), first, rel=0.0)
+    assert_same_rows(rows(spark.table(f"{DATABASE}.v_city")), first, rel=0.0)
+    # Each run wrote its own folder; the first run's files are still there.
+    assert len(glob.glob(f"{scratch_dir}/analytics/df_city/run=*/part-*.parquet")) >= 2
 
 
 def test_empty_range_publishes_nothing(spark, scratch_dir):
@@ -57,7 +60,8 @@ def test_summary_folders_read_back(spark, scratch_dir):
         "df_state_summary", "df_dayOfWeek_summary",
     }
     merchant = jobs.report_merchant(spark, D)
-    back = csv_reader(spark.read, merchant.schema).csv(f"{scratch_dir}/df_merchant_summary")
+    (folder,) = glob.glob(f"{scratch_dir}/run=*/df_merchant_summary")
+    back = csv_reader(spark.read, merchant.schema).csv(folder)
     assert_same_rows(rows(back), rows(merchant))
     assert written["df_merchant_summary"] == merchant.count()
 
@@ -66,7 +70,7 @@ def test_summary_folders_read_back(spark, scratch_dir):
 def test_store_export_round_trips(spark, scratch_dir, folder):
     d = table_dir(folder)
     back = jobs.daily_store_export(spark, d, out_dir=scratch_dir)
-    assert len(glob.glob(f"{scratch_dir}/powerbi_export/part-*.csv")) == 1
+    assert len(glob.glob(f"{scratch_dir}/powerbi_export/run=*/part-*.csv")) == 1
     assert back.schema == STORE_SCHEMA
     assert_same_rows(rows(back), rows(read_table(spark, d, "txn_store").select(*STORE_COLUMNS)), rel=0.0)
 

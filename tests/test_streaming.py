@@ -13,7 +13,7 @@ from cardflow.sinks import csv_writer
 from cardflow.sources.tables import read_store, read_table
 from cardflow.sources.topic import captured_as_kafka
 from cardflow.streaming import route
-from cardflow.streaming.csv_ingest import parquet_batch_sink, start_csv_ingest
+from cardflow.streaming.csv_ingest import parquet_batch_sink, read_batches, start_csv_ingest
 
 from .conftest import table_dir
 from .helpers import assert_same_rows, rows
@@ -51,6 +51,15 @@ def test_routing_stream_restart_adds_nothing(spark, scratch_dir):
     assert_same_rows(rows(read_store(spark, layout.fraud)), rows(fraud), rel=0.0)
 
 
+def test_replayed_batch_counts_once(spark, scratch_dir):
+    sink = parquet_batch_sink(f"{scratch_dir}/out")
+    rows = spark.range(5).selectExpr("CAST(id AS STRING) AS user")
+    sink(rows, 0)
+    sink(rows.limit(3), 1)
+    sink(rows.limit(3), 1)  # the same batch written again after a restart
+    assert read_batches(spark, f"{scratch_dir}/out").count() == 8
+
+
 def _land(raw, path, headers=None):
     cols = [F.col(f).alias(h) for h, f in CSV_HEADER_TO_FIELD.items()]
     out = raw.select(*cols)
@@ -72,5 +81,5 @@ def test_csv_ingest_resumes_and_rejects_bad_headers(spark, scratch_dir):
     _land(second, landing)
     start_csv_ingest(spark, landing, checkpoint, parquet_batch_sink(out)).awaitTermination()
     assert len(glob.glob(os.path.join(out, "batch_id=*"))) == 2
-    got = spark.read.parquet(out).select(*MESSAGE_COLUMNS)
+    got = read_batches(spark, out).select(*MESSAGE_COLUMNS)
     assert_same_rows(rows(got), rows(type_raw_rows(first.unionByName(second))), rel=0.0)
