@@ -61,12 +61,16 @@ def decodable_message(text: Column | str, parsed: Column) -> Column:
 
 
 def message_fields(parsed: Column, decodable: Column) -> list[Column]:
-    """The 15 decoded fields: all null unless the message is a JSON object; NaN amounts null."""
+    """The 15 decoded fields: all null unless the message is a JSON object.
+
+    Bare NaN and Infinity amounts become null (Spark orders NaN above infinity,
+    so one comparison rejects both).
+    """
     fields = []
     for name in MESSAGE_COLUMNS:
         value = parsed.getField(name)
         if name == "amount":
-            value = F.when(~F.isnan(value), value)
+            value = F.when(F.abs(value) < float("inf"), value)
         fields.append(F.when(decodable, value).alias(name))
     return fields
 

@@ -72,6 +72,7 @@ def test_decode_edge_cases(spark):
         "",
         "{}",
         '{"user":-4086871460710389723,"year":9999999999,"merchant_city":"Z\\u00fcrich"}',
+        '{"amount":-Infinity,"is_fraud":"Yes"}',
     ]
     df = spark.createDataFrame([(m,) for m in messages], "value string")
     got = {i: r.asDict() for i, r in enumerate(decode_values(df).collect())}
@@ -82,6 +83,7 @@ def test_decode_edge_cases(spark):
         assert not got[i]["decodable"] and all(got[i][c] is None for c in MESSAGE_COLUMNS)
     assert got[8]["decodable"] and all(got[8][c] is None for c in MESSAGE_COLUMNS)
     assert (got[9]["user"], got[9]["year"], got[9]["merchant_city"]) == ("-4086871460710389723", None, "Zürich")
+    assert got[10]["amount"] is None and got[10]["is_fraud"] == "Yes" and got[10]["decodable"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
