@@ -182,6 +182,11 @@ def unrouted_messages(spark: SparkSession, folder: str) -> DataFrame:
     return audits.unrouted_messages(messages.decode_captured(_messages(spark, folder)))
 
 
+def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic messages delivered again at a later offset, with the first delivery's offset."""
+    return audits.redelivered_messages(read_table(spark, folder, "txn_messages"))
+
+
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_snapshots")
 

@@ -68,3 +68,24 @@ def unrouted_messages(decoded: DataFrame) -> DataFrame:
     """Decoded messages whose label is not exactly 'No' or 'Yes' (null included)."""
     routed = F.coalesce(store_of_label("is_fraud").isNotNull(), F.lit(False))
     return decoded.where(~routed).select("kafka_partition", "kafka_offset", "decodable", "is_fraud")
+
+
+def redelivered_messages(captured: DataFrame) -> DataFrame:
+    """Later copies of a message: the same bytes again at a higher offset of the same partition.
+
+    One row per later copy with its partition and offset and the offset of the
+    first delivery. The first offset of each distinct message comes from a
+    partially aggregated group-by joined back to the messages; a message
+    delivered very many times becomes one skewed join key, which adaptive
+    execution splits. Null messages have no bytes and never count as copies.
+    """
+    keyed = captured.where(F.col("msg_value").isNotNull()).select(
+        "kafka_partition", "kafka_offset", F.xxhash64("msg_value").alias("_hash"), "msg_value"
+    )
+    first = keyed.groupBy("kafka_partition", "_hash", "msg_value").agg(
+        F.min("kafka_offset").alias("first_offset")
+    )
+    copies = keyed.join(first, ["kafka_partition", "_hash", "msg_value"])
+    return copies.where(F.col("kafka_offset") > F.col("first_offset")).select(
+        "kafka_partition", "kafka_offset", "first_offset"
+    )

@@ -103,3 +103,17 @@ def test_unrouted_are_all_messages_minus_routed(spark):
     routed = jobs.decode_messages(spark, d).where("is_fraud IN ('No', 'Yes')").count()
     assert unrouted.count() == total - routed
     assert unrouted.where("is_fraud = 'No' OR is_fraud = 'Yes'").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_redelivered_matches_python(spark, folder):
+    captured = read_table(spark, table_dir(folder), "txn_messages")
+    local = captured.select("kafka_partition", "kafka_offset", "msg_value").collect()
+    first = {}
+    for p, o, v in local:
+        if v is not None:
+            key = (p, bytes(v))
+            first[key] = min(first.get(key, o), o)
+    want = [(p, o, first[(p, bytes(v))]) for p, o, v in local if v is not None and o > first[(p, bytes(v))]]
+    assert want, "the tables hold redelivered messages"
+    assert_same_rows(rows(jobs.redelivered_messages(spark, table_dir(folder))), want)
