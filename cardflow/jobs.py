@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardflow.operators import (
     audits,
     cleaning,
+    lateness,
     messages,
     populations,
     quantiles,
@@ -187,6 +188,11 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     return audits.redelivered_messages(read_table(spark, folder, "txn_messages"))
 
 
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition and arrival day: messages arriving behind the partition's watermark."""
+    return lateness.late_arrivals(_messages(spark, folder))
+
+
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_snapshots")
 

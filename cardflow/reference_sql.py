@@ -180,3 +180,7 @@ def unrouted_messages_sql() -> str:
         "SELECT kafka_partition, kafka_offset, decodable, is_fraud "
         f"FROM ({decoded_messages_sql()}) WHERE is_fraud IS NULL OR is_fraud NOT IN ('No', 'Yes')"
     )
+
+
+def late_arrivals_sql() -> str:
+    return render("late_arrivals", decoded=decoded_messages_sql())

@@ -43,6 +43,7 @@ CASES = [
     ("decode_messages", lambda s, d: jobs.decode_messages(s, d), ref.decode_messages_sql()),
     ("unrouted_messages", lambda s, d: jobs.unrouted_messages(s, d), ref.unrouted_messages_sql()),
     ("redelivered_messages", lambda s, d: jobs.redelivered_messages(s, d), ref.render("redelivered_messages")),
+    ("late_arrivals", lambda s, d: jobs.late_arrivals(s, d), ref.late_arrivals_sql()),
     ("quantile_threshold", lambda s, d: jobs.quantile_threshold(s, d, q=0.9), f"SELECT {ref.quantile_sql(START, END, 0.9)} AS threshold"),
     (
         "report_merchant_quantile_threshold",
