@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,6 +109,16 @@ def exact_quantile(values: DataFrame, q: float) -> float | None:
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError(f"quantile must be within [0, 1], got {q}")
+    # The rounds all read the same single column: keep it on the executors
+    # (memory, spilling to disk) instead of scanning the store each round.
+    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantile(values, q)
+    finally:
+        values.unpersist()
+
+
+def _exact_quantile(values: DataFrame, q: float) -> float | None:
     margin = 4.0 / PIVOT_ACCURACY
     fractions = [max(0.0, q - margin), min(1.0, q + margin)]
     n, pivots = values.agg(
