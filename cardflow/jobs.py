@@ -61,6 +61,7 @@ def report_input_check(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DA
 def report_dimension(
     spark: SparkSession, folder: str, key: str, run_date=DEFAULT_RUN_DATE
 ) -> DataFrame:
+    """One dimension report (hour, merchant_name, merchant_city or merchant_state)."""
     store, fraud = _stores(spark, folder)
     return reports.dimension_report(store, fraud, key, DateRange.cumulative(run_date))
 
@@ -356,21 +357,29 @@ def report_with_quantile_threshold(
     return reports.dimension_report(store, fraud, key, DateRange.cumulative(run_date), threshold)
 
 
-def report_hour_quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly report with the quantile large-payment threshold."""
-    return report_with_quantile_threshold(spark, folder, "hour")
+def report_hour_quantile_threshold(
+    spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, q: float = DEFAULT_QUANTILE
+) -> DataFrame:
+    """Hourly report with the quantile-q large-payment threshold."""
+    return report_with_quantile_threshold(spark, folder, "hour", run_date, q)
 
 
-def report_merchant_quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """Merchant report with the quantile large-payment threshold."""
-    return report_with_quantile_threshold(spark, folder, "merchant_name")
+def report_merchant_quantile_threshold(
+    spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, q: float = DEFAULT_QUANTILE
+) -> DataFrame:
+    """Merchant report with the quantile-q large-payment threshold."""
+    return report_with_quantile_threshold(spark, folder, "merchant_name", run_date, q)
 
 
-def report_city_quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """City report with the quantile large-payment threshold."""
-    return report_with_quantile_threshold(spark, folder, "merchant_city")
+def report_city_quantile_threshold(
+    spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, q: float = DEFAULT_QUANTILE
+) -> DataFrame:
+    """City report with the quantile-q large-payment threshold."""
+    return report_with_quantile_threshold(spark, folder, "merchant_city", run_date, q)
 
 
-def report_state_quantile_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """State report with the quantile large-payment threshold."""
-    return report_with_quantile_threshold(spark, folder, "merchant_state")
+def report_state_quantile_threshold(
+    spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, q: float = DEFAULT_QUANTILE
+) -> DataFrame:
+    """State report with the quantile-q large-payment threshold."""
+    return report_with_quantile_threshold(spark, folder, "merchant_state", run_date, q)
