@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     st.add_argument("--tables", required=True, help="folder holding rate_snapshots")
     st.add_argument("--out", required=True, help="base folder of the stores and checkpoints")
     st.add_argument("--min-partitions", type=int, help="split the topic over at least this many tasks")
+    st.add_argument("--max-offsets", type=int, help="most messages one micro-batch takes")
     ing = sub.add_parser("ingest-csv", help="publish landing CSV files to the topic, resuming")
     ing.add_argument("--landing", required=True)
     ing.add_argument("--checkpoint", required=True)
@@ -80,7 +81,13 @@ def main(argv: list[str] | None = None) -> None:
         backfill.write_backfill(routed, f"{args.out}/backfill/{run_id()}")
     elif args.command == "stream":
         rate = rates.rate_of(read_table(spark, args.tables, "rate_snapshots"))
-        source = kafka_stream(spark, args.kafka, args.topic, min_partitions=args.min_partitions)
+        source = kafka_stream(
+            spark,
+            args.kafka,
+            args.topic,
+            min_partitions=args.min_partitions,
+            max_offsets_per_trigger=args.max_offsets,
+        )
         queries = route.start_store_streams(source, rate, route.StoreLayout.under(args.out))
         route.run_until_any_stops(spark, queries)
     elif args.command == "ingest-csv":

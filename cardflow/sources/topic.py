@@ -27,11 +27,14 @@ def kafka_stream(
     topic: str = TOPIC,
     starting_offsets: str = "latest",
     min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to the topic. Needs the Spark Kafka connector on the classpath.
 
     ``min_partitions`` splits the topic's offset ranges over at least that many
-    tasks per micro-batch, without a shuffle.
+    tasks per micro-batch, without a shuffle. ``max_offsets_per_trigger`` caps
+    the messages one micro-batch takes, so a backlog is worked off in batches
+    of bounded size rather than one batch holding all of it.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -41,6 +44,8 @@ def kafka_stream(
     )
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
 
 
