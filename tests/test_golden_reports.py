@@ -13,6 +13,7 @@ from .helpers import assert_same_rows, rows
 RATE = 25000.0
 RANGE = DateRange(dt.date(2002, 9, 1), dt.date(2002, 10, 15))
 
+# Transactions made up for the test, one per report boundary.
 # user, year, month, day, time, amount, merchant, city, state, errors, label; what each row tests
 GOLDEN = [
     ("u1", 2002, 8, 31, "09:00", 10.00, "m1", "Austin", "TX", None, "No"),  # before the range

@@ -50,6 +50,7 @@ def test_dates_and_weekdays(spark):
 
 
 def test_raw_rows_keep_text_exactly(spark):
+    # A raw row made up for the test: trailing space in the city, padded label.
     row = {c: None for c in MESSAGE_COLUMNS}
     row.update(user="7", card="1", year="2002", month="9", day="1", time="09:15", amount="$200.00",
                use_chip="Swipe", merchant_name="-2000000000000000002", merchant_city="Austin ",
