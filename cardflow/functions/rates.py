@@ -24,7 +24,8 @@ _TD = r"(?is)<td\b[^>]*>(.*?)</td>"
 _TAG = r"<[^>]*>"
 # Unicode white space (no-break space included) and the ASCII separators 0x1c-0x1f.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-# Named character entities decoded in cell text, with their characters.
+# Named character entities decoded in cell text, with their characters
+# ('&amp;' last, so an escaped reference is not decoded twice).
 _ENTITIES = [
     ("&lt;", "<"),
     ("&gt;", ">"),
@@ -45,7 +46,25 @@ def api_rate(api_json: Column | str) -> Column:
     return parse_decimal(F.get_json_object(_col(api_json), "$.rates.VND"))
 
 
+# A numeric character reference, decimal or hexadecimal.
+_NUMERIC_REF = r"&#([xX][0-9a-fA-F]+|[0-9]+);"
+
+
+def _numeric_char(ref: Column) -> Column:
+    """The character of one numeric reference; U+FFFD when it names no character."""
+    digits = F.regexp_extract(ref, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+    hex_digits = F.when(F.lower(F.substring(ref, 3, 1)) == "x", digits).otherwise(
+        F.conv(digits, 10, 16)
+    )
+    code = F.conv(hex_digits, 16, 10).try_cast("long")
+    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF) & (F.length(hex_digits) <= 8)
+    char = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+    return F.when(valid, char).otherwise(F.lit("\ufffd"))
+
+
 def _decode_entities(text: Column) -> Column:
+    refs = F.regexp_extract_all(text, F.lit(_NUMERIC_REF), 0)
+    text = F.aggregate(refs, text, lambda acc, ref: F.replace(acc, ref, _numeric_char(ref)))
     for entity, char in _ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     return text

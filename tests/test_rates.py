@@ -149,3 +149,11 @@ def test_fallback_cases(spark):
     df = spark.createDataFrame([c[:3] for c in cases], "snapshot_id long, api_json string, html string")
     got = dict(rows(rates.resolve_rates(df)))
     assert got == {c[0]: c[3] for c in cases}
+
+
+def test_cell_entities_match_python_parser(spark):
+    # Made-up page cells with named and numeric character references.
+    cells = ["&#36;1&#44;000", "caf&#xE9; &amp; bar", "&lt;b&gt; &#x1F4B5;", "a&nbsp;b", "&#0; &#1114112;"]
+    html = '<table class="table-responsive"><tbody><tr>' + "".join(f"<td>{c}</td>" for c in cells) + "</tr></tbody></table>"
+    df = spark.createDataFrame([(1, html)], "snapshot_id long, html string")
+    assert rows(rates.html_rate_rows(df))[0][2] == page_rows(html)[0]
