@@ -1,5 +1,7 @@
 """Plan shape: no Python evaluation, filters pushed to the Parquet scan, one shuffle per report."""
 
+import re
+
 from cardflow import jobs
 
 from .conftest import table_dir
@@ -29,3 +31,11 @@ def test_decoding_and_rates_stay_in_the_jvm(spark):
     for job in (jobs.decode_messages, jobs.resolve_rates, jobs.typed_raw_rows, jobs.raw_quarantine):
         plan = _plan(job(spark, D))
         assert "EvalPython" not in plan
+
+
+def test_windows_are_partitioned(spark):
+    for job in (jobs.user_risk_metrics, jobs.rolling_count_7d, jobs.late_arrivals):
+        plan = _plan(job(spark, D))
+        partition_specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+        assert partition_specs, job.__name__
+        assert all(spec.strip() for spec in partition_specs), job.__name__
