@@ -59,7 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_id() -> str:
     """A name for one run's output folder; names sort in the order runs started."""
-    return f"run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    ns = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(ns // 1_000_000_000))
+    return f"run={stamp}.{ns % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def job_folder(spark: SparkSession, name: str) -> str:

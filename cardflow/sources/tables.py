@@ -65,3 +65,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)
     return df
+
+
+def read_latest_run(spark: SparkSession, root: str) -> DataFrame:
+    """The newest run of a Parquet output written as ``<root>/run=<id>/...`` folders.
+
+    Run folders are named so that they sort in the order the runs started; the
+    ``run`` column comes from the folder names, so finding the newest reads no
+    data columns.
+    """
+    runs = spark.read.parquet(root)
+    latest = runs.agg(F.max("run")).first()[0]
+    return runs.where(F.col("run") == F.lit(latest)).drop("run")

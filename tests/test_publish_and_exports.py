@@ -11,7 +11,7 @@ from cardflow.operators import rates, restate
 from cardflow.plans import publish
 from cardflow.schema import DATABASE, REPORT_VIEWS, STORE_COLUMNS, STORE_SCHEMA
 from cardflow.sinks import csv_reader
-from cardflow.sources.tables import read_table
+from cardflow.sources.tables import read_latest_run, read_table
 
 from .conftest import table_dir
 from .helpers import assert_same_rows, rows
@@ -78,8 +78,11 @@ def test_store_export_round_trips(spark, scratch_dir, folder):
 def test_backfill_rerun_replaces(spark, scratch_dir):
     first = jobs.csv_backfill_stores(spark, D, rate=25000.0, out_dir=scratch_dir)
     n = first.count()
-    again = jobs.csv_backfill_stores(spark, D, rate=25000.0, out_dir=scratch_dir)
+    again = jobs.csv_backfill_stores(spark, D, rate=26000.0, out_dir=scratch_dir)
     assert again.count() == n
+    latest = read_latest_run(spark, f"{scratch_dir}/backfill")
+    assert_same_rows(rows(latest.select("store", *STORE_COLUMNS)), rows(again), rel=0.0)
+    again = jobs.csv_backfill_stores(spark, D, rate=25000.0, out_dir=scratch_dir)
     raw = read_table(spark, D, "raw_card_txn")
     assert n == raw.where(F.col("is_fraud").isin("No", "Yes")).count()
     assert again.where("amount_vnd IS NOT NULL AND abs(amount_vnd - amount * 25000.0) > 1e-6").count() == 0
