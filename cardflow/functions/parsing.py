@@ -31,10 +31,11 @@ def parse_decimal(text: Column | str) -> Column:
     Never NaN or infinite.
     """
     # Written without CASE branches so Spark evaluates the parse once per row:
-    # text that is not a literal extracts as '' and casts to null, and adding
-    # null to an infinite value (an overflowing exponent) makes it null.
+    # text that is not a literal extracts as '' and casts to null, and
+    # multiplying an infinite value (an overflowing exponent) by null makes it
+    # null, while every finite value, -0.0 included, is kept as it is.
     value = F.regexp_extract(strip_space(text), DECIMAL_LITERAL, 1).try_cast("double")
-    return value + F.when(F.abs(value) == float("inf"), F.lit(None)).otherwise(F.lit(0.0))
+    return value * F.when(F.abs(value) == float("inf"), F.lit(None)).otherwise(F.lit(1.0))
 
 
 def parse_amount(text: Column | str) -> Column:

@@ -184,3 +184,7 @@ def unrouted_messages_sql() -> str:
 
 def late_arrivals_sql() -> str:
     return render("late_arrivals", decoded=decoded_messages_sql())
+
+
+def encoded_messages_sql() -> str:
+    return render("encoded_messages", typed=render("typed_raw_rows"))

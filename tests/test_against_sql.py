@@ -32,6 +32,7 @@ CASES = [
     ("fraud_only_users", lambda s, d: jobs.fraud_only_users(s, d), ref.render("fraud_only_users", start=START, end=END)),
     ("rolling_count_7d", lambda s, d: jobs.rolling_count_7d(s, d), ref.render("rolling_count_7d", start=START, end=END)),
     ("typed_raw_rows", lambda s, d: jobs.typed_raw_rows(s, d), ref.render("typed_raw_rows")),
+    ("encode_messages", lambda s, d: jobs.encode_messages(s, d), ref.encoded_messages_sql()),
     ("parse_amount", lambda s, d: jobs.parse_amount(s, d), ref.render("amount_audit")),
     ("label_audit", lambda s, d: jobs.label_audit(s, d), ref.render("label_audit")),
     ("raw_quarantine", lambda s, d: jobs.raw_quarantine(s, d), ref.render("quarantine")),

@@ -23,6 +23,13 @@ def test_amounts(spark):
     assert _one_column(spark, texts, parse_amount) == want
 
 
+def test_negative_zero_keeps_its_sign(spark):
+    import math
+
+    (value,) = _one_column(spark, ["$-0.00"], parse_amount)
+    assert value == 0.0 and math.copysign(1.0, value) == -1.0
+
+
 def test_integral_date_parts(spark):
     texts = ["9", "09", " 2003", "2002.0", "2002.", "13.5", "2002x", "", None, "0", "99999999999"]
     want = [9, 9, 2003, 2002, 2002, None, None, None, None, 0, None]
