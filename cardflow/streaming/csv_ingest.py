@@ -34,7 +34,12 @@ BatchSink = Callable[[DataFrame, int], None]
 
 
 def landing_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landing folder's CSV lines as a stream, with the file each line came from."""
+    """The landing folder's CSV lines as a stream, with the file each line came from.
+
+    Quoted values may span lines, so each file is read whole by one task:
+    parallelism comes from the number of files per micro-batch, and landing
+    files are expected to be of bounded size, as batch extracts are.
+    """
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("header", False)
