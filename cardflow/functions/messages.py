@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cardflow.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from cardflow.schema import MESSAGE_COLUMNS, MESSAGE_FIELDS, MESSAGE_SCHEMA
 
 # Bare NaN / Infinity tokens in value position. Spark's JSON reader accepts them
 # as numbers, the strict object check below does not, so they are neutralised
@@ -60,17 +61,31 @@ def decodable_message(text: Column | str, parsed: Column) -> Column:
     return F.when(F.coalesce(any_field, F.lit(False)), F.lit(True)).otherwise(is_json_object(text))
 
 
-def message_fields(parsed: Column, decodable: Column) -> list[Column]:
+def _string_or_number(text: Column, name: str, value: Column) -> Column:
+    """A text field's value, null when the JSON value was a boolean, object or array.
+
+    Spark's reader renders those as text ('true', '{...}'); only such values
+    need a look at the raw message, to see whether they were quoted strings.
+    """
+    looks_raw = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+    quoted = text.rlike(f'"{name}"\\s*:\\s*"')
+    return F.when(~looks_raw | quoted, value)
+
+
+def message_fields(parsed: Column, decodable: Column, text: Column | None = None) -> list[Column]:
     """The 15 decoded fields: all null unless the message is a JSON object.
 
     Bare NaN and Infinity amounts become null (Spark orders NaN above infinity,
-    so one comparison rejects both).
+    so one comparison rejects both). Given the message ``text``, text fields
+    that held a boolean, object or array become null too.
     """
     fields = []
-    for name in MESSAGE_COLUMNS:
+    for name, dtype in MESSAGE_FIELDS:
         value = parsed.getField(name)
         if name == "amount":
             value = F.when(F.abs(value) < float("inf"), value)
+        elif text is not None and isinstance(dtype, T.StringType):
+            value = _string_or_number(text, name, value)
         fields.append(F.when(decodable, value).alias(name))
     return fields
 
@@ -82,4 +97,4 @@ def decode_message(text: Column | str) -> Column:
     """
     t = _col(text)
     parsed = parse_message(t)
-    return F.struct(*message_fields(parsed, decodable_message(t, parsed)))
+    return F.struct(*message_fields(parsed, decodable_message(t, parsed), t))

@@ -30,9 +30,10 @@ def decode_values(records: DataFrame, value: str = "value", keep: tuple[str, ...
         *keep, "_text", parse_message("_text").alias("_parsed")
     )
     staged = parsed.select(
-        *keep, decodable_message("_text", F.col("_parsed")).alias("decodable"), "_parsed"
+        *keep, decodable_message("_text", F.col("_parsed")).alias("decodable"), "_parsed", "_text"
     )
-    return staged.select(*keep, "decodable", *message_fields(F.col("_parsed"), F.col("decodable")))
+    fields = message_fields(F.col("_parsed"), F.col("decodable"), F.col("_text"))
+    return staged.select(*keep, "decodable", *fields)
 
 
 def decode_captured(captured: DataFrame) -> DataFrame:

@@ -73,6 +73,7 @@ def test_decode_edge_cases(spark):
         "{}",
         '{"user":-4086871460710389723,"year":9999999999,"merchant_city":"Z\\u00fcrich"}',
         '{"amount":-Infinity,"is_fraud":"Yes"}',
+        '{"user":true,"zip":{"a":1},"mcc":[5411],"card":"true","errors":"{x}","is_fraud":"No"}',
     ]
     df = spark.createDataFrame([(m,) for m in messages], "value string")
     got = {i: r.asDict() for i, r in enumerate(decode_values(df).collect())}
@@ -84,6 +85,8 @@ def test_decode_edge_cases(spark):
     assert got[8]["decodable"] and all(got[8][c] is None for c in MESSAGE_COLUMNS)
     assert (got[9]["user"], got[9]["year"], got[9]["merchant_city"]) == ("-4086871460710389723", None, "Zürich")
     assert got[10]["amount"] is None and got[10]["is_fraud"] == "Yes" and got[10]["decodable"]
+    assert (got[11]["user"], got[11]["zip"], got[11]["mcc"]) == (None, None, None)
+    assert (got[11]["card"], got[11]["errors"], got[11]["is_fraud"]) == ("true", "{x}", "No")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
