@@ -61,15 +61,27 @@ def decodable_message(text: Column | str, parsed: Column) -> Column:
     return F.when(F.coalesce(any_field, F.lit(False)), F.lit(True)).otherwise(is_json_object(text))
 
 
+# Text Spark prints for a JSON number with a fraction or exponent.
+_PRINTED_FLOAT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
 def _string_or_number(text: Column, name: str, value: Column) -> Column:
-    """A text field's value, null when the JSON value was a boolean, object or array.
+    """A text field's value: a JSON string's text, or a JSON number's text as written.
 
-    Spark's reader renders those as text ('true', '{...}'); only such values
-    need a look at the raw message, to see whether they were quoted strings.
+    Spark's reader renders booleans, objects and arrays as text ('true',
+    '{...}'), which become null, and re-prints numbers with a fraction or an
+    exponent (1.10 as 1.1), which take their text from the raw message. Only
+    values that look like either need a look at the raw message.
     """
+    key = f'"{name}"\\s*:\\s*'
     looks_raw = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
-    quoted = text.rlike(f'"{name}"\\s*:\\s*"')
-    return F.when(~looks_raw | quoted, value)
+    looks_float = value.rlike(_PRINTED_FLOAT) & (
+        value.contains(".") | value.contains("e") | value.contains("E")
+    )
+    written = F.regexp_extract(text, key + r"(-?[0-9][0-9.eE+-]*)", 1)
+    # The raw token appears once in the expression, so it is extracted once.
+    as_written = F.coalesce(F.when(looks_float, F.nullif(written, F.lit(""))), value)
+    return F.when(looks_raw & ~text.rlike(key + '"'), F.lit(None).cast("string")).otherwise(as_written)
 
 
 def message_fields(parsed: Column, decodable: Column, text: Column | None = None) -> list[Column]:

@@ -74,6 +74,7 @@ def test_decode_edge_cases(spark):
         '{"user":-4086871460710389723,"year":9999999999,"merchant_city":"Z\\u00fcrich"}',
         '{"amount":-Infinity,"is_fraud":"Yes"}',
         '{"user":true,"zip":{"a":1},"mcc":[5411],"card":"true","errors":"{x}","is_fraud":"No"}',
+        '{"user":1.10,"zip":7.30e2,"mcc":"5.50","card":-3E1,"amount":1.10}',
     ]
     df = spark.createDataFrame([(m,) for m in messages], "value string")
     got = {i: r.asDict() for i, r in enumerate(decode_values(df).collect())}
@@ -87,6 +88,8 @@ def test_decode_edge_cases(spark):
     assert got[10]["amount"] is None and got[10]["is_fraud"] == "Yes" and got[10]["decodable"]
     assert (got[11]["user"], got[11]["zip"], got[11]["mcc"]) == (None, None, None)
     assert (got[11]["card"], got[11]["errors"], got[11]["is_fraud"]) == ("true", "{x}", "No")
+    assert (got[12]["user"], got[12]["zip"], got[12]["mcc"], got[12]["card"]) == ("1.10", "7.30e2", "5.50", "-3E1")
+    assert got[12]["amount"] == 1.1
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
