@@ -3,6 +3,8 @@
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from cardflow import jobs
 from cardflow.operators.messages import decode_values, encode_messages
@@ -123,3 +125,33 @@ def test_redelivered_matches_python(spark, folder):
     want = [(p, o, first[(p, bytes(v))]) for p, o, v in local if v is not None and o > first[(p, bytes(v))]]
     assert want, "the tables hold redelivered messages"
     assert_same_rows(rows(jobs.redelivered_messages(spark, table_dir(folder))), want)
+
+
+def _json_values():
+    scalars = st.one_of(
+        st.none(),
+        st.booleans(),
+        st.integers(min_value=-(2**63), max_value=2**63 - 1),
+        st.floats(allow_nan=False, allow_infinity=False),
+        st.text(max_size=8),
+    )
+    return st.one_of(scalars, st.lists(scalars, max_size=2), st.dictionaries(st.text(max_size=3), scalars, max_size=2))
+
+
+# Records made up for the test: any JSON value in any field, some fields missing.
+records = st.lists(
+    st.dictionaries(st.sampled_from(MESSAGE_COLUMNS + ["note"]), _json_values(), max_size=8),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=records)
+def test_decode_any_record_like_python_json(spark, batch):
+    texts = [json.dumps(r) for r in batch]
+    df = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "i int, value binary")
+    got = rows(decode_values(df, keep=("i",)))
+    want = [(i, *brute_decode(t.encode())) for i, t in enumerate(texts)]
+    want = [(w[0], w[1], *w[2]) for w in want]
+    assert_same_rows(got, want, rel=0.0)
