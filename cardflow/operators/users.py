@@ -89,8 +89,10 @@ def user_metric_means(metrics: DataFrame) -> DataFrame:
 def user_report(metrics: DataFrame) -> DataFrame:
     """Peak 7-day activity, the high-volume flag, and errors / fraud above the all-user mean.
 
-    The two means are scalar subqueries over the same metrics; Spark reuses the
-    metrics' shuffle output for them instead of recomputing the input.
+    The two means are scalar subqueries over the same metrics, so no cross
+    join is needed. Pass checkpointed metrics (``cardflow.session.materialize``)
+    so the subqueries and the flags read one small table instead of each
+    recomputing the metrics from the stores.
     """
     avg_error = metrics.agg(F.avg("error_count")).scalar()
     avg_fraud = metrics.agg(F.avg("fraud_count")).scalar()
