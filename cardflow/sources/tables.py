@@ -77,3 +77,15 @@ def read_latest_run(spark: SparkSession, root: str) -> DataFrame:
     runs = spark.read.parquet(root)
     latest = runs.agg(F.max("run")).first()[0]
     return runs.where(F.col("run") == F.lit(latest)).drop("run")
+
+
+def read_store_with_backfill(
+    spark: SparkSession, sink_path: str, backfill_root: str, store: str
+) -> DataFrame:
+    """A store as reports should see it: the stream sink's rows and the latest backfill's.
+
+    ``store`` is 'data' or 'fraud', the sub-folder of each backfill run that
+    holds that store's rows.
+    """
+    backfill = read_latest_run(spark, backfill_root).where(F.col("store") == F.lit(store))
+    return read_store(spark, sink_path).unionByName(backfill.select(*STORE_COLUMNS))

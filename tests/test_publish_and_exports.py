@@ -100,3 +100,15 @@ def test_restate_uses_one_rate(spark):
     assert out.count() == store.count() + fraud.count()
     want = rows(restate.label_stores(store, fraud).withColumn("amount_vnd", F.col("amount") * rate))
     assert_same_rows(rows(out), want, rel=0.0)
+
+
+def test_store_reads_sink_and_latest_backfill(spark, scratch_dir):
+    from cardflow.sources.tables import read_store, read_store_with_backfill
+
+    jobs.stream_route_stores(spark, D, out_dir=f"{scratch_dir}/stream")
+    jobs.csv_backfill_stores(spark, D, rate=25000.0, out_dir=scratch_dir)
+    latest = jobs.csv_backfill_stores(spark, D, rate=26000.0, out_dir=scratch_dir)
+    combined = read_store_with_backfill(spark, f"{scratch_dir}/stream/data", f"{scratch_dir}/backfill", "data")
+    sink_rows = read_store(spark, f"{scratch_dir}/stream/data").count()
+    assert combined.count() == sink_rows + latest.where("store = 'data'").count()
+    assert combined.columns == STORE_COLUMNS
