@@ -73,9 +73,8 @@ def publish_reports(
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
     analytics_path = analytics_path.rstrip("/")
     run = run_id()
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{analytics_path}/{database}.db'"
-    )
+    location = f"{analytics_path}/{database}.db".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
     def publish_one(table: str, report: DataFrame) -> tuple[str, str, int]:
         full = f"{database}.{table}"
