@@ -78,6 +78,8 @@ def publish_reports(
 
     def publish_one(table: str, report: DataFrame) -> tuple[str, str, int]:
         full = f"{database}.{table}"
+        if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "MANAGED":
+            raise ValueError(f"{full} is a managed table; replacing it would delete its data")
         observed, obs = counted(report, table)
         # The table is external and this run's data goes to a new folder, so
         # replacing the table's definition deletes no files.
