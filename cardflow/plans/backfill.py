@@ -19,5 +19,10 @@ def write_backfill(routed: DataFrame, path: str) -> None:
     The backfill lives beside the stream sinks' folders, never inside them. Each
     run writes its own folder, and readers take the latest run's folder, so a
     rerun replaces the previous backfill instead of adding to it.
+
+    Each task sorts its rows by store and transaction date before writing (no
+    shuffle), so every Parquet row group covers a narrow range of dates and the
+    reports' date filters skip most of a file.
     """
-    routed.write.mode("errorifexists").partitionBy("store").parquet(path)
+    ordered = routed.sortWithinPartitions("store", "transaction_date")
+    ordered.write.mode("errorifexists").partitionBy("store").parquet(path)
