@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.datetime import day_name, hour_of_day
 from cardflow.operators import users
-from cardflow.operators.populations import DateRange, fraud_rows, non_fraud_rows
+from cardflow.operators.populations import DateRange, fraud_rows, non_fraud_rows, vnd_amount
 from cardflow.operators.reports import DIMENSION_TABLES, exact_sum, fraud_rate
 from cardflow.schema import BIG_AMOUNT_VND
 from cardflow.session import materialize
@@ -56,7 +56,7 @@ def _report_rows(store: DataFrame, fraud_store: DataFrame, rng: DateRange) -> Da
     ]
     nf = non_fraud_rows(store, rng).select(
         *keys,
-        F.col("amount_vnd"),
+        vnd_amount().alias("amount_vnd"),
         F.lit(True).alias("is_nf"),
         F.col("errors").isNull().alias("is_ok"),
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.schema import LABEL_FRAUD, LABEL_NON_FRAUD, RANGE_START
@@ -52,6 +52,11 @@ class DateRange:
         return F.col(column).between(F.lit(self.start), F.lit(self.end))
 
 
+def vnd_amount() -> Column:
+    """The stored VND amount, with NaN read as missing like null."""
+    return F.nanvl(F.col("amount_vnd"), F.lit(None).cast("double"))
+
+
 def non_fraud_rows(store: DataFrame, rng: DateRange) -> DataFrame:
     """NF: rows labelled exactly 'No' in the range, errored rows included."""
     return store.where((F.col("is_fraud") == LABEL_NON_FRAUD) & rng.contains())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardflow.operators.populations import DateRange, ok_rows
+from cardflow.operators.populations import DateRange, ok_rows, vnd_amount
 
 # Largest bracket of distinct values fetched to the driver to finish the search.
 FETCH_LIMIT = 50_000
@@ -32,8 +32,8 @@ THRESHOLD_SCHEMA = T.StructType([T.StructField("threshold", T.DoubleType(), True
 
 def ok_amounts(store: DataFrame, rng: DateRange) -> DataFrame:
     """Non-null VND amounts of the successful non-fraud rows in the range (column ``v``)."""
-    rows = ok_rows(store, rng).where(F.col("amount_vnd").isNotNull())
-    return rows.select(F.col("amount_vnd").alias("v"))
+    values = ok_rows(store, rng).select(vnd_amount().alias("v"))
+    return values.where(F.col("v").isNotNull())
 
 
 def _in_bracket(values: DataFrame, lo: float | None, hi: float | None, lo_inclusive: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.datetime import day_name, hour_of_day
-from cardflow.operators.populations import DateRange, fraud_rows, ok_rows
+from cardflow.operators.populations import DateRange, fraud_rows, ok_rows, vnd_amount
 from cardflow.schema import BIG_AMOUNT_VND
 
 # VND amounts are summed exactly as decimals, so totals do not depend on row
@@ -74,7 +74,7 @@ def dimension_report(
     """
     key_expr = dimension_key(key)
     ok = ok_rows(store, rng).select(
-        key_expr.alias(key), F.col("amount_vnd"), F.lit(True).alias("is_ok")
+        key_expr.alias(key), vnd_amount().alias("amount_vnd"), F.lit(True).alias("is_ok")
     )
     fr = fraud_rows(fraud_store, rng).select(
         key_expr.alias(key), F.lit(None).cast("double").alias("amount_vnd"), F.lit(False).alias("is_ok")
@@ -95,7 +95,9 @@ def dimension_report(
 
 def day_of_week_report(store: DataFrame, rng: DateRange) -> DataFrame:
     """Per weekday name: OK volume and VND value. Fraud is not considered."""
-    ok = ok_rows(store, rng).select(day_name("transaction_date").alias("day_of_week"), "amount_vnd")
+    ok = ok_rows(store, rng).select(
+        day_name("transaction_date").alias("day_of_week"), vnd_amount().alias("amount_vnd")
+    )
     return ok.groupBy("day_of_week").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         exact_sum("amount_vnd").alias("sum_amount"),

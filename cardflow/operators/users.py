@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.operators.populations import DateRange, fraud_rows, non_fraud_rows
+from cardflow.operators.populations import DateRange, fraud_rows, non_fraud_rows, vnd_amount
 from cardflow.schema import HIGH_VOLUME_7D, ROLLING_DAYS
 
 
@@ -23,7 +23,7 @@ def daily_activity(store: DataFrame, fraud_store: DataFrame | None, rng: DateRan
         "user",
         "transaction_date",
         F.lit(True).alias("is_nf"),
-        F.col("amount_vnd").isNotNull().alias("has_amount"),
+        vnd_amount().isNotNull().alias("has_amount"),
         F.col("errors").isNotNull().alias("has_error"),
     )
     rows = nf

@@ -48,3 +48,20 @@ def test_counts_total_the_successful_rows(stores):
     weekdays = reports.day_of_week_report(store, RANGE)
     assert weekdays.agg(F.sum("transaction_count")).first()[0] == ok.count()
     assert weekdays.count() <= 7
+
+
+def test_nan_amounts_count_as_missing(spark):
+    from cardflow.schema import STORE_SCHEMA
+
+    # Two stored rows made up for the test; the second has a NaN VND amount.
+    day = dt.date(2003, 1, 1)
+    base = ["u", "1", 2003, 1, 1, "10:00:00", 1.0, "Chip", "m", "c", "s", "1", "5411", None, "No", day]
+    store = spark.createDataFrame(
+        [tuple(base + [6_000_000.0]), tuple(base + [float("nan")])], STORE_SCHEMA
+    )
+    fraud = spark.createDataFrame([], STORE_SCHEMA)
+    rng = DateRange.single_day(day)
+    merchant = reports.dimension_report(store, fraud, "merchant_name", rng).first()
+    assert (merchant.transaction_count, merchant.sum_amount, merchant.count_big_amount) == (2, 6_000_000.0, 1)
+    metrics = users.user_risk_metrics(store, fraud, rng).first()
+    assert metrics.current_transactions_7d == 1
