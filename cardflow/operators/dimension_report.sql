@@ -1,5 +1,5 @@
 WITH ok AS (
-  SELECT {key_expr} AS k, amount_vnd FROM txn_store
+  SELECT {key_expr} AS k, nullif(amount_vnd, 'NaN'::DOUBLE) AS amount_vnd FROM txn_store
   WHERE is_fraud = 'No' AND errors IS NULL
     AND transaction_date BETWEEN DATE '{start}' AND DATE '{end}'),
 fr AS (

@@ -1,5 +1,5 @@
 WITH nf AS (
-  SELECT "user", transaction_date AS d, amount_vnd, errors FROM txn_store
+  SELECT "user", transaction_date AS d, nullif(amount_vnd, 'NaN'::DOUBLE) AS amount_vnd, errors FROM txn_store
   WHERE is_fraud = 'No' AND transaction_date BETWEEN DATE '{start}' AND DATE '{end}' AND "user" IS NOT NULL),
 fr AS (
   SELECT "user" FROM fraud_store
