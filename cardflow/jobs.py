@@ -125,6 +125,13 @@ def report_user(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE) ->
     return users.user_report(materialize(user_risk_metrics(spark, folder, run_date)))
 
 
+def single_day_report_user(spark: SparkSession, folder: str, day=DEFAULT_DAY) -> DataFrame:
+    """The user report over one day; the means are taken over that day's users."""
+    store, fraud = _stores(spark, folder)
+    metrics = users.user_risk_metrics(store, fraud, DateRange.single_day(day))
+    return users.user_report(materialize(metrics))
+
+
 def fraud_only_users(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Users with fraud but no non-fraud rows in the range."""
     store, fraud = _stores(spark, folder)

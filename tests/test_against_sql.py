@@ -26,6 +26,7 @@ CASES = [
     ("report_state_early", lambda s, d: jobs.report_state(s, d, EARLY_END), ref.dimension_report_sql("merchant_state", START, EARLY_END)),
     ("report_day_of_week", lambda s, d: jobs.report_day_of_week(s, d), ref.render("day_of_week_report", start=START, end=END)),
     ("single_day_report_merchant", lambda s, d: jobs.single_day_report_merchant(s, d), ref.dimension_report_sql("merchant_name", DAY, DAY)),
+    ("single_day_report_user", lambda s, d: jobs.single_day_report_user(s, d), ref.user_report_sql(DAY, DAY)),
     ("top_fraud_rate_merchants", lambda s, d: jobs.top_fraud_rate_merchants(s, d), ref.top_fraud_rate_sql(START, END, 20)),
     ("user_risk_metrics", lambda s, d: jobs.user_risk_metrics(s, d), ref.user_metrics_sql(START, END)),
     ("user_metric_means", lambda s, d: jobs.user_metric_means(s, d), ref.user_metric_means_sql(START, END)),
