@@ -138,7 +138,7 @@ def _split(mask: int, distance: int) -> list[int]:
     on at least one of the results.
     """
     free = [i for i in range(64) if not mask >> i & 1]
-    parts = [sum(1 << i for i in part) for part in np.array_split(free, distance + 2)]
+    parts = [sum(1 << int(i) for i in part) for part in np.array_split(free, distance + 2)]
     return [mask | a | b for a, b in combinations(parts, 2)]
 
 
