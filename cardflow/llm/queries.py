@@ -5,14 +5,42 @@ Each takes (spark, folder of tables) and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm.decontamination import measure_contamination
+from cardflow.llm.mixing import mix_documents
+from cardflow.llm.sharding import assign_shards
 from cardflow.llm.simhash_dups import near_duplicates
+from cardflow.llm.toxicity import Lexicon, learn_lexicon, toxicity
 from cardflow.sources.tables import read_table
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of ``folds`` parts of the corpus, dealt by the CRC-32 of its doc_id's text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """Lexicon learned from the labelled documents of four in five folds."""
+    known = labels.select("doc_id", "toxic").where("toxic is not null")
+    return learn_lexicon(docs.select("doc_id", "text").where(~in_fold(5, 0)).join(known, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; the labels of held-out documents are not used."""
+    docs = read_table(spark, folder, "documents")
+    lexicon = toxicity_lexicon(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", in_fold(5, 0).alias("held_out"), toxicity(F.col("text"), lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources to target weights takes of each document."""
+    mixed = mix_documents(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return mixed.select("document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in benchmark passages, with a digest of the items found."""
     found = measure_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -30,3 +58,17 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     found = near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of near-equal size, and place in it, of each document."""
+    placed = assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return placed.select(
+        "document.doc_id",
+        "size",
+        F.crc32("document.text").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
