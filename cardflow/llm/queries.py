@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm.decontamination import measure_contamination
+from cardflow.llm.line_dedup import drop_repeated_lines
 from cardflow.llm.mixing import mix_documents
 from cardflow.llm.sharding import assign_shards
 from cardflow.llm.simhash_dups import near_duplicates
@@ -72,3 +73,9 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that an earlier document holds too, and a digest of the text without them."""
+    cut = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
