@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm.decontamination import measure_contamination
+from cardflow.llm.embedding_dups import near_duplicate_vectors
+from cardflow.llm.language import learn_languages, predict_language
 from cardflow.llm.line_dedup import drop_repeated_lines
 from cardflow.llm.mixing import mix_documents
+from cardflow.llm.quality import score_quality
 from cardflow.llm.sharding import assign_shards
 from cardflow.llm.simhash_dups import near_duplicates
 from cardflow.llm.toxicity import Lexicon, learn_lexicon, toxicity
@@ -79,3 +82,24 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document that an earlier document holds too, and a digest of the text without them."""
     cut = drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("document.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from good ones outside the held-out fold and all text."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good"))
+    docs = docs.select("doc_id", "text").join(good, "doc_id", "left")
+    scored = score_quality(docs, F.col("good") & ~in_fold(3, 1))
+    return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the documents outside the held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    model = learn_languages(docs.where(~in_fold(4, 2)))
+    return docs.select("doc_id", in_fold(4, 2).alias("held_out"), predict_language(F.col("text"), model).alias("p")).select("doc_id", "held_out", "p.*")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of each embedding vector."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
