@@ -19,16 +19,29 @@ from cardflow.llm.simhash_dups import near_duplicates
 from cardflow.llm.toxicity import Lexicon, learn_lexicon, toxicity
 from cardflow.sources.tables import read_table
 
+# Labelled documents that a model learns from at most.
+LABELLED_ROWS = 50_000
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether a document belongs to one of ``folds`` parts of the corpus, dealt by the CRC-32 of its doc_id's text."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
+def sampled(labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
+    """At most about ``most`` rows of ``labels``, chosen by a hash of doc_id and marked for broadcasting.
+
+    Bounding the labels lets every reader of the documents look them up without
+    shuffling any text.
+    """
+    share = min(1.0, most / max(1, labels.count()))
+    return F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
+
+
 def toxicity_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Lexicon learned from the labelled documents of four in five folds."""
-    known = labels.select("doc_id", "toxic").where("toxic is not null")
-    return learn_lexicon(docs.select("doc_id", "text").where(~in_fold(5, 0)).join(known, "doc_id"))
+    known = sampled(labels.select("doc_id", "toxic").where("toxic is not null").where(~in_fold(5, 0)))
+    return learn_lexicon(docs.select("doc_id", "text").join(known, "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
