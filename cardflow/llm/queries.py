@@ -100,9 +100,8 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document, learned from good ones outside the held-out fold and all text."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    docs = docs.select("doc_id", "text").join(good, "doc_id", "left")
-    scored = score_quality(docs, F.col("good") & ~in_fold(3, 1))
+    good = labels.where("quality = 1").where(~in_fold(3, 1)).select("doc_id", F.lit(True).alias("good")).distinct()
+    scored = score_quality(docs.select("doc_id", "text").join(sampled(good), "doc_id", "left"), F.col("good"))
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
