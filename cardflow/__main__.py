@@ -33,16 +33,15 @@ def _parser() -> argparse.ArgumentParser:
     pub = sub.add_parser("publish", help="publish the six reports as tables, views and CSV")
     pub.add_argument("--tables", required=True)
     pub.add_argument("--out", required=True)
-    pub.add_argument("--date", type=dt.date.fromisoformat, default=jobs.DEFAULT_RUN_DATE)
+    pub.add_argument("--date", type=dt.date.fromisoformat, required=True)
     pub.add_argument("--single-day", action="store_true", help="report on the date alone")
     summ = sub.add_parser("summaries", help="write each report as a <table>_summary CSV folder")
     summ.add_argument("--tables", required=True)
     summ.add_argument("--out", required=True)
-    summ.add_argument("--date", type=dt.date.fromisoformat, default=jobs.DEFAULT_RUN_DATE)
+    summ.add_argument("--date", type=dt.date.fromisoformat, required=True)
     exp = sub.add_parser("export-store", help="export the non-fraud store as CSV for BI tools")
     exp.add_argument("--tables", required=True)
     exp.add_argument("--out", required=True)
-    exp.add_argument("--files", type=int, default=1)
     bf = sub.add_parser("backfill", help="load raw CSV files into the stores' backfill folders")
     bf.add_argument("--csv", required=True)
     bf.add_argument("--tables", required=True, help="folder holding rate_snapshots")
@@ -74,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
         jobs.report_summary_csv_export(spark, args.tables, args.date, out_dir=args.out).show(truncate=False)
     elif args.command == "export-store":
         store = read_table(spark, args.tables, "txn_store")
-        exports.export_store_csv(store, f"{args.out}/powerbi_export/{run_id()}", args.files)
+        exports.export_store_csv(store, f"{args.out}/powerbi_export/{run_id()}")
     elif args.command == "backfill":
         rate = args.rate if args.rate is not None else rates.rate_of(read_table(spark, args.tables, "rate_snapshots"))
         routed = backfill.backfill_rows(read_raw_csv(spark, args.csv), rate)

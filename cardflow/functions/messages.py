@@ -8,12 +8,6 @@ from pyspark.sql import types as T
 
 from cardflow.schema import MESSAGE_COLUMNS, MESSAGE_FIELDS, MESSAGE_SCHEMA
 
-# Bare NaN / Infinity tokens in value position. Spark's JSON reader accepts them
-# as numbers, the strict object check below does not, so they are neutralised
-# before that check only.
-_BARE_NON_NUMBER = r"(?<=[:\[,])(\s*)[+-]?(NaN|Infinity)(?=\s*[,}\]])"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,40 +23,38 @@ def message_text(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object (even an empty one), false otherwise."""
-    t = _col(text)
-    relaxed = F.regexp_replace(t, _BARE_NON_NUMBER, "$1null")
-    return (
-        F.when(F.json_object_keys(t).isNotNull(), F.lit(True))
-        .otherwise(F.coalesce(F.json_object_keys(relaxed).isNotNull(), F.lit(False)))
-    )
-
-
 def parse_message(text: Column | str) -> Column:
-    """Spark's permissive JSON parse of message text into the 15-field struct.
-
-    String fields take a JSON string, or a JSON number's text; year, month and
-    day take 32-bit JSON integers; amount takes any JSON number. A value of the
-    wrong type nulls only its field.
+    """A one-element array: the message's 15-field record, or null unless the text is exactly one JSON object.
+
+    The text is read as the content of an array, so anything before or after
+    the object, a second one, or no object at all shows in its length. String
+    fields take a JSON string, or a JSON number's text; year, month and day take
+    32-bit JSON integers; amount takes any JSON number. A value of the wrong
+    type nulls only its field. Explode the array to use the record: a filter on
+    a field then cannot repeat the parse beneath the explode.
     """
-    return F.from_json(_col(text), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    content = F.concat(F.lit("["), _col(text), F.lit("]"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    records = F.from_json(content, T.ArrayType(MESSAGE_SCHEMA), options)
+    return F.transform(F.array(records), lambda r: F.when(F.size(r) == 1, r[0]))
 
 
-def decodable_message(text: Column | str, parsed: Column) -> Column:
-    """Whether message text is a JSON object, given Spark's parse of it.
+# Text Spark prints for a JSON number with a fraction or exponent.
+_PRINTED_FLOAT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
 
-    Any decoded field proves an object, so the separate object check only runs
-    for messages whose fields all came out null (``{}``, malformed text, arrays).
-    """
-    any_field = F.lit(False)
-    for name in MESSAGE_COLUMNS:
-        any_field = any_field | parsed.getField(name).isNotNull()
-    return F.when(F.coalesce(any_field, F.lit(False)), F.lit(True)).otherwise(is_json_object(text))
+# A string with its escapes, or an object or array that holds no other one.
+_INNER = r'("(?:[^"\\]|\\.)*")|\{(?:[^{}\[\]"]|"(?:[^"\\]|\\.)*")*\}|\[(?:[^{}\[\]"]|"(?:[^"\\]|\\.)*")*\]'
+_NESTING = 3
 
 
-# Text Spark prints for a JSON number with a fraction or exponent.
-_PRINTED_FLOAT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+def _top_level(text: Column) -> Column:
+    """The inside of an object's text without the objects and arrays in it, up to three levels deep."""
+    inside = F.regexp_replace(text, r"^\s*\{|\}\s*$", "")
+    flat = inside
+    for _ in range(_NESTING):
+        flat = F.regexp_replace(flat, _INNER, "$1")
+    return F.when(inside.contains("{") | inside.contains("["), flat).otherwise(inside)
 
 
 def _string_or_number(text: Column, name: str, value: Column) -> Column:
@@ -78,35 +70,25 @@ def _string_or_number(text: Column, name: str, value: Column) -> Column:
     looks_float = value.rlike(_PRINTED_FLOAT) & (
         value.contains(".") | value.contains("e") | value.contains("E")
     )
-    written = F.regexp_extract(text, key + r"(-?[0-9][0-9.eE+-]*)", 1)
+    written = F.regexp_extract(_top_level(text), key + r"(-?[0-9][0-9.eE+-]*)", 1)
     # The raw token appears once in the expression, so it is extracted once.
     as_written = F.coalesce(F.when(looks_float, F.nullif(written, F.lit(""))), value)
-    return F.when(looks_raw & ~text.rlike(key + '"'), F.lit(None).cast("string")).otherwise(as_written)
+    return F.when(looks_raw & ~_top_level(text).rlike(key + '"'), F.lit(None).cast("string")).otherwise(as_written)
 
 
-def message_fields(parsed: Column, decodable: Column, text: Column | None = None) -> list[Column]:
-    """The 15 decoded fields: all null unless the message is a JSON object.
+def message_fields(record: Column, text: Column) -> list[Column]:
+    """The 15 decoded fields of a parsed record and its text; all null if the record is.
 
     Bare NaN and Infinity amounts become null (Spark orders NaN above infinity,
-    so one comparison rejects both). Given the message ``text``, text fields
-    that held a boolean, object or array become null too.
+    so one comparison rejects both), as do text fields that held a boolean,
+    object or array.
     """
     fields = []
     for name, dtype in MESSAGE_FIELDS:
-        value = parsed.getField(name)
+        value = record.getField(name)
         if name == "amount":
             value = F.when(F.abs(value) < float("inf"), value)
-        elif text is not None and isinstance(dtype, T.StringType):
+        elif isinstance(dtype, T.StringType):
             value = _string_or_number(text, name, value)
-        fields.append(F.when(decodable, value).alias(name))
+        fields.append(value.alias(name))
     return fields
-
-
-def decode_message(text: Column | str) -> Column:
-    """Decode message text into the 15-field record (see ``parse_message``).
-
-    Text that is not a JSON object decodes to all-null fields.
-    """
-    t = _col(text)
-    parsed = parse_message(t)
-    return F.struct(*message_fields(parsed, decodable_message(t, parsed), t))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.operators import (
     audits,
@@ -31,7 +32,7 @@ from cardflow.plans import backfill, exports, publish
 from cardflow.schema import STORE_COLUMNS, STORE_SCHEMA
 from cardflow.session import job_folder, materialize, run_id
 from cardflow.sinks import csv_reader
-from cardflow.sources.tables import read_store, read_table, spread
+from cardflow.sources.tables import read_store, read_table, table_path
 from cardflow.sources.topic import captured_as_kafka
 from cardflow.streaming import route
 from cardflow.streaming.route import StoreLayout
@@ -152,8 +153,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Captured topic records, spread over the cores for JSON decoding."""
-    return spread(read_table(spark, folder, "txn_messages"))
+    """Captured topic records."""
+    return read_table(spark, folder, "txn_messages")
 
 
 def typed_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,9 +177,15 @@ def label_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.label_audit(read_table(spark, folder, "raw_card_txn"))
 
 
-def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows whose amount, date or label cannot be used, with the problems."""
-    return audits.quarantine(_raw(spark, folder))
+def raw_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write raw rows with an unusable amount, date or label to a quarantine table beside the clean ones.
+
+    Returns the quarantined rows with their problems, read back from that table.
+    """
+    path = f"{out_dir or job_folder(spark, 'raw_quarantine')}/{run_id()}"
+    judged = audits.with_problems(_raw(spark, folder)).withColumn("rows", F.when(F.size("problems") > 0, "quarantine").otherwise("clean"))
+    judged.write.partitionBy("rows").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path).where("rows = 'quarantine'").drop("rows")
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +277,7 @@ def report_summary_csv_export(
 
 
 def daily_store_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Export the whole non-fraud store to one CSV file; returns the rows read back from it."""
+    """Export the whole non-fraud store as CSV part files; returns the rows read back from them."""
     path = f"{out_dir or job_folder(spark, 'daily_store_export')}/powerbi_export/{run_id()}"
     exports.export_store_csv(read_table(spark, folder, "txn_store").select(*STORE_COLUMNS), path)
     return csv_reader(spark.read, STORE_SCHEMA).csv(path)
@@ -292,11 +299,8 @@ def csv_backfill_stores(
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Captured topic records of a folder of tables, read as a stream in Kafka's shape."""
     captured = read_table(spark, folder, "txn_messages")
-    stream = (
-        spark.readStream.schema(captured.schema)
-        .option("pathGlobFilter", "txn_messages.parquet")
-        .parquet(folder)
-    )
+    # A pattern that matches the table alone reads it whole, be it one file or a folder of part files.
+    stream = spark.readStream.schema(captured.schema).parquet(table_path(folder, "txn_messages")[:-1] + "[t]")
     return captured_as_kafka(stream)
 
 
@@ -307,10 +311,7 @@ def stream_route_stores(spark: SparkSession, folder: str, out_dir: str | None =
     """
     rate = rates.rate_of(_snapshots(spark, folder))
     layout = StoreLayout.under(out_dir or job_folder(spark, "stream_route_stores"))
-    cores = spark.sparkContext.defaultParallelism
-    queries = route.start_store_streams(
-        _message_stream(spark, folder), rate, layout, available_now=True, partitions=cores
-    )
+    queries = route.start_store_streams(_message_stream(spark, folder), rate, layout, available_now=True, console=False)
     route.await_all(queries)
     data = read_store(spark, layout.data)
     fraud = read_store(spark, layout.fraud)
@@ -318,13 +319,11 @@ def stream_route_stores(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def stream_console_preview(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Show the stream's enriched non-fraud rows on the console; return those rows."""
+    """Show enriched non-fraud rows on the console while the stream writes both stores; return those written."""
     rate = rates.rate_of(_snapshots(spark, folder))
-    base = out_dir or job_folder(spark, "stream_console_preview")
-    cores = spark.sparkContext.defaultParallelism
-    data, _ = route.enriched_stores(_message_stream(spark, folder), rate, cores)
-    route.await_all([route.start_console_preview(data, f"{base}/checkpoint_console", available_now=True)])
-    return route.enriched_stores(captured_as_kafka(_messages(spark, folder)), rate)[0]
+    layout = StoreLayout.under(out_dir or job_folder(spark, "stream_console_preview"))
+    route.await_all(route.start_store_streams(_message_stream(spark, folder), rate, layout, available_now=True))
+    return read_store(spark, layout.data)
 
 
 # --- quantile thresholds --------------------------------------------------------------------

@@ -31,8 +31,8 @@ def amount_audit(raw: DataFrame) -> DataFrame:
     return counts.select("amount_text", parse_amount("amount_text").alias("amount"), "row_count")
 
 
-def quarantine(raw: DataFrame) -> DataFrame:
-    """Raw rows whose amount, date or label cannot be used, with the problems found.
+def with_problems(raw: DataFrame) -> DataFrame:
+    """Raw rows with what makes their amount, date or label unusable; an empty list for clean rows.
 
     Problems, in order: 'amount' (no parsable amount), 'date' (date parts missing
     or not a calendar date), 'label' (not exactly 'Yes' or 'No').
@@ -55,13 +55,7 @@ def quarantine(raw: DataFrame) -> DataFrame:
     problems = F.concat(
         *[F.when(F.col(f"_{p}"), F.array(F.lit(p))).otherwise(none) for p in ("amount", "date", "label")]
     )
-    any_problem = F.col("_amount") | F.col("_date") | F.col("_label")
-    # Rows with a problem come out of a one-element explode rather than a
-    # filter: Spark would push a filter beneath the projection above and parse
-    # every row twice.
-    return flags.select(
-        *MESSAGE_COLUMNS, F.explode(F.when(any_problem, F.array(problems))).alias("problems")
-    )
+    return flags.select(*MESSAGE_COLUMNS, problems.alias("problems"))
 
 
 def unrouted_messages(decoded: DataFrame) -> DataFrame:
@@ -74,18 +68,17 @@ def redelivered_messages(captured: DataFrame) -> DataFrame:
     """Later copies of a message: the same bytes again at a higher offset of the same partition.
 
     One row per later copy with its partition and offset and the offset of the
-    first delivery. The first offset of each distinct message comes from a
-    partially aggregated group-by joined back to the messages; a message
-    delivered very many times becomes one skewed join key, which adaptive
-    execution splits. Null messages have no bytes and never count as copies.
+    first delivery. Messages are told apart by their SHA-256 digest, and only
+    digests found more than once are joined back. Null messages have no bytes
+    and never count as copies.
     """
     keyed = captured.where(F.col("msg_value").isNotNull()).select(
-        "kafka_partition", "kafka_offset", F.xxhash64("msg_value").alias("_hash"), "msg_value"
+        "kafka_partition", "kafka_offset", F.sha2("msg_value", 256).alias("_digest")
     )
-    first = keyed.groupBy("kafka_partition", "_hash", "msg_value").agg(
-        F.min("kafka_offset").alias("first_offset")
+    first = keyed.groupBy("kafka_partition", "_digest").agg(
+        F.min("kafka_offset").alias("first_offset"), F.count("*").alias("_n")
     )
-    copies = keyed.join(first, ["kafka_partition", "_hash", "msg_value"])
+    copies = keyed.join(first.where("_n > 1"), ["kafka_partition", "_digest"])
     return copies.where(F.col("kafka_offset") > F.col("first_offset")).select(
         "kafka_partition", "kafka_offset", "first_offset"
     )

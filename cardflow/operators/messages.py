@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.messages import (
-    decodable_message,
     encode_message,
     message_fields,
     message_text,
@@ -26,14 +25,10 @@ def decode_values(records: DataFrame, value: str = "value", keep: tuple[str, ...
     ``keep`` names record columns carried in front (such as partition and offset).
     ``decodable`` tells whether the message was a JSON object at all.
     """
-    parsed = records.select(*keep, message_text(value).alias("_text")).select(
-        *keep, "_text", parse_message("_text").alias("_parsed")
-    )
-    staged = parsed.select(
-        *keep, decodable_message("_text", F.col("_parsed")).alias("decodable"), "_parsed", "_text"
-    )
-    fields = message_fields(F.col("_parsed"), F.col("decodable"), F.col("_text"))
-    return staged.select(*keep, "decodable", *fields)
+    texts = records.select(*keep, message_text(value).alias("_text"))
+    parsed = texts.select(*keep, "_text", F.explode(parse_message("_text")).alias("_record"))
+    fields = message_fields(F.col("_record"), F.col("_text"))
+    return parsed.select(*keep, F.col("_record").isNotNull().alias("decodable"), *fields)
 
 
 def decode_captured(captured: DataFrame) -> DataFrame:

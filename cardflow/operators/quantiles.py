@@ -2,11 +2,9 @@
 
 The exact quantile (linear interpolation between the two neighbouring order
 statistics) is found without sorting or collecting the values: approximate
-quantiles pick two pivots around the wanted rank, one exact counting pass
-narrows the values to those between the pivots, and this repeats until the
-remaining values, grouped by value, are few enough to fetch. Each round is a
-distributed aggregation; only pivots, counts and the final small bracket
-reach the driver.
+quantiles pick pivots around the wanted rank, and exact counts prove one of
+them right or narrow the values to those between them. Each round is a
+distributed aggregation; only pivots and counts reach the driver.
 """
 
 from __future__ import annotations
@@ -20,13 +18,8 @@ from pyspark.sql import types as T
 
 from cardflow.operators.populations import DateRange, ok_rows, vnd_amount
 
-# Largest bracket of distinct values fetched to the driver to finish the search.
-FETCH_LIMIT = 50_000
 # Accuracy of the approximate quantiles that choose the pivots (rank error 1/accuracy).
 PIVOT_ACCURACY = 100_000
-# Rounds of narrowing before the bracket must be small enough to fetch.
-MAX_ROUNDS = 16
-
 THRESHOLD_SCHEMA = T.StructType([T.StructField("threshold", T.DoubleType(), True)])
 
 
@@ -36,76 +29,45 @@ def ok_amounts(store: DataFrame, rng: DateRange) -> DataFrame:
     return values.where(F.col("v").isNotNull())
 
 
-def _in_bracket(values: DataFrame, lo: float | None, hi: float | None, lo_inclusive: bool = False) -> DataFrame:
-    """Values in (lo, hi], or [lo, hi] when ``lo_inclusive``; None bounds are open."""
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & ((F.col("v") >= F.lit(lo)) if lo_inclusive else (F.col("v") > F.lit(lo)))
-    if hi is not None:
-        cond = cond & (F.col("v") <= F.lit(hi))
-    return values.where(cond)
-
-
-def _fetch(bracket: DataFrame, below: int, ranks: list[int]) -> list[float]:
-    """Values at ``ranks`` from a bracket small enough to fetch as (value, count) pairs."""
-    pairs = sorted(tuple(r) for r in bracket.groupBy("v").count().collect())
-    found: dict[int, float] = {}
-    seen = below
-    for value, count in pairs:
-        for r in ranks:
-            if seen <= r < seen + count:
-                found[r] = value
-        seen += count
-    return [found[r] for r in ranks]
-
-
-def _narrow(values: DataFrame, ranks: list[int], n: int, pivots: tuple[float, float]) -> list[float]:
-    """Values at ``ranks`` (ascending order of ``v``, ``n`` values), starting from two pivots.
-
-    The bracket always holds the wanted ranks: ``below`` values lie under it and
-    ``size`` values in it. Each round counts the bracket's values under and at
-    the pivots and moves the bounds onto them where the ranks allow; a block of
-    equal values around the ranks collapses to a one-value bracket.
+def _value_at(values: DataFrame, rank: int, n: int) -> tuple[float, int]:
+    """The value at ``rank`` (0-based, ascending) of ``n`` values, and how many values are not above it.
+
+    Counts prove the result: fewer than rank + 1 values lie below it and at
+    least as many at or below. Each round takes approximate quantiles of the
+    values still possible, close around the rank, and counts the values under
+    and at them. Values on the wrong side drop out, and with them at least one
+    distinct value, so the search always ends.
     """
-    r_min, r_max = min(ranks), max(ranks)
-    lo, lo_inclusive, hi = None, False, None
-    below, size = 0, n
-    a, b = pivots
-    for _ in range(MAX_ROUNDS):
-        bracket = _in_bracket(values, lo, hi, lo_inclusive)
-        lt_a, le_a, le_b = bracket.agg(
-            F.count_if(F.col("v") < F.lit(a)),
-            F.count_if(F.col("v") <= F.lit(a)),
-            F.count_if(F.col("v") <= F.lit(b)),
-        ).first()
-        end = below + size
-        if below + le_b >= r_max + 1:
-            hi, end = b, below + le_b
-        if below + le_a <= r_min:
-            lo, lo_inclusive, below = a, False, below + le_a
-        elif below + lt_a <= r_min:
-            lo, lo_inclusive, below = a, True, below + lt_a
-        progressed = end - below < size
+    low, high, below, size = None, None, 0, n
+    margin = 2.0 / PIVOT_ACCURACY
+    while True:
+        inside = values
+        if low is not None:
+            inside = inside.where(F.col("v") > F.lit(low))
+        if high is not None:
+            inside = inside.where(F.col("v") < F.lit(high))
+        at = (rank - below + 0.5) / size
+        fractions = [max(0.0, at - margin), at, min(1.0, at + margin)]
+        pivots = sorted(set(inside.agg(F.percentile_approx("v", fractions, PIVOT_ACCURACY)).first()[0]))
+        under = [c for p in pivots for c in (F.count_if(F.col("v") < F.lit(p)), F.count_if(F.col("v") <= F.lit(p)))]
+        counts = inside.agg(*under).first()
+        start, end = below, below + size
+        for i, pivot in enumerate(pivots):
+            less, upto = start + counts[2 * i], start + counts[2 * i + 1]
+            if less <= rank < upto:
+                return pivot, upto
+            if upto <= rank:
+                low, below = pivot, upto
+            else:
+                high, end = pivot, less
+                break
         size = end - below
-        bracket = _in_bracket(values, lo, hi, lo_inclusive)
-        if size <= FETCH_LIMIT or (lo_inclusive and lo == hi):
-            return _fetch(bracket, below, ranks)
-        if not progressed:
-            distinct = bracket.agg(F.approx_count_distinct("v", 0.05)).first()[0]
-            if distinct <= FETCH_LIMIT // 2:
-                return _fetch(bracket, below, ranks)
-            break
-        margin = 4.0 / PIVOT_ACCURACY
-        fractions = [max(0.0, (r_min - below) / size - margin), min(1.0, (r_max - below + 1) / size + margin)]
-        a, b = bracket.agg(F.percentile_approx("v", fractions, PIVOT_ACCURACY)).first()[0]
-    raise RuntimeError("the quantile bracket did not narrow below the fetch limit")
 
 
 def exact_quantile(values: DataFrame, q: float) -> float | None:
     """Quantile ``q`` of column ``v``: x(i) + (p - i)(x(i+1) - x(i)) with p = q(n - 1), i = floor(p).
 
-    None when there are no values. The first pass counts the values and takes
-    approximate pivots around q together; small inputs are fetched at once.
+    None when there are no values.
     """
     if not 0.0 <= q <= 1.0:
         raise ValueError(f"quantile must be within [0, 1], got {q}")
@@ -119,23 +81,16 @@ def exact_quantile(values: DataFrame, q: float) -> float | None:
 
 
 def _exact_quantile(values: DataFrame, q: float) -> float | None:
-    margin = 4.0 / PIVOT_ACCURACY
-    fractions = [max(0.0, q - margin), min(1.0, q + margin)]
-    n, pivots = values.agg(
-        F.count(F.lit(1)), F.percentile_approx("v", fractions, PIVOT_ACCURACY)
-    ).first()
+    n = values.count()
     if n == 0:
         return None
     p = q * (n - 1)
-    i = math.floor(p)
-    ranks = [n - 1] if i >= n - 1 else [i, i + 1]
-    if n <= FETCH_LIMIT:
-        found = _fetch(values, 0, ranks)
-    else:
-        found = _narrow(values, ranks, n, (pivots[0], pivots[1]))
-    if len(found) == 1:
-        return found[0]
-    return found[0] + (p - i) * (found[1] - found[0])
+    i = min(math.floor(p), n - 1)
+    value, upto = _value_at(values, i, n)
+    if p == i or i + 1 < upto:
+        return value
+    above = values.where(F.col("v") > F.lit(value)).agg(F.min("v")).first()[0]
+    return value + (p - i) * (above - value)
 
 
 def approx_quantile(values: DataFrame, q: float, rank_error: float = 0.001) -> DataFrame:

@@ -42,10 +42,12 @@ def dimension_key(key: str) -> Column:
 
 
 def exact_sum(column: str | Column) -> Column:
-    """Sum of a double column, nulls ignored, exact and order independent; 0.0 when empty."""
+    """Sum of a double column, nulls ignored; 0.0 when empty. Exact and order independent below 10^20."""
     values = F.col(column) if isinstance(column, str) else column
-    total = F.sum(values.cast(SUM_DECIMAL)).cast("double")
-    return F.coalesce(total, F.lit(0.0))
+    exact = values.try_cast(SUM_DECIMAL)
+    total = F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))
+    # Amounts too large for the decimal are added as doubles.
+    return total + F.coalesce(F.sum(F.when(exact.isNull(), values)), F.lit(0.0))
 
 
 def fraud_rate(fraud: Column, ok: Column) -> Column:

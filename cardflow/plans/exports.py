@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from cardflow.sinks import csv_writer
 
 
-def export_store_csv(store: DataFrame, path: str, num_files: int = 1) -> None:
-    """Write every row of the store as CSV with header to the new folder ``path``.
+def export_store_csv(store: DataFrame, path: str) -> None:
+    """Write every row of the store as CSV part files with header to the new folder ``path``.
 
-    One file by default, as BI tools expect; raise ``num_files`` for large stores
-    so the write is shared by that many tasks. Dates are written yyyy-MM-dd,
-    nulls as empty cells, and text with commas or quotes is quoted. The daily job
-    gives each run its own folder, so the newest folder is the current export.
+    Each task writes its own part, so the export grows with the cluster. Dates
+    are written yyyy-MM-dd, nulls as empty cells, and text with commas or quotes
+    is quoted. The daily job gives each run its own folder, so the newest folder
+    is the current export.
     """
-    csv_writer(store.coalesce(num_files)).mode("errorifexists").csv(path)
+    csv_writer(store).mode("errorifexists").csv(path)

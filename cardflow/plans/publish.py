@@ -113,13 +113,12 @@ def run_concurrently(work, reports_by_table: dict[str, DataFrame]) -> list:
 
 
 def export_sorted_csv(report: DataFrame, key: str, path: str) -> None:
-    """Write the report to the new folder ``path`` as one CSV file with header, sorted by key.
+    """Write the report to the new folder ``path`` as CSV with header, sorted by key.
 
-    Reports hold one row per key, so a single writer task is enough; the report
-    itself is still computed in parallel before the one-partition exchange.
+    The rows are range-partitioned: the part files, read in name order, give the
+    whole report in order. A small report ends up in one file.
     """
-    single = report.repartition(1).sortWithinPartitions(key)
-    csv_writer(single).mode("errorifexists").csv(path)
+    csv_writer(report.orderBy(key)).mode("errorifexists").csv(path)
 
 
 def export_summaries(

@@ -56,7 +56,6 @@ CSV_HEADER_TO_FIELD = {
 CSV_HEADER = list(CSV_HEADER_TO_FIELD)
 # Raw rows as read from the CSV: every field is text.
 RAW_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in MESSAGE_COLUMNS])
-RAW_CSV_SCHEMA = T.StructType([T.StructField(h, T.StringType(), True) for h in CSV_HEADER])
 
 # Fraud labels, compared exactly, and the store each one is routed to.
 LABEL_NON_FRAUD = "No"

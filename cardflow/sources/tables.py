@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.schema import CSV_HEADER_TO_FIELD, RAW_CSV_SCHEMA, STORE_COLUMNS, STORE_SCHEMA
+from cardflow.schema import CSV_HEADER_TO_FIELD, STORE_COLUMNS, STORE_SCHEMA
+from cardflow.sinks import CSV_OPTIONS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,32 +40,15 @@ def read_store(spark: SparkSession, *paths: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw transaction CSV files with a header, every column as text, renamed to field names.
 
+    Columns are found by their header names, in any order.
+
     Only empty cells are null: tokens such as 'NA' or 'nan' are kept as text,
     and identifiers are kept exactly as written.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .schema(RAW_CSV_SCHEMA)
-        .csv(path)
-    )
-    return df.select(*[F.col(f"`{h}`").alias(f) for h, f in CSV_HEADER_TO_FIELD.items()])
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread narrow rows over the cluster's cores before CPU-heavy per-row work.
-
-    Large inputs already arrive in many splits and are returned unchanged; only
-    an input read in fewer splits than the cluster has cores (one big file, a
-    single row group) is redistributed round-robin, which costs one shuffle of
-    the rows. Worth it for narrow rows with expensive parsing (JSON messages),
-    not for wide rows whose shuffle costs more than the parsing it spreads.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    # Without a schema the columns take the names of the header, in its order;
+    # a file of the same folder with another order is an error, not a mix-up.
+    df = spark.read.options(**CSV_OPTIONS).option("multiLine", True).option("enforceSchema", False).csv(path)
+    return df.select(*[df[f"`{h}`"].alias(f) for h, f in CSV_HEADER_TO_FIELD.items()])
 
 
 def read_latest_run(spark: SparkSession, root: str) -> DataFrame:

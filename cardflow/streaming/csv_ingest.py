@@ -61,13 +61,13 @@ def _is_header(cols=MESSAGE_COLUMNS, names=CSV_HEADER):
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """Data lines of files whose header is exactly the expected one, typed.
 
-    A file is accepted when one of its lines equals the expected header; that
-    line is dropped. The list of accepted files is one row per file of the
-    micro-batch, which ``maxFilesPerTrigger`` bounds, so it is broadcast.
+    ``_line`` rises with a file's lines. A file is accepted when its first line
+    equals the expected header; that line is dropped. The list of accepted files
+    is one row per file of the micro-batch, which ``maxFilesPerTrigger`` bounds,
+    so it is broadcast.
     """
-    header = _is_header()
-    good_files = lines.where(header).select("_file").distinct()
-    data = lines.where(~header).join(F.broadcast(good_files), "_file", "left_semi")
+    first = lines.groupBy("_file").agg(F.min_by(_is_header(), "_line").alias("_good"), F.min("_line").alias("_first"))
+    data = lines.join(F.broadcast(first.where("_good")), "_file").where("_line > _first")
     return type_raw_rows(data.select(*MESSAGE_COLUMNS))
 
 
@@ -80,6 +80,12 @@ def topic_sink(bootstrap_servers: str, topic: str = TOPIC) -> BatchSink:
     return sink
 
 
+def captured_topic_sink(path: str) -> BatchSink:
+    """A sink writing each typed row as the JSON message the topic would carry (``value``), to ``read_batches`` folders."""
+    write = parquet_batch_sink(path)
+    return lambda rows, batch_id: write(encode_messages(rows).withColumnRenamed("msg_value", "value"), batch_id)
+
+
 def parquet_batch_sink(path: str) -> BatchSink:
     """A sink writing each attempt at a micro-batch to its own new folder.
 
@@ -113,7 +119,8 @@ def start_csv_ingest(
     """Start ingesting the landing folder into ``sink``, resuming from ``checkpoint``."""
 
     def process(lines: DataFrame, batch_id: int) -> None:
-        lines.persist()
+        # One task reads a file from start to end, so the numbers rise with its lines.
+        lines = lines.withColumn("_line", F.monotonically_increasing_id()).persist()
         try:
             sink(accepted_rows(lines), batch_id)
         finally:

@@ -17,6 +17,10 @@ from cardflow.operators.routing import route_and_enrich, split_stores
 from cardflow.schema import MESSAGE_COLUMNS
 
 
+# How long to wait for one query before looking at the next.
+POLL_SECONDS = 1
+
+
 @dataclass(frozen=True)
 class StoreLayout:
     """Folders of the two stores and of their stream checkpoints."""
@@ -40,18 +44,11 @@ class StoreLayout:
         )
 
 
-def enriched_stores(
-    records: DataFrame, rate: float, partitions: int | None = None
-) -> tuple[DataFrame, DataFrame]:
+def enriched_stores(records: DataFrame, rate: float) -> tuple[DataFrame, DataFrame]:
     """Non-fraud and fraud rows of topic records (a ``value`` column), enriched.
 
     Works the same on a stream and on a static table of captured records.
-    ``partitions`` spreads the records over that many tasks before decoding, for
-    sources that deliver few large splits; a Kafka source splits offset ranges
-    itself with its ``minPartitions`` option.
     """
-    if partitions:
-        records = records.repartition(partitions)
     decoded = decode_values(records, "value").select(*MESSAGE_COLUMNS)
     return split_stores(route_and_enrich(decoded, rate))
 
@@ -85,14 +82,13 @@ def start_store_streams(
     layout: StoreLayout,
     available_now: bool = False,
     console: bool = True,
-    partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the append queries of both stores (and the console preview) over a topic stream.
 
     ``available_now`` processes what the source holds and stops, for scheduled
     runs; otherwise the queries run until stopped.
     """
-    data, fraud = enriched_stores(records, rate, partitions)
+    data, fraud = enriched_stores(records, rate)
     queries = []
     for rows, path, checkpoint in (
         (data, layout.data, layout.checkpoint_data),
@@ -111,9 +107,20 @@ def start_store_streams(
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query of an available-now run to finish; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
+    """Wait for every query of an available-now run to finish.
+
+    If one fails, the others are stopped and its failure is raised.
+    """
+    try:
+        while any(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(POLL_SECONDS)
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:

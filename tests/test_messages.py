@@ -155,3 +155,12 @@ def test_decode_any_record_like_python_json(spark, batch):
     want = [(i, *brute_decode(t.encode())) for i, t in enumerate(texts)]
     want = [(w[0], w[1], *w[2]) for w in want]
     assert_same_rows(got, want, rel=0.0)
+
+
+def test_only_one_strict_object_is_a_message(spark):
+    # Made-up messages: text around the object, two objects, single quotes, nested and repeated keys.
+    texts = ['{"user":"1"} x', '{"user":"1"}{"user":"2"}', '{"user":"1"},{"user":"2"}', "{'user':'1'}", "null", "[]", "", '{}', '{"x":{"mcc":7.1},"mcc":"5.50"}', '{"x":[{"mcc":7.1}],"mcc":5.50}']
+    got = decode_values(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string"), keep=("i",))
+    assert {r.i: (r.decodable, r.user, r.mcc) for r in got.collect()} == {**{i: (False, None, None) for i in range(7)}, 7: (True, None, None), 8: (True, None, "5.50"), 9: (True, None, "5.50")}
+    plan = got.where("is_fraud = 'No'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -27,7 +27,6 @@ def test_exact_empty_is_none(spark):
 @pytest.mark.parametrize("q", [0.05, 0.37, 0.5, 0.95])
 def test_exact_narrows_with_ties_and_skew(spark, monkeypatch, q):
     # Force several narrowing rounds on a small input: a third of the values are one amount.
-    monkeypatch.setattr(quantiles, "FETCH_LIMIT", 64)
     monkeypatch.setattr(quantiles, "PIVOT_ACCURACY", 200)
     rng = np.random.default_rng(3)
     xs = np.concatenate([np.full(2000, 125000.0), rng.normal(2e5, 5e4, 4000).round(2)])

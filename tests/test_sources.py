@@ -1,7 +1,6 @@
 """Raw CSV files read in batch, with header names mapped to fields."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from cardflow.operators.cleaning import type_raw_rows
@@ -28,10 +27,22 @@ def test_raw_csv_is_typed(spark, scratch_dir):
     assert typed[1].merchant_name == "-2000000000000000002"
 
 
-def test_raw_csv_with_other_header_fails(spark, scratch_dir):
-    path = f"{scratch_dir}/bad.csv"
-    lines = CSV.splitlines()
+def _write(path, lines):
     with open(path, "w") as f:
-        f.write("\n".join([lines[0].replace("User,Card", "Card,User")] + lines[1:]) + "\n")
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        read_raw_csv(spark, path).collect()
+        f.write("\n".join(lines) + "\n")
+
+
+def test_raw_csv_columns_are_found_by_name(spark, scratch_dir):
+    # A made-up row with doubled quotes, a comma and a line break in one value.
+    city = 'Joe "The" Town,\nX'
+    header = CSV.splitlines()[0].split(",")
+    values = dict(zip(header, "7 1 2002 9 1 09:15 $1.00 Swipe 12 city TX 73301.0 5411 - No".split())) | {"Merchant City": '"Joe ""The"" Town,\nX"'}
+    _write(f"{scratch_dir}/turned.csv", [",".join(reversed(header)), ",".join(values[h] for h in reversed(header))])
+    (row,) = read_raw_csv(spark, f"{scratch_dir}/turned.csv").collect()
+    assert (row.user, row.merchant_city, row.is_fraud) == ("7", city, "No")
+
+
+def test_raw_csv_without_a_column_fails(spark, scratch_dir):
+    _write(f"{scratch_dir}/bad.csv", [line.replace("User,", "Person,") for line in CSV.splitlines()])
+    with pytest.raises(PySparkException):
+        read_raw_csv(spark, f"{scratch_dir}/bad.csv").collect()

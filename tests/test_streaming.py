@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardflow import jobs
@@ -83,3 +85,38 @@ def test_csv_ingest_resumes_and_rejects_bad_headers(spark, scratch_dir):
     assert len(glob.glob(os.path.join(out, "batch_id=*"))) == 2
     got = read_batches(spark, out).select(*MESSAGE_COLUMNS)
     assert_same_rows(rows(got), rows(type_raw_rows(first.unionByName(second))), rel=0.0)
+
+
+def test_a_file_counts_only_if_its_first_line_is_the_header(spark, scratch_dir):
+    header = list(CSV_HEADER_TO_FIELD)
+    swapped = [header[1], header[0], *header[2:]]
+    os.makedirs(f"{scratch_dir}/landing")
+    with open(f"{scratch_dir}/landing/bad.csv", "w") as f:
+        f.write("\n".join(",".join(x) for x in (swapped, ["1"] * 15, header, ["2"] * 15)) + "\n")
+    with open(f"{scratch_dir}/landing/good.csv", "w") as f:
+        f.write("\n".join(",".join(x) for x in (header, ["3"] * 15)) + "\n")
+    start_csv_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/ckpt", parquet_batch_sink(f"{scratch_dir}/out")).awaitTermination()
+    assert [r.user for r in read_batches(spark, f"{scratch_dir}/out").collect()] == ["3"]
+
+
+def test_streams_read_every_file_of_the_topic_table(spark, scratch_dir):
+    folder = f"{scratch_dir}/tables"
+    captured = read_table(spark, D, "txn_messages")
+    captured.repartition(3).write.parquet(f"{folder}/txn_messages.parquet")
+    read_table(spark, D, "rate_snapshots").write.parquet(f"{folder}/rate_snapshots.parquet")
+    whole = rows(jobs.stream_route_stores(spark, D, out_dir=f"{scratch_dir}/one"))
+    assert_same_rows(rows(jobs.stream_route_stores(spark, folder, out_dir=f"{scratch_dir}/many")), whole, rel=0.0)
+    shown = rows(jobs.stream_console_preview(spark, folder, out_dir=f"{scratch_dir}/shown"))
+    assert len(shown) == read_store(spark, f"{scratch_dir}/one/data").count()
+
+
+def test_a_failing_query_stops_the_others(spark, scratch_dir):
+    endless = spark.readStream.format("rate").load()
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made up to fail")
+
+    queries = [endless.writeStream.foreachBatch(f).start() for f in (lambda b, i: None, fail)]
+    with pytest.raises(StreamingQueryException):
+        route.await_all(queries)
+    assert not any(q.isActive for q in queries)
