@@ -1,13 +1,17 @@
 """Extraction of the USD->VND rate from captured API responses and bank pages.
 
-The page is handled with regular expressions over well-formed, non-nested
-tables, which is what the bank's rate page is: tables, their body rows and
-cells are cut out in document order and the cell text is the text between
-tags, each piece stripped of white space and the pieces joined.
+The page is handled with regular expressions: comments are left out, tables,
+their body rows and cells are cut out in document order, and the cell text is
+the text between tags, each piece stripped of white space and the pieces
+joined. A table ends where its end tag or a table inside it begins, so a rate
+table inside a layout table is read like any other.
 """
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from cardflow.functions.parsing import parse_decimal
 # Class token that marks the bank's rate table.
 RATE_TABLE_CLASS = "table-responsive"
 
-_TABLE = r"(?is)<table\b[^>]*>.*?</table>"
+_COMMENT = r"(?s)<!--.*?(-->|$)"
+_TABLE_START = r"(?i)(?=<table\b)"
+_AFTER_TABLE = r"(?is)</table>.*$"
 _TABLE_OPEN_CLASS = r"(?is)^<table\b[^>]*?\sclass\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)"
 _TBODY = r"(?is)<tbody\b[^>]*>(.*?)</tbody>"
 _TR = r"(?is)<tr\b[^>]*>(.*?)</tr>"
@@ -24,17 +30,10 @@ _TD = r"(?is)<td\b[^>]*>(.*?)</td>"
 _TAG = r"<[^>]*>"
 # Unicode white space (no-break space included) and the ASCII separators 0x1c-0x1f.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-# Named character entities decoded in cell text, with their characters
-# ('&amp;' last, so an escaped reference is not decoded twice).
-_ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-]
+# A named or numeric character reference, or the text up to the next one.
+_REFERENCE_OR_TEXT = r"&#?[0-9A-Za-z]+;|&|[^&]+"
+# Characters by named reference, as HTML defines them.
+_NAMED = json.dumps({f"&{name}": char for name, char in html5.items() if name.endswith(";")})
 
 
 def _col(c: Column | str) -> Column:
@@ -42,8 +41,13 @@ def _col(c: Column | str) -> Column:
 
 
 def api_rate(api_json: Column | str) -> Column:
-    """rates.VND of an API response when it is a number or a decimal string, else null."""
-    return parse_decimal(F.get_json_object(_col(api_json), "$.rates.VND"))
+    """rates.VND of an API response when it is a number or a decimal string, else null.
+
+    The response must be one JSON value: with text after it, it gives no rate.
+    """
+    text = _col(api_json)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return parse_decimal(F.when(alone, F.get_json_object(text, "$.rates.VND")))
 
 
 # A numeric character reference, decimal or hexadecimal.
@@ -63,11 +67,16 @@ def _numeric_char(ref: Column) -> Column:
 
 
 def _decode_entities(text: Column) -> Column:
-    refs = F.regexp_extract_all(text, F.lit(_NUMERIC_REF), 0)
-    text = F.aggregate(refs, text, lambda acc, ref: F.replace(acc, ref, _numeric_char(ref)))
-    for entity, char in _ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return text
+    """Text with its character references decoded, each once; unknown names stay as written."""
+    named = F.from_json(F.lit(_NAMED), "map<string,string>")
+    pieces = F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0)
+
+    def decoded(piece: Column) -> Column:
+        by_number = F.when(piece.rlike(f"^{_NUMERIC_REF}$"), _numeric_char(piece))
+        by_name = F.when(piece.startswith("&") & piece.endswith(";"), F.try_element_at(named, piece))
+        return F.coalesce(by_number, by_name, piece)
+
+    return F.array_join(F.transform(pieces, decoded), "")
 
 
 def cell_text(cell_html: Column) -> Column:
@@ -79,7 +88,8 @@ def cell_text(cell_html: Column) -> Column:
 
 def rate_tables(html: Column | str) -> Column:
     """The tables of a page whose class list contains the rate-table class, in order."""
-    tables = F.regexp_extract_all(_col(html), F.lit(_TABLE), 0)
+    parts = F.split(F.regexp_replace(_col(html), _COMMENT, ""), _TABLE_START)
+    tables = F.transform(parts, lambda p: F.regexp_replace(p, _AFTER_TABLE, ""))
 
     def has_class(table: Column) -> Column:
         attr = F.regexp_extract(table, _TABLE_OPEN_CLASS, 1)

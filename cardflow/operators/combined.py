@@ -17,7 +17,7 @@ from cardflow.operators import users
 from cardflow.operators.populations import DateRange, fraud_rows, non_fraud_rows, vnd_amount
 from cardflow.operators.reports import DIMENSION_TABLES, exact_sum, fraud_rate
 from cardflow.schema import BIG_AMOUNT_VND
-from cardflow.session import materialize
+from cardflow.session import job_folder, materialize
 
 # Grouping columns, and the grouping sets: one per report key, and user-day.
 KEYS = [
@@ -111,8 +111,15 @@ def all_reports(
     rng: DateRange,
     threshold: float | Column | None = BIG_AMOUNT_VND,
 ) -> dict[str, DataFrame]:
-    """The six reports by table name, all cut from one checkpointed aggregation."""
-    aggregated = materialize(aggregate_once(store, fraud_store, rng, threshold))
+    """The six reports by table name, all cut from one written aggregation.
+
+    It is stored by grouping set, so each report reads only its own rows.
+    """
+    spark = store.sparkSession
+    path = job_folder(spark, "report_aggregate")
+    combined = aggregate_once(store, fraud_store, rng, threshold)
+    combined.write.partitionBy("gid").parquet(path)
+    aggregated = spark.read.schema(combined.schema).parquet(path)
     daily = _of_set(aggregated, "user_day").where(F.col("user").isNotNull())
     metrics = materialize(users.metrics_from_daily(daily))
     built = {"df_user": users.user_report(metrics)}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.datetime import assemble_date
 from cardflow.operators.messages import decode_values
+from cardflow.session import materialize
 
 # Offsets per block: the most rows one window task holds.
 BLOCK_SIZE = 1_000_000
@@ -39,9 +40,11 @@ def message_watermarks(captured: DataFrame, block_size: int = BLOCK_SIZE) -> Dat
         assemble_date("year", "month", "day").alias("transaction_date"),
         F.floor(F.col("kafka_offset") / F.lit(block_size)).alias("block"),
     ).where(F.col("transaction_date").isNotNull())
+    # Both branches below read these few narrow columns; the messages are decoded once.
+    dated = materialize(dated)
     block = Window.partitionBy("kafka_partition", "block").orderBy("kafka_offset")
     # One window pass per block gives the running maximum before each message
-    # and the block's own maximum; both later branches read this one exchange.
+    # and the block's own maximum.
     within = dated.select(
         "*",
         F.max("transaction_date").over(block.rowsBetween(Window.unboundedPreceding, -1)).alias("in_block"),

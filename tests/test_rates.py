@@ -157,3 +157,19 @@ def test_cell_entities_match_python_parser(spark):
     html = '<table class="table-responsive"><tbody><tr>' + "".join(f"<td>{c}</td>" for c in cells) + "</tr></tbody></table>"
     df = spark.createDataFrame([(1, html)], "snapshot_id long, html string")
     assert rows(rates.html_rate_rows(df))[0][2] == page_rows(html)[0]
+
+
+def test_pages_with_comments_layout_tables_and_entities(spark):
+    # Made-up pages: a rate table in a comment, one inside a layout table, and references that look like others.
+    table = '<table class="table table-responsive"><tbody><tr><td>USD</td><td>caf&eacute; &#38;lt; &amp;amp; &nosuch;</td></tr></tbody></table>'
+    pages = [f"<!-- {table} --><p>none</p>", f"<table><tbody><tr><td>{table}</td></tr></tbody></table>", f"<!-- > {table} -->{table}"]
+    df = spark.createDataFrame(list(enumerate(pages)), "snapshot_id int, html string")
+    cells = ["USD", "café &lt; &amp; &nosuch;"]
+    assert sorted((r.snapshot_id, r.cells) for r in rates.html_rate_rows(df).collect()) == [(1, cells), (2, cells)]
+
+
+def test_api_response_must_be_one_value(spark):
+    # Made-up responses.
+    good = '{"rates":{"VND":25000}}'
+    df = spark.createDataFrame([(0, good), (1, good + " tail"), (2, good + good), (3, good + "," + good)], "snapshot_id int, api_json string")
+    assert dict(rates.rate_from_json(df).collect()) == {0: 25000.0, 1: None, 2: None, 3: None}
