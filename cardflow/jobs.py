@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardflow.operators import (
     audits,
     cleaning,
+    investigations,
     lateness,
     messages,
     populations,
@@ -208,6 +209,25 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_arrivals(_messages(spark, folder))
 
 
+def common_purchase_points(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Merchants at which cards shopped shortly before their first fraud, to find where card data was stolen."""
+    return investigations.common_purchase_points(*_stores(spark, folder), days)
+
+
+def replay_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card holder: raw rows that never reached the topic, and messages beyond them."""
+    return investigations.reconcile_replay(typed_raw_rows(spark, folder), decode_messages(spark, folder))
+
+
+def value_at_arrival_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every routed message valued in VND at the rate in force when it arrived."""
+    keep = ("kafka_partition", "kafka_offset", "kafka_ts")
+    decoded = messages.decode_values(_messages(spark, folder), "msg_value", keep)
+    captured = _snapshots(spark, folder).select("snapshot_id", "captured_at")
+    resolved = resolve_rates(spark, folder).select("snapshot_id", "rate")
+    return investigations.value_at_arrival(decoded, captured.join(resolved, "snapshot_id"))
+
+
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_snapshots")
 
