@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.components import connected_components, union_links
+from cardflow.llm.lookup import look_up
 from cardflow.session import materialize
 
 SHINGLE_WORDS = 3
@@ -201,13 +202,13 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int =
     has one. An empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, width))
-    codes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    codes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
     groups = connected_components(near_links(codes, distance))
     members = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
     named = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = members.join(named, "component").select("fingerprint", "component_id")
-    ids = codes.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = codes.join(named, "fingerprint", "left").select("fingerprint", "n", F.coalesce("component_id", "first_id").alias("component_id"))
+    return look_up(prints, materialize(ids), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
