@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.components import connected_components, union_links
+from cardflow.llm.lookup import look_up
 from cardflow.session import materialize
 
 MIN_COSINE = 0.95
@@ -97,14 +98,16 @@ def link_vectors(vectors: DataFrame, width: int, least: float) -> tuple[DataFram
     # Many equal leading values can overfill a strip; it is then dealt into several blocks.
     blocks = [(s["strip"], part, s.low, s.high) for s in strips for part in range(math.ceil(s.n / BLOCK_ROWS / 1.5))]
     reach = math.sqrt(2 - 2 * least) + ROUNDING
-    partners = [[j for j, other in enumerate(blocks) if other[2] - own[3] <= reach and own[2] - other[3] <= reach] for own in blocks]
-    table = [(s, part, i, partners[i]) for i, (s, part, *_) in enumerate(blocks)]
+    # Blocks are in order of the first axis, so those within reach of one follow each other.
+    lows, highs = np.array([b[2] for b in blocks]), np.array([b[3] for b in blocks])
+    first, last = np.searchsorted(highs, lows - reach), np.searchsorted(lows, highs + reach, side="right") - 1
+    table = [(s, part, i, int(first[i]), int(last[i])) for i, (s, part, *_) in enumerate(blocks)]
     spark = vectors.sparkSession
-    table = spark.createDataFrame(table, "of_strip int, of_part int, block int, partners array<int>")
+    table = spark.createDataFrame(table, "of_strip int, of_part int, block int, first int, last int")
     parts = spark.createDataFrame([(s["strip"], math.ceil(s.n / BLOCK_ROWS / 1.5)) for s in strips], "strip int, parts int")
     dealt = turned.join(F.broadcast(parts), "strip").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     own = (F.col("strip") == F.col("of_strip")) & (F.col("part") == F.col("of_part"))
-    sent = dealt.join(F.broadcast(table), own).select("node", "copies", "x", "block", F.explode("partners").alias("other"))
+    sent = dealt.join(F.broadcast(table), own).select("node", "copies", "x", "block", F.explode(F.sequence("first", "last")).alias("other"))
     sent = sent.select("node", "copies", "x", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
 
     def compare(key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
@@ -147,7 +150,8 @@ def near_duplicate_vectors(table: DataFrame, least: float = MIN_COSINE) -> DataF
         linked, links = linked.unionByName(more), links.unionByName(more_links)
     found = groups.select("key", "node", "copies").join(linked, "node", "left")
     found = found.join(connected_components(links), "node", "left")
-    found = found.select("key", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
-    result = rows.select("vec_id", "key").join(found, "key", "left")
+    found = found.select("key", F.col("copies").alias("n"), (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+    keys = materialize(rows.select("vec_id", "key"))
+    result = look_up(keys, materialize(found), "key").unionByName(keys.where("key is null"), allowMissingColumns=True)
     component = F.coalesce("component_id", "vec_id")
     return result.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))
