@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cardflow.operators import (
     audits,
     cleaning,
+    directory,
+    fraud_risk,
     investigations,
     lateness,
     messages,
@@ -29,13 +31,13 @@ from cardflow.operators import (
     users,
 )
 from cardflow.operators.populations import DateRange
-from cardflow.plans import backfill, exports, publish
+from cardflow.plans import backfill, compact, exports, publish
 from cardflow.schema import STORE_COLUMNS, STORE_SCHEMA
 from cardflow.session import job_folder, materialize, run_id
 from cardflow.sinks import csv_reader
-from cardflow.sources.tables import read_store, read_table, table_path
+from cardflow.sources.tables import read_latest_run, read_store, read_table, table_path
 from cardflow.sources.topic import captured_as_kafka
-from cardflow.streaming import route
+from cardflow.streaming import monitor, route
 from cardflow.streaming.route import StoreLayout
 
 # Run date of the cumulative reports: the last day covered by the stores.
@@ -48,6 +50,8 @@ DEFAULT_QUANTILE = 0.95
 DEFAULT_RANK_ERROR = 0.001
 # Merchants listed by the fraud-rate ranking.
 DEFAULT_TOP_K = 20
+# Transactions from this day on are scored for fraud; the model learns from earlier ones.
+DEFAULT_CUT = dt.date(2003, 7, 1)
 
 
 def _stores(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -228,6 +232,16 @@ def value_at_arrival_rate(spark: SparkSession, folder: str) -> DataFrame:
     return investigations.value_at_arrival(decoded, captured.join(resolved, "snapshot_id"))
 
 
+def merchant_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Each merchant's usual place and category, to show beside the merchant ids of the reports."""
+    return directory.merchant_directory(_raw(spark, folder))
+
+
+def score_fraud_risk(spark: SparkSession, folder: str, cut: dt.date = DEFAULT_CUT) -> DataFrame:
+    """Raw transactions from the cut date on with their likelihood of fraud, learned from earlier ones."""
+    return fraud_risk.score_fraud_risk(typed_raw_rows(spark, folder), cut)
+
+
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rate_snapshots")
 
@@ -316,6 +330,14 @@ def csv_backfill_stores(
     return spark.read.parquet(path).select("store", *STORE_COLUMNS)
 
 
+def compact_stores(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite both stores as monthly partitions, each transaction once; returns the rows read back."""
+    root = f"{out_dir or job_folder(spark, 'compact_stores')}/compacted"
+    rows = compact.distinct_transactions(restate.label_stores(*_stores(spark, folder)))
+    compact.write_compacted(rows, f"{root}/{run_id()}")
+    return read_latest_run(spark, root, rows.schema).select(*rows.columns)
+
+
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Captured topic records of a folder of tables, read as a stream in Kafka's shape."""
     captured = read_table(spark, folder, "txn_messages")
@@ -346,6 +368,14 @@ def stream_console_preview(spark: SparkSession, folder: str, out_dir: str | None
     return read_store(spark, layout.data)
 
 
+def live_arrival_monitor(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Watch the captured topic as a stream until it is drained; returns the figures per hour of arrival."""
+    base = out_dir or job_folder(spark, "live_arrival_monitor")
+    records, rate = _message_stream(spark, folder), rates.rate_of(_snapshots(spark, folder))
+    monitor.start_arrival_monitor(records, rate, f"{base}/hours", f"{base}/checkpoint", available_now=True).awaitTermination()
+    return read_latest_run(spark, f"{base}/hours", monitor.hourly_arrivals(records, rate).schema)
+
+
 # --- quantile thresholds --------------------------------------------------------------------
 
 

@@ -186,5 +186,9 @@ def late_arrivals_sql() -> str:
     return render("late_arrivals", decoded=decoded_messages_sql())
 
 
+def hourly_arrivals_sql() -> str:
+    return render("hourly_arrivals", decoded=decoded_messages_sql(), rate=latest_rate_sql())
+
+
 def encoded_messages_sql() -> str:
     return render("encoded_messages", typed=render("typed_raw_rows"))

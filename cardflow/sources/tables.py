@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardflow.schema import CSV_HEADER_TO_FIELD, STORE_COLUMNS, STORE_SCHEMA
 from cardflow.sinks import CSV_OPTIONS
@@ -51,16 +52,27 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[df[f"`{h}`"].alias(f) for h, f in CSV_HEADER_TO_FIELD.items()])
 
 
-def read_latest_run(spark: SparkSession, root: str) -> DataFrame:
-    """The newest run of a Parquet output written as ``<root>/run=<id>/...`` folders.
+def finished_runs(spark: SparkSession, root: str) -> list[str]:
+    """Run folders below ``root`` whose write has finished, in the order the runs started."""
+    context = spark.sparkContext
+    marks = context._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/run=*/_SUCCESS")
+    found = marks.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(mark.getPath().getParent().toString() for mark in found or [])
 
-    Run folders are named so that they sort in the order the runs started; the
-    ``run`` column comes from the folder names, so finding the newest reads no
-    data columns.
+
+def read_latest_run(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest finished run of a Parquet output written as ``<root>/run=<id>/...`` folders.
+
+    Run folders are named so that they sort in the order the runs started. A
+    run that is still being written, or broke off, is passed over. With a
+    ``schema``, a root without a finished run reads as no rows.
     """
-    runs = spark.read.parquet(root)
-    latest = runs.agg(F.max("run")).first()[0]
-    return runs.where(F.col("run") == F.lit(latest)).drop("run")
+    runs = finished_runs(spark, root)
+    if runs:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(runs[-1])
+    if schema:
+        return spark.createDataFrame([], schema)
+    raise FileNotFoundError(f"no finished run below {root}")
 
 
 def read_store_with_backfill(

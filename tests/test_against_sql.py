@@ -46,6 +46,9 @@ CASES = [
     ("unrouted_messages", lambda s, d: jobs.unrouted_messages(s, d), ref.unrouted_messages_sql()),
     ("redelivered_messages", lambda s, d: jobs.redelivered_messages(s, d), ref.render("redelivered_messages")),
     ("late_arrivals", lambda s, d: jobs.late_arrivals(s, d), ref.late_arrivals_sql()),
+    ("merchant_directory", lambda s, d: jobs.merchant_directory(s, d), ref.render("merchant_directory")),
+    ("compact_stores", lambda s, d: jobs.compact_stores(s, d), ref.render("compacted_stores")),
+    ("live_arrival_monitor", lambda s, d: jobs.live_arrival_monitor(s, d), ref.hourly_arrivals_sql()),
     ("quantile_threshold", lambda s, d: jobs.quantile_threshold(s, d, q=0.9), f"SELECT {ref.quantile_sql(START, END, 0.9)} AS threshold"),
     (
         "report_merchant_quantile_threshold",
