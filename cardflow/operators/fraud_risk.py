@@ -10,13 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.datetime import assemble_date, day_name, hour_of_day
+from cardflow.functions.datetime import assemble_date, hour_of_day
 from cardflow.schema import LABEL_FRAUD, LABEL_NON_FRAUD
 
 # Places that feature values are hashed to. It bounds the model, however many users and merchants there are.
 HASHED_FEATURES = 1 << 16
-# Pull towards zero weights, so that rare values hardly count.
-RIDGE = 1e-3
+# Rows' worth of pull towards zero weights, so that values seen in few transactions hardly count.
+PULL_ROWS = 4
 ITERATIONS = 30
 
 OUTPUT = ["user", "card", "transaction_date", "time", "merchant_name", "amount", "is_fraud"]
@@ -24,19 +24,17 @@ OUTPUT = ["user", "card", "transaction_date", "time", "merchant_name", "amount",
 
 def _traits() -> dict[str, Column]:
     """What a transaction is judged by; each distinct value gets its own weight."""
-    size = F.floor(F.log2(F.abs("amount") + 1) * 2)
+    size = F.floor(F.log2(F.abs("amount") + 1) * 2)  # steps of about 40 %
     return {
         "f_user": F.col("user"),
+        "f_card": F.concat_ws(" ", "user", "card"),
         "f_merchant": F.col("merchant_name"),
         "f_city": F.col("merchant_city"),
         "f_state": F.col("merchant_state"),
         "f_mcc": F.col("mcc"),
         "f_chip": F.col("use_chip"),
-        "f_errors": F.col("errors"),
         "f_hour": hour_of_day("time"),
-        "f_weekday": day_name("transaction_date"),
         "f_amount": F.concat_ws(" ", F.signum("amount"), size),
-        "f_mcc_amount": F.concat_ws(" ", "mcc", size),
         "f_chip_state": F.concat_ws(" ", "use_chip", "merchant_state"),
     }
 
@@ -56,9 +54,10 @@ def score_fraud_risk(typed: DataFrame, cut: dt.date) -> DataFrame:
     later = rows.where(F.col("transaction_date") >= F.lit(cut))
     known = rows.where((F.col("transaction_date") < F.lit(cut)) & F.col("is_fraud").isin(LABEL_FRAUD, LABEL_NON_FRAUD))
     known = known.withColumn("label", (F.col("is_fraud") == LABEL_FRAUD).cast("double"))
-    if known.select("label").distinct().count() < 2:
+    seen = known.agg(F.count("*"), F.sum("label")).first()
+    if not seen[1] or seen[0] == seen[1]:
         return later.select(*OUTPUT, F.lit(0.5).alias("fraud_score"))
     hasher = FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=HASHED_FEATURES)
-    model = LogisticRegression(regParam=RIDGE, maxIter=ITERATIONS, standardization=False).fit(hasher.transform(known).select("features", "label"))
+    model = LogisticRegression(regParam=PULL_ROWS / seen[0], maxIter=ITERATIONS, standardization=False).fit(hasher.transform(known).select("features", "label"))
     scored = model.transform(hasher.transform(later))
     return scored.select(*OUTPUT, vector_to_array("probability")[1].alias("fraud_score"))
