@@ -11,16 +11,27 @@ from cardflow.session import materialize
 
 MAX_COPIES = 3
 WEIGHTS = (5, 2, 1)
-# Documents of one source and size are dealt into so many groups, each taken as a whole.
-GROUPS = 16
+# Documents of one source and about one size are dealt into so many groups, each taken as a whole.
+GROUPS = 256
+# Leading bits in which sizes agree to count as about one.
+SIZE_BITS = 7
 NEWTON_STEPS = 50
 
+# Largest table of copies that is sent to every executor; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 100_000
+
 
 def word_count(text: Column) -> Column:
     """Words of a text: runs of anything but ASCII white space; 0 if null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def size_class(size: Column) -> Column:
+    """A size with all but its leading bits cleared. Fewer than 2,000 classes hold all texts there can be."""
+    spare = F.greatest(F.length(F.bin(size)) - SIZE_BITS, F.lit(0))
+    return F.call_function("shiftleft", F.call_function("shiftright", size, spare), spare)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
     """(source, source_size, target): words wanted of each source, from ``sizes`` (source, source_size).
 
@@ -96,21 +107,31 @@ def round_to_copies(size: np.ndarray, docs: np.ndarray, rate: np.ndarray, most:
 
 
 def plan_copies(cells: DataFrame, targets: DataFrame, most: int = MAX_COPIES) -> DataFrame:
-    """(source, size, part, copies) for counted documents (source, size, part, n) and their sources' targets.
+    """(source, size_class, copies) for groups of documents (source, size_class, part, words, n) and their sources' targets.
 
-    Each source has its own dual, so all are solved side by side. A task holds
-    one source's distinct sizes, however many documents that source has.
+    ``copies`` lists the copies of each part. Each source has its own dual, so
+    all are solved side by side. A task holds one source's groups, of which
+    there are at most 2,000 times ``GROUPS``, however large the source is.
     """
 
     def solve(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["size", "part"], ascending=[False, True], ignore_index=True)
+        group = group.assign(size=group["words"] / group["n"])
+        group = group.sort_values(["size", "size_class", "part"], ascending=[False, True, True], ignore_index=True)
         size, n = group["size"].to_numpy(), group["n"].to_numpy()
         rate = document_rates(size, n, float(group["target"].iloc[0]), most)
-        return group[["source", "size", "part"]].assign(copies=round_to_copies(size, n, rate, most))
+        classes, row = np.unique(group["size_class"].to_numpy(), return_inverse=True)
+        copies = np.zeros((len(classes), GROUPS), np.int32)
+        copies[row, group["part"]] = round_to_copies(size, n, rate, most)
+        return pd.DataFrame({"source": [group["source"].iloc[0]] * len(classes), "size_class": classes, "copies": list(copies)})
 
     wanted = targets.select(F.col("source").alias("of"), "target")
-    cells = cells.where("size > 0").join(wanted, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    return cells.groupBy("source").applyInPandas(solve, "source string, size long, part int, copies long")
+    cells = cells.where("words > 0").join(wanted, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    return cells.groupBy("source").applyInPandas(solve, "source string, size_class long, copies array<int>")
+
+
+def _small(table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcasting if its counted rows allow it."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
@@ -118,26 +139,26 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
 
     ``document`` holds the whole row. ``copies`` (0 to ``most``) is how often
     it enters the mix; the words of each source's copies add up to its target
-    to within a few short documents. Reruns give the same copies. Rows without
-    words stay once and count nothing. A null source is a source of its own.
+    to within a few short documents, or half a percent if all its documents are
+    of one size. Reruns give the same copies. Rows without words stay once and
+    count nothing. A null source is a source of its own.
     """
     rows = docs.select(
         F.struct(*docs.columns).alias("document"),
         F.col("source").cast("string").alias("source"),
         word_count(F.col("text")).alias("size"),
         F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).cast("int").alias("part"),
-    )
-    cells = materialize(rows.groupBy("source", "size", "part").agg(F.count("*").alias("n")))
-    sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
-    targets = materialize(source_targets(sizes, weights, most))
+    ).withColumn("size_class", size_class(F.col("size")))
+    cells = materialize(rows.groupBy("source", "size_class", "part").agg(F.sum("size").alias("words"), F.count("*").alias("n")))
+    targets = materialize(source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most))
     plan = materialize(plan_copies(cells, targets, most))
-    plan = plan.select(F.col("source").alias("p_source"), F.col("size").alias("p_size"), F.col("part").alias("p_part"), "copies")
-    targets = targets.withColumnRenamed("source", "of")
-    planned = F.col("source").eqNullSafe(F.col("p_source")) & (F.col("size") == F.col("p_size")) & (F.col("part") == F.col("p_part"))
+    plan = _small(plan.select(F.col("source").alias("p_source"), F.col("size_class").alias("p_class"), F.col("copies").alias("by_part")))
+    planned = F.col("source").eqNullSafe(F.col("p_source")) & (F.col("size_class") == F.col("p_class"))
+    copies = F.coalesce(F.get("by_part", "part"), F.lit(1)).alias("copies")
     return (
         rows.join(plan, planned, "left")
-        .join(targets, F.col("source").eqNullSafe(F.col("of")))
-        .select("document", "size", "source_size", "target", F.coalesce("copies", F.lit(1)).alias("copies"))
+        .join(_small(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
+        .select("document", "size", "source_size", "target", copies)
     )
 
 

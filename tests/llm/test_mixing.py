@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cardflow.llm.mixing import document_rates, mix_documents, repeat_documents, source_targets
+from cardflow.llm.mixing import document_rates, mix_documents, repeat_documents, size_class, source_targets
 
 
 def filled(sizes, weights=(5, 2, 1), most=3):
@@ -54,3 +55,15 @@ def test_mix_meets_targets_and_repeats(spark, documents):
     repeated = repeat_documents(docs)
     assert repeated.columns == docs.columns and repeated.count() == sum(r[4] for r in mixed)
     assert repeat_documents(documents([])).count() == 0
+
+
+def test_sizes_fall_into_few_classes(spark):
+    sizes = [0, 1, 127, 128, 129, 255, 256, 259, 2**31 - 1]
+    table = spark.createDataFrame([(s,) for s in sizes], "size long")
+    assert [r[0] for r in table.select(size_class(F.col("size"))).collect()] == [0, 1, 127, 128, 128, 254, 256, 256, 127 << 24]
+
+
+def test_documents_of_one_size_meet_their_target(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "repeat('w ', 9) as text", "if(id % 5 < 3, 'a', 'b') as source")
+    mixed = mix_documents(docs).groupBy("document.source").agg(F.sum(F.expr("size * copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(mixed) == 2 and all(r.taken == pytest.approx(r.target, rel=0.005) for r in mixed)
