@@ -161,8 +161,7 @@ def learn_quality(table: DataFrame) -> QualityModel:
     The prior is estimated from a first fit, then the final one uses it. Without
     trusted rows every text scores 0.5.
     """
-    trusted = table.where("trusted").isEmpty()
-    if trusted:
+    if table.where("trusted").isEmpty():
         return QualityModel(np.zeros(WIDTH), 0.5)
     prior = estimate_prior(table, _minimise(table, 0.5))
     return QualityModel(_minimise(table, prior), prior)

@@ -74,7 +74,7 @@ class Matcher:
     def hits(self, folded: str) -> dict[int, float]:
         """Weight by start of each matched word."""
         found: dict[int, float] = {}
-        excused: list[tuple[int, int]] = []
+        excused: set[int] = set()
         if not len(self.automaton):
             return found
         for end, (length, weight) in self.automaton.iter(folded):
@@ -82,12 +82,10 @@ class Matcher:
             if start and folded[start - 1].isalpha():
                 continue
             if weight is None:
-                excused.append((start, end))
+                excused.update(range(start, end + 1))
             else:
                 found[start] = weight  # a longer stem of the same word comes later
-        for a, b in excused:
-            found = {s: w for s, w in found.items() if not a <= s <= b}
-        return found
+        return {s: w for s, w in found.items() if s not in excused} if excused else found
 
 
 def normalised(weight: float, folded: str) -> float:
