@@ -87,22 +87,28 @@ def document_rates(size: np.ndarray, docs: np.ndarray, target: float, most: int)
     return rates(at)
 
 
-def round_to_copies(size: np.ndarray, docs: np.ndarray, rate: np.ndarray, most: int) -> np.ndarray:
-    """Whole copies for groups of documents, given longest documents first, so that the words wanted are met.
-
-    Every group gets its rate rounded down or up, whichever keeps the words
-    taken so far closer to the words wanted; short documents come last and make
-    up for what long ones left.
+def round_to_copies(words: np.ndarray, rate: np.ndarray, most: int) -> np.ndarray:
+    """Whole copies for groups of documents, given those of most words first, so that the words wanted are met.
+
+    Every group gets the copies nearest its rate, and nearest on average over
+    the groups, among those that later groups can still make up for with 0 to
+    ``most`` copies each. What a group takes too much or too little is spread
+    evenly over all later ones. If no number can be made up for, as with one
+    document longer than all others together, the one that misses least counts.
     """
-    low = np.floor(rate + 1e-9)
-    words = (size * docs).astype(float)
-    short, up = (rate - low) * words, low < most
-    copies, missing = low.astype(np.int64), 0.0
-    for i in range(len(size)):
-        missing += short[i]
-        if up[i] and abs(missing - words[i]) < abs(missing):
-            copies[i] += 1
-            missing -= words[i]
+    wanted, later = float(words @ rate), int(words.sum())
+    copies, owed, planned = np.zeros(len(words), np.int64), 0.0, wanted
+    for i, (size, r) in enumerate(zip(words.tolist(), rate.tolist())):
+        due = min(max(r + (wanted - planned) / later, 0), most) + owed
+        later -= size
+        planned -= r * size
+        c = min(round(due), most)
+        # Sums of fractions are off by a little: less than half a word is none.
+        if not -0.5 < wanted - c * size < most * later + 0.5:
+            c = min(range(most + 1), key=lambda c: (max(0.5, wanted - c * size - most * later, c * size - wanted), abs(c - due)))
+        copies[i] = c
+        wanted -= c * size
+        owed = min(max(due - c, -0.5), 0.5)
     return copies
 
 
@@ -116,12 +122,12 @@ def plan_copies(cells: DataFrame, targets: DataFrame, most: int = MAX_COPIES) ->
 
     def solve(group: pd.DataFrame) -> pd.DataFrame:
         group = group.assign(size=group["words"] / group["n"])
-        group = group.sort_values(["size", "size_class", "part"], ascending=[False, True, True], ignore_index=True)
+        group = group.sort_values(["words", "size_class", "part"], ascending=[False, True, True], ignore_index=True)
         size, n = group["size"].to_numpy(), group["n"].to_numpy()
         rate = document_rates(size, n, float(group["target"].iloc[0]), most)
         classes, row = np.unique(group["size_class"].to_numpy(), return_inverse=True)
         copies = np.zeros((len(classes), GROUPS), np.int32)
-        copies[row, group["part"]] = round_to_copies(size, n, rate, most)
+        copies[row, group["part"]] = round_to_copies(group["words"].to_numpy(), rate, most)
         return pd.DataFrame({"source": [group["source"].iloc[0]] * len(classes), "size_class": classes, "copies": list(copies)})
 
     wanted = targets.select(F.col("source").alias("of"), "target")
@@ -140,7 +146,8 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
     ``document`` holds the whole row. ``copies`` (0 to ``most``) is how often
     it enters the mix; the words of each source's copies add up to its target
     to within a few short documents, or half a percent if all its documents are
-    of one size. Reruns give the same copies. Rows without words stay once and
+    of one size. Only a document too long for the others to make up for can
+    leave a source further off; it is then taken as often as misses least. Reruns give the same copies. Rows without words stay once and
     count nothing. A null source is a source of its own.
     """
     rows = docs.select(

@@ -67,3 +67,10 @@ def test_documents_of_one_size_meet_their_target(spark):
     docs = spark.range(20_000).selectExpr("id as doc_id", "repeat('w ', 9) as text", "if(id % 5 < 3, 'a', 'b') as source")
     mixed = mix_documents(docs).groupBy("document.source").agg(F.sum(F.expr("size * copies")).alias("taken"), F.first("target").alias("target")).collect()
     assert len(mixed) == 2 and all(r.taken == pytest.approx(r.target, rel=0.005) for r in mixed)
+
+
+@pytest.mark.parametrize("wanted, taken", [(3000, 3000), (2000, 2000), (5500, 3000), (9500, 9500)])
+def test_short_documents_make_up_for_a_dominant_one(documents, wanted, taken):
+    rows = [(0, "w " * 9000, None, "a"), *((i, "w " * 100, None, "a") for i in range(1, 11)), *((i, "w " * 100, None, "b") for i in range(11, 111))]
+    mixed = mix_documents(documents(rows), weights=(wanted, 20_000 - wanted)).groupBy("source_size", "target").agg(F.sum(F.expr("size * copies")).alias("taken"))
+    assert {round(r.target): r.taken for r in mixed.collect()} == {wanted: taken, 20_000 - wanted: 20_000 - wanted}
