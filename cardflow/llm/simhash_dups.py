@@ -48,13 +48,16 @@ def text_fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(ones * 2 > total).tobytes(), "big")
 
 
+def _signed_fingerprints(texts: pd.Series, width: int) -> np.ndarray:
+    return np.fromiter((text_fingerprint(t, width) for t in texts), np.uint64, len(texts)).view(np.int64)
+
+
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint as a signed long), one row per row of ``docs``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes = np.fromiter((text_fingerprint(t, width) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": codes.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": _signed_fingerprints(batch["text"], width)})
 
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long")
 
@@ -192,6 +195,23 @@ def near_links(codes: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return rows.repartition(tasks, "mask", "key").mapInPandas(search, "a long, b long")
 
 
+def _first_of_group(docs: DataFrame, width: int, distance: int) -> DataFrame:
+    """(doc_id, fingerprint, first), one row per row of ``docs``.
+
+    ``first`` (doc_id, fingerprint) is the smallest such pair with a doc_id in
+    the row's group. Groups never share it, even if a doc_id occurs in several.
+    """
+    prints = materialize(fingerprints(docs, width))
+    codes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
+    own = F.when(F.col("first_id").isNotNull(), F.struct(F.col("first_id").alias("doc_id"), "fingerprint"))
+    groups = connected_components(near_links(codes, distance))
+    members = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    named = members.groupBy("component").agg(F.min(own).alias("first"))
+    named = members.join(named, "component").select("fingerprint", "first")
+    firsts = codes.join(named, "fingerprint", "left").select("fingerprint", "n", F.coalesce("first", own).alias("first"))
+    return look_up(prints, materialize(firsts), "fingerprint").select("doc_id", "fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component_id), one row per row of ``docs`` (doc_id, text, any others).
 
@@ -201,27 +221,29 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int =
     a doc_id take part and get their component's id, or null when no row of it
     has one. An empty table gives no rows.
     """
-    prints = materialize(fingerprints(docs, width))
-    codes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")))
-    groups = connected_components(near_links(codes, distance))
-    members = codes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    named = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(named, "component").select("fingerprint", "component_id")
-    ids = codes.join(named, "fingerprint", "left").select("fingerprint", "n", F.coalesce("component_id", "first_id").alias("component_id"))
-    return look_up(prints, materialize(ids), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _first_of_group(docs, width, distance).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document and leave one row. Rows
-    without a doc_id stay.
+    A doc_id may occur with several texts: each group still leaves exactly one
+    row. Rows without a doc_id stay.
     """
-    found = materialize(near_duplicates(docs, width, distance))
-    extra = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti")
-    repeated = materialize(found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    found = _first_of_group(docs, width, distance).where("doc_id is not null")
+    found = materialize(found.select("doc_id", "fingerprint", F.col("first").eqNullSafe(F.struct("doc_id", "fingerprint")).alias("stays")))
+    ids = materialize(found.groupBy("doc_id").agg(F.max("stays").alias("stays"), F.count("*").alias("n")))
+    kept = docs.join(ids.where("not stays"), "doc_id", "left_anti")
+    repeated = ids.where("stays and n > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+
+    @F.pandas_udf("long")
+    def fingerprint(text: pd.Series) -> pd.Series:
+        return pd.Series(_signed_fingerprints(text, width))
+
+    # Only the text tells which rows of a repeated doc_id are the first of their group.
+    rows = kept.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), "doc_id", fingerprint("text").alias("fingerprint"))
+    once = rows.join(found.where("stays").select("doc_id", "fingerprint").distinct(), ["doc_id", "fingerprint"], "left_semi")
+    once = once.dropDuplicates(["doc_id", "fingerprint"]).select("row.*")
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)

@@ -92,3 +92,13 @@ def test_one_document_of_each_group_stays(spark, documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 2, 4, 5]
     assert near_duplicates(documents([])).count() == drop_near_duplicates(documents([])).count() == 0
+
+
+def test_each_group_keeps_one_row_when_ids_repeat(documents):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(rng.choice("abcdefgh") + str(rng.randrange(90)) for _ in range(3000)) for _ in range(4))
+    near = f"{c} changed"
+    rows = [(5, a), (7, a), (3, b), (5, b), (11, c), (11, near), (11, c), (12, near), (11, d), (13, d)]
+    kept = sorted((r.doc_id, r.text) for r in drop_near_duplicates(documents(rows)).collect())
+    assert [i for i, _ in kept] == [3, 5, 11, 11]
+    assert (3, b) in kept and (5, a) in kept and (11, d) in kept and ((11, c) in kept) != ((11, near) in kept)
