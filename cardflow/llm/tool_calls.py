@@ -71,6 +71,7 @@ def order_calls(calls: DataFrame) -> DataFrame:
     needs. Each round places the calls whose needs all have a place, over all
     conversations at once; there are as many rounds as the longest chain.
     Calls that need an unknown call or, in a ring, themselves get no place.
+    Calls without a conv_id form one conversation.
     """
     start = F.struct(F.col("turn").cast("long").alias("turn"), F.lit(0).alias("depth"))
     needs = F.array_distinct(F.filter(F.coalesce("needs", F.array().cast("array<string>")), lambda n: n.isNotNull()))
@@ -80,8 +81,8 @@ def order_calls(calls: DataFrame) -> DataFrame:
     fresh = placed
     waiting = open_.select("*", F.lit(None).cast("struct<turn:bigint,depth:int>").alias("after"))
     while not waiting.isEmpty():
-        done = fresh.select("conv_id", F.col("call_id").alias("need"), F.struct(F.col("place.turn").alias("turn"), (F.col("place.depth") + 1).alias("depth")).alias("now"))
-        waiting = waiting.join(done, ["conv_id", "need"], "left")
+        done = fresh.select(F.col("conv_id").alias("d_conv"), F.col("call_id").alias("d_call"), F.struct(F.col("place.turn").alias("turn"), (F.col("place.depth") + 1).alias("depth")).alias("now"))
+        waiting = waiting.join(done, F.col("conv_id").eqNullSafe(F.col("d_conv")) & (F.col("need") == F.col("d_call")), "left")
         waiting = waiting.select("conv_id", "call_id", "start", "n", "need", F.coalesce("after", "now").alias("after"))
         waiting = materialize(waiting)
         ready = waiting.groupBy("conv_id", "call_id").agg(F.first("start").alias("start"), F.first("n").alias("n"), F.count("after").alias("met"), F.max("after").alias("after"))
@@ -89,7 +90,8 @@ def order_calls(calls: DataFrame) -> DataFrame:
         if fresh.isEmpty():
             break
         placed = placed.unionByName(fresh)
-        waiting = waiting.join(fresh, ["conv_id", "call_id"], "left_anti")
+        placed_now = fresh.select(F.col("conv_id").alias("f_conv"), F.col("call_id").alias("f_call"))
+        waiting = waiting.join(placed_now, F.col("conv_id").eqNullSafe(F.col("f_conv")) & (F.col("call_id") == F.col("f_call")), "left_anti")
     return placed
 
 
@@ -114,15 +116,22 @@ def format_chat(events: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     linked = F.col("role").isin("call", "result") & F.col("call_id").isNotNull()
     tools = events.where(linked)
     # The first call and the first result with an id are the ones that count.
-    rank = F.struct("turn", F.xxhash64("name", "arguments", "text").alias("tie"))
-    firsts = tools.groupBy("conv_id", "call_id").agg(
-        F.min(F.when(F.col("role") == "call", rank)).alias("call"), F.min(F.when(F.col("role") == "result", rank)).alias("result")
+    rank = F.struct("turn", F.xxhash64("name", "arguments", "text", "needs").alias("tie"))
+    firsts = tools.groupBy("conv_id", "call_id", "role", rank.alias("rank")).count().groupBy("conv_id", "call_id").agg(
+        F.min(F.when(F.col("role") == "call", F.col("rank"))).alias("call"),
+        F.min(F.when(F.col("role") == "result", F.col("rank"))).alias("result"),
+        F.max("count").alias("copies"),
     )
     firsts = materialize(firsts)
+    if firsts.where("copies > 1").isEmpty():
+        tools = tools.withColumn("copy", F.lit(1).cast("long"))
+    else:
+        # Equal rows are numbered, so that only one of them is the first.
+        tools = tools.groupBy(*own).count().select(*own, F.explode(F.sequence(F.lit(1).cast("long"), F.col("count"))).alias("copy"))
     tools = tools.join(firsts, (tools["conv_id"].eqNullSafe(firsts["conv_id"])) & (tools["call_id"] == firsts["call_id"])).select(
-        *[tools[c] for c in own], "call", "result", rank.alias("rank")
+        *[tools[c] for c in own], "copy", "call", "result", rank.alias("rank")
     )
-    is_first = F.col("rank").eqNullSafe(F.when(F.col("role") == "call", F.col("call")).otherwise(F.col("result")))
+    is_first = (F.col("copy") == 1) & F.col("rank").eqNullSafe(F.when(F.col("role") == "call", F.col("call")).otherwise(F.col("result")))
     places = order_calls(tools.where((F.col("role") == "call") & is_first).dropDuplicates(["conv_id", "call_id"]))
     places = places.select(F.col("conv_id").alias("p_conv"), F.col("call_id").alias("p_call"), "place")
     tools = tools.join(places, F.col("conv_id").eqNullSafe(F.col("p_conv")) & (F.col("call_id") == F.col("p_call")), "left")

@@ -47,3 +47,18 @@ def test_links_orders_and_validates(spark):
     first = sorted((r for r in got if r.conv_id == 1 and r.status == "ok"), key=lambda r: (r.turn, r.depth, r.call_id or "", r.part))
     assert [json.loads(r.message).get("id") for r in first][:7] == [None, "a", "a", "b", "b", "c", "c"]
     assert format_chat(spark.createDataFrame([], SCHEMA), SCHEMAS).count() == 0
+
+
+def test_calls_without_a_conversation_are_ordered(spark):
+    rows = [(None, 1, kind, None, i, "add", '{"a": 1}', needs) for i, needs in (("a", None), ("b", ["a"]), ("c", ["b"])) for kind in ("call", "result")]
+    got = format_chat(spark.createDataFrame(rows, SCHEMA), SCHEMAS).collect()
+    assert sorted((r.call_id, r.part, r.depth, r.status) for r in got) == [(i, part, depth, "ok") for depth, i in enumerate("abc") for part in (1, 2)]
+
+
+def test_only_one_of_equal_rows_is_the_first(spark):
+    call, result = (1, 1, "call", None, "a", "add", '{"a": 1}', ["a0"]), (1, 2, "result", "1", "a", None, None, None)
+    other = [(1, 0, "call", None, "a0", "add", '{"a": 1}', None), (1, 0, "result", "1", "a0", None, None, None)]
+    got = format_chat(spark.createDataFrame([call, call, call, result, result, *other], SCHEMA).repartition(3), SCHEMAS).collect()
+    assert sorted((r.call_id, r.part, r.status) for r in got) == [
+        ("a", 1, "ok"), ("a", 1, "repeated_id"), ("a", 1, "repeated_id"), ("a", 2, "ok"), ("a", 2, "repeated_id"), ("a0", 1, "ok"), ("a0", 2, "ok"),
+    ]
