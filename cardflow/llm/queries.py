@@ -13,6 +13,7 @@ from cardflow.llm.embedding_dups import near_duplicate_vectors
 from cardflow.llm.language import learn_languages, predict_language
 from cardflow.llm.line_dedup import drop_repeated_lines
 from cardflow.llm.mixing import mix_documents
+from cardflow.llm.periodic_runs import periodic_runs
 from cardflow.llm.quality import score_quality
 from cardflow.llm.sharding import assign_shards
 from cardflow.llm.simhash_dups import near_duplicates
@@ -115,3 +116,20 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of each embedding vector."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Number of runs of each document, its most repetitive one, and digests of all runs and of the text without repetitions."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("r")).select("doc_id", "r.*")
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    # Runs come by start and period, so the first of equally repetitive ones stays.
+    most = F.reduce("runs", none, lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("m"), F.array_join(lines, "").alias("lines"), "collapsed").select(
+        "doc_id",
+        "n_runs",
+        "m.*",
+        F.expr("1000 * m.length div m.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
