@@ -14,6 +14,7 @@ from cardflow.llm.language import learn_languages, predict_language
 from cardflow.llm.line_dedup import drop_repeated_lines
 from cardflow.llm.mixing import mix_documents
 from cardflow.llm.periodic_runs import periodic_runs
+from cardflow.llm.phrases import collocations
 from cardflow.llm.quality import score_quality
 from cardflow.llm.sharding import assign_shards
 from cardflow.llm.simhash_dups import near_duplicates
@@ -133,3 +134,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         F.sha2("lines", 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep together best."""
+    return collocations(read_table(spark, folder, "documents"))
