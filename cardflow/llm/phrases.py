@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.llm.lookup import look_up
+from cardflow.llm.lookup import is_set, look_up, place_filter
 from cardflow.session import materialize
 
 MIN_COUNT = 10
@@ -145,7 +145,7 @@ class _Counting:
             new = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in self.names[len(self.hashes) :]), np.uint64)
             self.hashes = np.concatenate([self.hashes, new])
         place = (self.hashes[ids[:-1]] ^ (self.hashes[ids[1:]] >> np.uint64(1))) & np.uint64((1 << FILTER_BITS) - 1)
-        return self.pairs[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+        return is_set(self.pairs, place.astype(np.int64))
 
     def _take(self) -> None:
         """Put the phrases of the waiting words into the trie."""
@@ -203,11 +203,7 @@ def _pair_filter(pairs: DataFrame) -> np.ndarray:
     """A bit for each place that some frequent pair falls on; 16 MB however many pairs there are."""
     first, second = F.xxhash64(F.substring_index("phrase", " ", 1)), F.xxhash64(F.substring_index("phrase", " ", -1))
     place = first.bitwiseXOR(F.shiftrightunsigned(second, 1)).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    places = pairs.select(F.shiftright(place, 6).cast("int").alias("at"), (place % 64).cast("int").alias("bit"))
-    words = places.groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bits[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return bits.view(np.uint8)
+    return place_filter(pairs.select(place.alias("place")), FILTER_BITS)
 
 
 def _whole(column: str | Column) -> Column:

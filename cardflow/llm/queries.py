@@ -14,6 +14,7 @@ from cardflow.llm.language import learn_languages, predict_language
 from cardflow.llm.line_dedup import drop_repeated_lines
 from cardflow.llm.mixing import mix_documents
 from cardflow.llm.periodic_runs import periodic_runs
+from cardflow.llm.personal_data import KINDS, find_personal_data
 from cardflow.llm.phrases import collocations
 from cardflow.llm.quality import score_quality
 from cardflow.llm.sharding import assign_shards
@@ -139,3 +140,15 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words keep together best."""
     return collocations(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: identifiers by kind, and terms that give them away."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS[:-1]]
+    base = F.filter("spans", lambda s: s["kind"] != KINDS[-1])
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
