@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.lookup import is_set, look_up, place_filter
+from cardflow.llm.lookup import look_up, place_filter
 from cardflow.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -82,10 +82,6 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _place(term: str) -> int:
-    return xxhash.xxh64_intdigest(term, 42) & (1 << FILTER_BITS) - 1
-
-
 def _term_filter(terms: DataFrame) -> np.ndarray:
     return place_filter(terms.select(F.xxhash64("term").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("place")), FILTER_BITS)
 
@@ -99,14 +95,19 @@ def _forms(word: str) -> tuple[str, str]:
 class _Cache(dict):
     """The forms of a word that a filter lets through."""
 
-    def __init__(self, filled: np.ndarray) -> None:
-        self.filled = filled
+    def __init__(self, filled: np.ndarray, forms: int = 2) -> None:
+        self.filled, self.forms = filled.tobytes(), forms  # single bytes are read faster than array elements
 
-    def __missing__(self, word: str) -> tuple[str, ...]:
+    def __missing__(self, word: str) -> list[str]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = forms = tuple(f for f in _forms(word) if is_set(self.filled, _place(f)))
-        return forms
+        found = []
+        for form in _forms(word)[: self.forms]:
+            place = xxhash.xxh64_intdigest(form, 42) & (1 << FILTER_BITS) - 1
+            if self.filled[place >> 3] >> (place & 7) & 1:
+                found.append(form)
+        self[word] = found
+        return found
 
 
 def _outside(words: list[re.Match], spans: list[tuple[str, int, int]]) -> list[re.Match]:
@@ -204,16 +205,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     terms = materialize(disclosing_terms(docs))
     filled = _term_filter(terms)
+    some = bool(filled.any())
 
     @F.pandas_udf("spans array<struct<kind:string,start:int,end:int>>, terms array<struct<term:string,start:int,end:int>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        forms = _Cache(filled)
+        forms = _Cache(filled, 1)
         for batch in batches:
             rows = []
             for text in batch:
                 spans = identifiers(text or "")
                 words = []
-                if text and any(forms[w] for w in set(_WORD.findall(text))):
+                if some and text and any(forms[w] for w in set(_WORD.findall(text))):
                     words = [w for w in _WORD.finditer(text) if forms[w.group()]]
                     words = _outside(words, spans) if spans else words
                 rows.append(([dict(zip(("kind", "start", "end"), s)) for s in spans], [{"term": w.group().lower(), "start": w.start(), "end": w.end()} for w in words]))
