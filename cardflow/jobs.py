@@ -31,8 +31,8 @@ from cardflow.operators import (
     users,
 )
 from cardflow.operators.populations import DateRange
-from cardflow.plans import backfill, compact, exports, publish
-from cardflow.schema import STORE_COLUMNS, STORE_SCHEMA
+from cardflow.plans import backfill, compact, exports, incremental, publish
+from cardflow.schema import DATABASE, REPORT_COLUMNS, STORE_COLUMNS, STORE_SCHEMA
 from cardflow.session import job_folder, materialize, run_id
 from cardflow.sinks import csv_reader
 from cardflow.sources.tables import read_latest_run, read_store, read_table, table_path
@@ -290,6 +290,25 @@ def publish_daily_reports(
     )
 
 
+def update_reports(spark: SparkSession, data: str, fraud: str, out_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Bring the six cumulative reports up to date with files newly stored in ``data`` and ``fraud`` and publish them.
+
+    Earlier rows are not read again: ``out_dir`` keeps their counts between
+    runs. Returns the rows of all six reports, by report and key.
+    """
+    incremental.update_counts(spark, data, fraud, out_dir)
+    counts = incremental.read_counts(spark, f"{out_dir.rstrip('/')}/counts")
+    built = incremental.reports_from_counts(counts, DateRange.cumulative(run_date))
+    publish.publish_built(spark, built, f"{out_dir}/analytics", f"{out_dir}/csv")
+    rows = None
+    for table in built:
+        report = spark.table(f"{DATABASE}.{table}")
+        shown = [F.col(c) if c in report.columns else F.lit(None).cast(t).alias(c) for c, t in REPORT_COLUMNS.items()]
+        report = report.select(F.lit(table).alias("report_name"), F.col(report.columns[0]).cast("string").alias("report_key"), *shown)
+        rows = report if rows is None else rows.unionByName(report)
+    return rows
+
+
 def publish_single_day_reports(
     spark: SparkSession, folder: str, day=DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:

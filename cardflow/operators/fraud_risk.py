@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.datetime import assemble_date, hour_of_day
 from cardflow.schema import LABEL_FRAUD, LABEL_NON_FRAUD
+from cardflow.session import job_folder
 
-# Places that feature values are hashed to. It bounds the model, however many users and merchants there are.
-HASHED_FEATURES = 1 << 16
+# Feature values are hashed to places, so many that few values share one; the most that the driver can fit.
+PLACES_PER_VALUE = 4
+MOST_PLACES = 1 << 22
 # Rows' worth of pull towards zero weights, so that values seen in few transactions hardly count.
 PULL_ROWS = 4
 ITERATIONS = 30
@@ -54,10 +56,15 @@ def score_fraud_risk(typed: DataFrame, cut: dt.date) -> DataFrame:
     later = rows.where(F.col("transaction_date") >= F.lit(cut))
     known = rows.where((F.col("transaction_date") < F.lit(cut)) & F.col("is_fraud").isin(LABEL_FRAUD, LABEL_NON_FRAUD))
     known = known.withColumn("label", (F.col("is_fraud") == LABEL_FRAUD).cast("double"))
-    seen = known.agg(F.count("*"), F.sum("label")).first()
-    if not seen[1] or seen[0] == seen[1]:
+    values = [F.approx_count_distinct(name).alias(name) for name in _traits()]
+    seen = known.agg(F.count("*").alias("rows"), F.sum("label").alias("fraud"), *values).first()
+    if not seen.fraud or seen.rows == seen.fraud:
         return later.select(*OUTPUT, F.lit(0.5).alias("fraud_score"))
-    hasher = FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=HASHED_FEATURES)
-    model = LogisticRegression(regParam=PULL_ROWS / seen[0], maxIter=ITERATIONS, standardization=False).fit(hasher.transform(known).select("features", "label"))
-    scored = model.transform(hasher.transform(later))
+    places = min(MOST_PLACES, 1 << (PLACES_PER_VALUE * sum(seen[2:])).bit_length())
+    hasher = FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=places)
+    model = LogisticRegression(regParam=PULL_ROWS / seen.rows, maxIter=ITERATIONS, standardization=False).fit(hasher.transform(known).select("features", "label"))
+    # A fitted model holds on to its session, which tasks can't be sent; a stored one doesn't.
+    path = job_folder(typed.sparkSession, "fraud_model")
+    model.write().save(path)
+    scored = LogisticRegressionModel.load(path).transform(hasher.transform(later))
     return scored.select(*OUTPUT, vector_to_array("probability")[1].alias("fraud_score"))

@@ -71,6 +71,17 @@ def publish_reports(
     """
     if not has_rows(store, fraud_store, rng):
         return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    return publish_built(spark, build_reports(store, fraud_store, rng), analytics_path, csv_path, database)
+
+
+def publish_built(
+    spark: SparkSession,
+    built: dict[str, DataFrame],
+    analytics_path: str,
+    csv_path: str,
+    database: str = DATABASE,
+) -> DataFrame:
+    """Publish computed reports, given by table name; one row per table (table, view, row count)."""
     analytics_path = analytics_path.rstrip("/")
     run = run_id()
     location = f"{analytics_path}/{database}.db".replace("\\", "\\\\").replace("'", "\\'")
@@ -96,7 +107,7 @@ def publish_reports(
             export_sorted_csv(spark.table(full), CSV_REPORT_KEYS[table], csv_folder)
         return table, view, observed_count(obs)
 
-    published = run_concurrently(publish_one, build_reports(store, fraud_store, rng))
+    published = run_concurrently(publish_one, built)
     return spark.createDataFrame(published, PUBLISHED_SCHEMA)
 
 

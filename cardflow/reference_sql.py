@@ -113,6 +113,20 @@ def published_sql(start, end) -> str:
     return f"SELECT * FROM ({' UNION ALL '.join(parts)}) WHERE {guard}"
 
 
+def all_reports_sql(start, end) -> str:
+    """The rows of the six reports in one table."""
+    from cardflow.schema import REPORT_COLUMNS
+
+    keys = {"df_user": '"user"', "df_hour": "hour", "df_merchant": "merchant_name", "df_city": "merchant_city", "df_state": "merchant_state", "df_day_of_week": "day_of_week"}
+    counted = ["transaction_count", "sum_amount", "fraud_rate", "count_big_amount"]
+    shown = {t: counted for t in keys} | {"df_user": list(REPORT_COLUMNS)[4:], "df_hour": [counted[0], *counted[2:]], "df_day_of_week": counted[:2]}
+    parts = []
+    for t, q in report_sqls(start, end).items():
+        columns = ", ".join(c if c in shown[t] else f"CAST(NULL AS {kind})" for c, kind in REPORT_COLUMNS.items())
+        parts.append(f"SELECT '{t}' AS report_name, CAST({keys[t]} AS VARCHAR) AS report_key, {columns} FROM ({q})")
+    return " UNION ALL ".join(parts)
+
+
 def summaries_sql(start, end) -> str:
     """Summary CSV folders and the rows written to each."""
     from cardflow.schema import SUMMARY_FOLDERS

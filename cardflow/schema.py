@@ -87,6 +87,17 @@ REPORT_VIEWS = {
     "df_state": "v_state",
     "df_day_of_week": "v_day_of_week",
 }
+# Figures of the six reports, for listing all reports in one table.
+REPORT_COLUMNS = {
+    "transaction_count": "bigint",
+    "sum_amount": "double",
+    "fraud_rate": "double",
+    "count_big_amount": "bigint",
+    "current_transactions_7d": "bigint",
+    "is_high_volume_7d": "boolean",
+    "error_beyond_avg": "boolean",
+    "fraud_beyond_avg": "boolean",
+}
 # CSV folder written for each report by the summary export.
 SUMMARY_FOLDERS = {
     "df_user": "df_user_summary",

@@ -79,3 +79,8 @@ def test_scores_rank_later_fraud_and_ignore_its_labels(spark):
     unlabelled = spark.createDataFrame([r | ({"is_fraud": "No"} if r["year"] == 2004 else {}) for r in table], MESSAGE_SCHEMA)
     assert sorted(r.fraud_score for r in score_fraud_risk(unlabelled, cut).collect()) == sorted(r.fraud_score for r in scored)
     assert {r.fraud_score for r in score_fraud_risk(typed, dt.date(2000, 1, 1)).collect()} == {0.5}
+
+
+def test_scores_after_counted_writes(spark, scratch_dir):
+    jobs.publish_daily_reports(spark, table_dir("sf0.001"), out_dir=scratch_dir)
+    assert jobs.score_fraud_risk(spark, table_dir("sf0.001")).where("fraud_score is null").isEmpty()
