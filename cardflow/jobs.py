@@ -37,7 +37,7 @@ from cardflow.session import job_folder, materialize, run_id
 from cardflow.sinks import csv_reader
 from cardflow.sources.tables import read_latest_run, read_store, read_table, table_path
 from cardflow.sources.topic import captured_as_kafka
-from cardflow.streaming import monitor, route
+from cardflow.streaming import monitor, once, route
 from cardflow.streaming.route import StoreLayout
 
 # Run date of the cumulative reports: the last day covered by the stores.
@@ -379,6 +379,14 @@ def stream_route_stores(spark: SparkSession, folder: str, out_dir: str | None =
     return restate.label_stores(data, fraud)
 
 
+def stream_store_once(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the routing stream over the captured topic with each transaction stored once, however often it was delivered."""
+    rate = rates.rate_of(_snapshots(spark, folder))
+    layout = StoreLayout.under(out_dir or job_folder(spark, "stream_store_once"))
+    route.await_all(once.start_once_streams(_message_stream(spark, folder), rate, layout, available_now=True))
+    return restate.label_stores(read_store(spark, layout.data), read_store(spark, layout.fraud))
+
+
 def stream_console_preview(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Show enriched non-fraud rows on the console while the stream writes both stores; return those written."""
     rate = rates.rate_of(_snapshots(spark, folder))

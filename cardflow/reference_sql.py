@@ -206,3 +206,26 @@ def hourly_arrivals_sql() -> str:
 
 def encoded_messages_sql() -> str:
     return render("encoded_messages", typed=render("typed_raw_rows"))
+
+
+def stored_once_sql() -> str:
+    """Both stores with copies of a message left out that arrive at most seven days after the one before."""
+    from cardflow.schema import MESSAGE_COLUMNS
+
+    keys = "kafka_partition, kafka_offset"
+    fields = ", ".join(f'd."{c}"' for c in MESSAGE_COLUMNS)
+    firsts = (
+        "SELECT * FROM txn_messages QUALIFY coalesce(kafka_ts - lag(kafka_ts) OVER "
+        f"(PARTITION BY msg_value ORDER BY kafka_ts, {keys}) > INTERVAL 7 DAY, true)"
+    )
+    typed = f"SELECT {fields} FROM ({decode_messages_sql()}) d JOIN ({firsts}) f USING ({keys})"
+    return routed_sql(typed)
+
+
+def declined_retries_sql(minutes: int = 60) -> str:
+    return render("declined_retries", decoded=decoded_messages_sql(), minutes=minutes)
+
+
+def card_alerts_sql() -> str:
+    """Alerts after two declines within 24 hours, found payment by payment."""
+    return render("card_alerts", decoded=decoded_messages_sql(), rate=latest_rate_sql())
