@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import (
     audits,
+    card_history,
     cleaning,
     directory,
     fraud_risk,
+    health,
     investigations,
     lateness,
     messages,
@@ -28,6 +30,7 @@ from cardflow.operators import (
     rates,
     reports,
     restate,
+    sketches,
     users,
 )
 from cardflow.operators.populations import DateRange
@@ -218,6 +221,46 @@ def common_purchase_points(spark: SparkSession, folder: str, days: int = 30) ->
     return investigations.common_purchase_points(*_stores(spark, folder), days)
 
 
+def card_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of activity of each card, to see cards being drained within minutes."""
+    return card_history.card_sessions(restate.label_stores(*_stores(spark, folder)))
+
+
+def fraud_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fraudulent transaction with the card's last good purchase before it, to spot impossible journeys."""
+    return card_history.fraud_last_purchase(*_stores(spark, folder))
+
+
+def card_testing(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiny payments followed within days by large ones at other merchants: cards that thieves tried out."""
+    return card_history.card_testing(restate.label_stores(*_stores(spark, folder)))
+
+
+def merchant_card_reach(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    """About how many cards each merchant saw in the last week, month and year, from stored daily sketches."""
+    path = f"{out_dir or job_folder(spark, 'merchant_card_reach')}/cards"
+    sketches.store_daily_cards(read_table(spark, folder, "txn_store"), path)
+    return sketches.merchant_card_reach(spark, path, run_date)
+
+
+def frequent_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """The merchants that dominate each state's card payments, with approximate counts."""
+    return sketches.frequent_merchants(read_table(spark, folder, "txn_store"))
+
+
+def store_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store and month, rows that are wrong, valued at a stand-in rate or repeated."""
+    return health.store_health(restate.label_stores(*_stores(spark, folder)))
+
+
+def monthly_dashboard(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    """Publish the monthly figures per state and city as table ``df_monthly`` of the report database, and return it."""
+    built = health.monthly_dashboard(*_stores(spark, folder), DateRange.cumulative(run_date))
+    base = out_dir or job_folder(spark, "monthly_dashboard")
+    publish.publish_built(spark, {"df_monthly": built}, f"{base}/analytics", f"{base}/csv")
+    return spark.table(f"{DATABASE}.df_monthly")
+
+
 def replay_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per card holder: raw rows that never reached the topic, and messages beyond them."""
     return investigations.reconcile_replay(typed_raw_rows(spark, folder), decode_messages(spark, folder))

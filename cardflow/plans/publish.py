@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cardflow.operators import combined
 from cardflow.operators.populations import DateRange, has_rows
-from cardflow.schema import BIG_AMOUNT_VND, DATABASE, REPORT_VIEWS, SUMMARY_FOLDERS
+from cardflow.schema import BIG_AMOUNT_VND, DASHBOARD_VIEWS, DATABASE, REPORT_VIEWS, SUMMARY_FOLDERS
 from cardflow.session import run_id
 from cardflow.sinks import counted, csv_writer, observed_count
 
@@ -100,7 +100,7 @@ def publish_built(
             .option("path", f"{analytics_path}/{table}/{run}")
             .saveAsTable(full)
         )
-        view = REPORT_VIEWS[table]
+        view = (REPORT_VIEWS | DASHBOARD_VIEWS)[table]
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM {full}")
         if table in CSV_REPORT_KEYS:
             csv_folder = f"{csv_path.rstrip('/')}/{run}/{table}"

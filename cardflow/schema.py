@@ -87,6 +87,8 @@ REPORT_VIEWS = {
     "df_state": "v_state",
     "df_day_of_week": "v_day_of_week",
 }
+# The monthly dashboard is published beside them.
+DASHBOARD_VIEWS = {"df_monthly": "v_monthly"}
 # Figures of the six reports, for listing all reports in one table.
 REPORT_COLUMNS = {
     "transaction_count": "bigint",

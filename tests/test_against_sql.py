@@ -46,6 +46,11 @@ CASES = [
     ("unrouted_messages", lambda s, d: jobs.unrouted_messages(s, d), ref.unrouted_messages_sql()),
     ("redelivered_messages", lambda s, d: jobs.redelivered_messages(s, d), ref.render("redelivered_messages")),
     ("late_arrivals", lambda s, d: jobs.late_arrivals(s, d), ref.late_arrivals_sql()),
+    ("card_sessions", lambda s, d: jobs.card_sessions(s, d), ref.render("card_sessions")),
+    ("fraud_last_purchase", lambda s, d: jobs.fraud_last_purchase(s, d), ref.render("fraud_last_purchase")),
+    ("card_testing", lambda s, d: jobs.card_testing(s, d), ref.render("card_testing")),
+    ("store_health", lambda s, d: jobs.store_health(s, d), ref.render("store_health")),
+    ("monthly_dashboard", lambda s, d: jobs.monthly_dashboard(s, d), ref.render("monthly_dashboard", start=START, end=END)),
     ("merchant_directory", lambda s, d: jobs.merchant_directory(s, d), ref.render("merchant_directory")),
     ("compact_stores", lambda s, d: jobs.compact_stores(s, d), ref.render("compacted_stores")),
     ("live_arrival_monitor", lambda s, d: jobs.live_arrival_monitor(s, d), ref.hourly_arrivals_sql()),
