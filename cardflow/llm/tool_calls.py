@@ -58,7 +58,7 @@ def read_arguments(text: str | None) -> tuple[bool, object]:
     """Whether a text is strict JSON, and its value."""
     try:
         value = json.loads(text or "")
-        canonical(value)
+        canonical(value).encode()  # half a character pair, such as "\\ud800", is no text
         return True, value
     except (ValueError, RecursionError):
         return False, None

@@ -49,6 +49,12 @@ def test_links_orders_and_validates(spark):
     assert format_chat(spark.createDataFrame([], SCHEMA), SCHEMAS).count() == 0
 
 
+def test_half_a_character_pair_is_no_json(spark):
+    rows = [(1, 1, "call", None, "a", "add", '{"a": "\\ud800"}', None), (1, 2, "result", "1", "a", None, None, None)]
+    got = format_chat(spark.createDataFrame(rows, SCHEMA), SCHEMAS).collect()
+    assert sorted(r.status for r in got) == ["bad_json", "ok"] and all(json.loads(r.message) for r in got)
+
+
 def test_calls_without_a_conversation_are_ordered(spark):
     rows = [(None, 1, kind, None, i, "add", '{"a": 1}', needs) for i, needs in (("a", None), ("b", ["a"]), ("c", ["b"])) for kind in ("call", "result")]
     got = format_chat(spark.createDataFrame(rows, SCHEMA), SCHEMAS).collect()
