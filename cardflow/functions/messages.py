@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from cardflow.schema import MESSAGE_COLUMNS, MESSAGE_FIELDS, MESSAGE_SCHEMA
 
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -44,17 +45,24 @@ _PRINTED_FLOAT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 # A string with its escapes, or an object or array that holds no other one.
-_INNER = r'("(?:[^"\\]|\\.)*")|\{(?:[^{}\[\]"]|"(?:[^"\\]|\\.)*")*\}|\[(?:[^{}\[\]"]|"(?:[^"\\]|\\.)*")*\]'
-_NESTING = 3
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INNER = rf'({_STRING})|\{{(?:[^{{}}\[\]"]++|{_STRING})*+\}}|\[(?:[^{{}}\[\]"]++|{_STRING})*+\]'
+
+
+def _is_flat(text: Column) -> Column:
+    """Whether an object's text has no brace or bracket after its own first one."""
+    return (F.locate("{", text, 2) == 0) & ~text.contains("[")
 
 
 def _top_level(text: Column) -> Column:
-    """The inside of an object's text without the objects and arrays in it, up to three levels deep."""
+    """The inside of an object's text without the objects and arrays in it.
+
+    Each pass takes out the innermost ones, so there are no more passes than opening braces and brackets.
+    """
     inside = F.regexp_replace(text, r"^\s*\{|\}\s*$", "")
-    flat = inside
-    for _ in range(_NESTING):
-        flat = F.regexp_replace(flat, _INNER, "$1")
-    return F.when(inside.contains("{") | inside.contains("["), flat).otherwise(inside)
+    opened = F.length(F.regexp_replace(inside, r"[^{\[]+", ""))
+    flat = F.reduce(F.sequence(F.lit(1), opened), inside, lambda t, _: F.regexp_replace(t, _INNER, "$1"))
+    return F.when(_is_flat(text), inside).when(opened > 0, flat).otherwise(inside)
 
 
 def _string_or_number(text: Column, name: str, value: Column) -> Column:
@@ -71,8 +79,10 @@ def _string_or_number(text: Column, name: str, value: Column) -> Column:
         value.contains(".") | value.contains("e") | value.contains("E")
     )
     written = F.regexp_extract(_top_level(text), key + r"(-?[0-9][0-9.eE+-]*)", 1)
+    # Most numbers are written as Spark prints them, which a search for their text shows.
+    as_printed = _is_flat(text) & text.contains(F.concat(F.lit(f'"{name}": '), value, F.lit(",")))
     # The raw token appears once in the expression, so it is extracted once.
-    as_written = F.coalesce(F.when(looks_float, F.nullif(written, F.lit(""))), value)
+    as_written = F.coalesce(F.when(looks_float & ~as_printed, F.nullif(written, F.lit(""))), value)
     return F.when(looks_raw & ~_top_level(text).rlike(key + '"'), F.lit(None).cast("string")).otherwise(as_written)
 
 

@@ -43,10 +43,12 @@ def _col(c: Column | str) -> Column:
 def api_rate(api_json: Column | str) -> Column:
     """rates.VND of an API response when it is a number or a decimal string, else null.
 
-    The response must be one JSON value: with text after it, it gives no rate.
+    The response must be one JSON object: with text after it, or written with
+    single quotes, it gives no rate.
     """
     text = _col(api_json)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<rates:string>>", {"allowSingleQuotes": "false"})
+    alone = F.size(values) == 1
     return parse_decimal(F.when(alone, F.get_json_object(text, "$.rates.VND")))
 
 

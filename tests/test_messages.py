@@ -94,6 +94,15 @@ def test_decode_edge_cases(spark):
     assert got[12]["amount"] == 1.1
 
 
+def test_nested_keys_are_ignored_at_any_depth(spark):
+    # Made-up messages with a number in an extra object that has a field's name.
+    deep = '{"mcc":7.1,"a":[' * 40 + '{"mcc": 7.1, "s": "}]{"}' + "]}" * 40
+    note = "\\u00e9" * 2000 + "x" * 20_000
+    messages = [f'{{"x":{deep},"mcc":5.50}}', '{"x":{"mcc":7.1,"a":{"b":{"c":{"d":1}}}},"mcc":5.50}', '{"zip": 5.5, "x": {"mcc": 5.5, "y": 1}, "mcc": 5.50, "user": 1}', f'{{"note": "{note}", "x": [1.10], "mcc": 5.50, "user": 1.0}}']
+    got = decode_values(spark.createDataFrame([(m,) for m in messages], "value string")).select("mcc").collect()
+    assert [r.mcc for r in got] == ["5.50"] * 4
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_encode_then_decode_gives_the_typed_rows(spark, folder):
     typed = type_raw_rows(read_table(spark, table_dir(folder), "raw_card_txn"))

@@ -171,5 +171,5 @@ def test_pages_with_comments_layout_tables_and_entities(spark):
 def test_api_response_must_be_one_value(spark):
     # Made-up responses.
     good = '{"rates":{"VND":25000}}'
-    df = spark.createDataFrame([(0, good), (1, good + " tail"), (2, good + good), (3, good + "," + good)], "snapshot_id int, api_json string")
-    assert dict(rates.rate_from_json(df).collect()) == {0: 25000.0, 1: None, 2: None, 3: None}
+    df = spark.createDataFrame([(0, good), (1, good + " tail"), (2, good + good), (3, good + "," + good), (4, good.replace('"', "'"))], "snapshot_id int, api_json string")
+    assert dict(rates.rate_from_json(df).collect()) == {0: 25000.0, 1: None, 2: None, 3: None, 4: None}
