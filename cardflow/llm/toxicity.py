@@ -23,8 +23,8 @@ HOMOGLYPHS = str.maketrans(
 )
 # Digits and signs written in place of letters.
 DIGITS = (("0", "o"), ("1", "i"), ("3", "e"), ("4", "a"), ("5", "s"), ("7", "t"), ("@", "a"), ("$", "s"))
-# Harmless phrases around words that are insults elsewhere.
-EXCEPTIONS = ("clown fish", "pond scum", "trash can", "trash bag", "trash collection", "loser bracket")
+# Marks a stem that only tells something where it occurs more than once in a text.
+AGAIN = "+"
 
 STEM_LETTERS = (4, 5, 6)
 # A stem must be at least this much likelier in toxic documents than chance allows, in nats over the number of stems tried.
@@ -43,10 +43,13 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word stems with weights, exception phrases, and the normalised weight at which the score is one half."""
+    """Word stems with weights, exception phrases, and the normalised weight at which the score is one half.
+
+    A stem that ends in ``+`` counts only in texts that hold it more than once.
+    """
 
     stems: dict[str, float]
-    exceptions: tuple[str, ...] = EXCEPTIONS
+    exceptions: tuple[str, ...] = ()
     half: float = 1.0
 
 
@@ -66,26 +69,30 @@ class Matcher:
     def __init__(self, lexicon: Lexicon) -> None:
         self.automaton = ahocorasick.Automaton()
         for phrase in lexicon.exceptions:
-            self.automaton.add_word(fold(phrase), (len(phrase), None))
+            self.automaton.add_word(fold(phrase), (len(phrase), None, None))
         for stem, weight in lexicon.stems.items():
-            self.automaton.add_word(stem, (len(stem), weight))
+            plain = stem.removesuffix(AGAIN)
+            self.automaton.add_word(plain, (len(plain), weight, stem))
         self.automaton.make_automaton()
 
     def hits(self, folded: str) -> dict[int, float]:
         """Weight by start of each matched word."""
-        found: dict[int, float] = {}
+        found: dict[int, tuple[float, str]] = {}
         excused: set[int] = set()
         if not len(self.automaton):
             return found
-        for end, (length, weight) in self.automaton.iter(folded):
+        for end, (length, weight, stem) in self.automaton.iter(folded):
             start = end - length + 1
             if start and folded[start - 1].isalpha():
                 continue
             if weight is None:
                 excused.update(range(start, end + 1))
             else:
-                found[start] = weight  # a longer stem of the same word comes later
-        return {s: w for s, w in found.items() if s not in excused} if excused else found
+                found[start] = (weight, stem)  # a longer stem of the same word comes later
+        if excused:
+            found = {start: hit for start, hit in found.items() if start not in excused}
+        times = Counter(stem for _, stem in found.values())
+        return {start: weight for start, (weight, stem) in found.items() if times[stem] > 1 or not stem.endswith(AGAIN)}
 
 
 def normalised(weight: float, folded: str) -> float:
@@ -105,14 +112,22 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            found = {w[:n] for w in set(_WORD.findall(fold(text))) for n in STEM_LETTERS if len(w) >= n}
-            counts[int(toxic)].update(found | {""})
+            words, once, again = Counter(_WORD.findall(fold(text))), {""}, set()
+            for word, times in words.items():
+                for n in STEM_LETTERS:
+                    if len(word) >= n:
+                        stem = word[:n]
+                        if times > 1 or stem in once:
+                            again.add(stem + AGAIN)
+                        once.add(stem)
+            counts[int(toxic)].update(once)
+            counts[int(toxic)].update(again)
             if len(counts[0]) + len(counts[1]) > COUNTS_AT_ONCE:
                 yield flush()
     yield flush()
 
 
-def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = EXCEPTIONS) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = ()) -> Lexicon:
     """Learn stems, weights and exception phrases from all rows of ``labelled`` (text, toxic 0/1).
 
     A stem's weight is its log likelihood ratio between toxic and clean
@@ -137,6 +152,9 @@ def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = EXCEPTIONS) -
     weight = F.log((F.col("toxic") + 0.5) / (total.toxic + 1) / ((F.col("clean") + 0.5) / (total.clean + 1)))
     likely = counts.where("stem <> ''").where(F.col("toxic") >= MIN_SHARE * total.toxic).where(telling(F.col("toxic"), F.col("clean")))
     likely = {r.stem: r for r in likely.withColumn("weight", weight).collect()}
+    # Where one occurrence is telling, a second one adds nothing.
+    likely = {s: r for s, r in likely.items() if not s.endswith(AGAIN) or s.removesuffix(AGAIN) not in likely}
+    named = {s.removesuffix(AGAIN): s for s in likely}
 
     def neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The words around each likely stem."""
@@ -144,14 +162,15 @@ def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = EXCEPTIONS) -
             found = set()
             for text in batch["text"]:
                 words = ["", *_WORD.findall(fold(text)), ""]
-                found.update((w[:n], f"{words[i]} {words[i + 2]}") for i, w in enumerate(words[1:-1]) for n in STEM_LETTERS if w[:n] in likely)
+                found.update((named[w[:n]], f"{words[i]} {words[i + 2]}") for i, w in enumerate(words[1:-1]) for n in STEM_LETTERS if w[:n] in named)
             yield pd.DataFrame(sorted(found), columns=["stem", "around"])
 
     # Copies of one toxic document repeat all its words, but always between the same neighbours: they count once.
     around = labelled.where("toxic = 1").mapInPandas(neighbours, "stem string, around string").distinct().groupBy("stem").count()
     varied = around.join(counts, "stem").where(telling(F.least("count", "toxic"), F.col("clean")))
     likely = {r.stem: likely[r.stem] for r in varied.select("stem").collect()}
-    longer = {s[:n] for s, r in likely.items() for n in STEM_LETTERS if n < len(s) and s[:n] in likely and r.toxic >= LONGER_SHARE * likely[s[:n]].toxic}
+    named = {s.removesuffix(AGAIN): s for s in likely}
+    longer = {named[s[:n]] for s in named for n in STEM_LETTERS if n < len(s) and s[:n] in named and likely[named[s]].toxic >= LONGER_SHARE * likely[named[s[:n]]].toxic}
     stems = {s: r.weight for s, r in likely.items() if s not in longer}
     lexicon = Lexicon(stems, tuple(exceptions))
 
