@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cardflow.schema import LABEL_FRAUD, LABEL_NON_FRAUD, MESSAGE_COLUMNS, RATE_FALLBACK
 from cardflow.session import materialize
 
+# Rates, by day, that are sent to every task; about 100 MB.
+MOST_RATES = 1_000_000
+
 
 def common_purchase_points(store: DataFrame, fraud_store: DataFrame, days: int = 30) -> DataFrame:
     """Per merchant, the cards used there and those with their first fraud 1 to ``days`` days after a purchase there.
@@ -60,6 +63,10 @@ def value_at_arrival(decoded: DataFrame, rates: DataFrame) -> DataFrame:
     end = F.least(F.to_date("until"), F.lit(last_day))
     start = F.to_date("captured_at")
     held = held.where(start <= end).withColumn("day", F.explode(F.sequence(start, end)))
+    # Captures are few, so messages usually stay where they are; a day of them need not meet in one task.
+    held = materialize(held)
+    if held.count() <= MOST_RATES:
+        held = F.broadcast(held)
     now = (F.col("kafka_ts") >= F.col("captured_at")) & (F.col("until").isNull() | (F.col("kafka_ts") < F.col("until")))
     valued = routed.withColumn("arrival", F.to_date("kafka_ts")).join(held, (F.col("arrival") == F.col("day")) & now, "left")
     rate = F.coalesce("rate", F.lit(float(RATE_FALLBACK)))
