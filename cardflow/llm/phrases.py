@@ -25,11 +25,11 @@ MOST_PER_LANGUAGE = 2000
 BURST = 50_000
 BURST_WORDS = 16
 # Phrases that one task holds before it spills whole containers, and different words it numbers.
-MOST_PHRASES = 600_000
-MOST_WORDS = 400_000
+MOST_PHRASES = 250_000
+MOST_WORDS = 200_000
 # Words that are counted at once.
-STRETCH = 100_000
-ROWS_AT_ONCE = 100_000
+STRETCH = 50_000
+ROWS_AT_ONCE = 50_000
 
 # Word numbers have 21 bits, so a phrase of three words fits a 64-bit key.
 BITS = 21
