@@ -1,40 +1,18 @@
-"""Extraction of the USD->VND rate from captured API responses and bank pages.
-
-The page is handled with regular expressions: comments are left out, tables,
-their body rows and cells are cut out in document order, and the cell text is
-the text between tags, each piece stripped of white space and the pieces
-joined. A table ends where its end tag or a table inside it begins, so a rate
-table inside a layout table is read like any other.
-"""
+"""Extraction of the USD->VND rate from captured API responses and bank pages."""
 
 from __future__ import annotations
 
-import json
-from html.entities import html5
-
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
+from cardflow.functions.bank_page import body_rows
 from cardflow.functions.parsing import parse_decimal
 
 # Class token that marks the bank's rate table.
 RATE_TABLE_CLASS = "table-responsive"
 
-_COMMENT = r"(?s)<!--.*?(-->|$)"
-_TABLE_START = r"(?i)(?=<table\b)"
-_AFTER_TABLE = r"(?is)</table>.*$"
-_TABLE_OPEN_CLASS = r"(?is)^<table\b[^>]*?\sclass\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)"
-_TBODY = r"(?is)<tbody\b[^>]*>(.*?)</tbody>"
-_TR = r"(?is)<tr\b[^>]*>(.*?)</tr>"
-_TD = r"(?is)<td\b[^>]*>(.*?)</td>"
-_TAG = r"<[^>]*>"
-# Unicode white space (no-break space included) and the ASCII separators 0x1c-0x1f.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
-# A named or numeric character reference, or the text up to the next one.
-_REFERENCE_OR_TEXT = r"&#?[0-9A-Za-z]+;|&|[^&]+"
-# Characters by named reference, as HTML defines them.
-_NAMED = json.dumps({f"&{name}": char for name, char in html5.items() if name.endswith(";")})
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,64 +30,14 @@ def api_rate(api_json: Column | str) -> Column:
     return parse_decimal(F.when(alone, F.get_json_object(text, "$.rates.VND")))
 
 
-# A numeric character reference, decimal or hexadecimal.
-_NUMERIC_REF = r"&#([xX][0-9a-fA-F]+|[0-9]+);"
-
-
-def _numeric_char(ref: Column) -> Column:
-    """The character of one numeric reference; U+FFFD when it names no character."""
-    digits = F.regexp_extract(ref, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
-    hex_digits = F.when(F.lower(F.substring(ref, 3, 1)) == "x", digits).otherwise(
-        F.conv(digits, 10, 16)
-    )
-    code = F.conv(hex_digits, 16, 10).try_cast("long")
-    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF) & (F.length(hex_digits) <= 8)
-    char = F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
-    return F.when(valid, char).otherwise(F.lit("\ufffd"))
-
-
-def _decode_entities(text: Column) -> Column:
-    """Text with its character references decoded, each once; unknown names stay as written."""
-    named = F.from_json(F.lit(_NAMED), "map<string,string>")
-    pieces = F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0)
-
-    def decoded(piece: Column) -> Column:
-        by_number = F.when(piece.rlike(f"^{_NUMERIC_REF}$"), _numeric_char(piece))
-        by_name = F.when(piece.startswith("&") & piece.endswith(";"), F.try_element_at(named, piece))
-        return F.coalesce(by_number, by_name, piece)
-
-    return F.array_join(F.transform(pieces, decoded), "")
-
-
-def cell_text(cell_html: Column) -> Column:
-    """Text of a cell: tags removed, entities decoded, pieces stripped and joined."""
-    pieces = F.split(cell_html, _TAG)
-    stripped = F.transform(pieces, lambda p: F.regexp_replace(_decode_entities(p), _EDGE_SPACE, ""))
-    return F.array_join(F.filter(stripped, lambda p: p != ""), "")
-
-
-def rate_tables(html: Column | str) -> Column:
-    """The tables of a page whose class list contains the rate-table class, in order."""
-    parts = F.split(F.regexp_replace(_col(html), _COMMENT, ""), _TABLE_START)
-    tables = F.transform(parts, lambda p: F.regexp_replace(p, _AFTER_TABLE, ""))
-
-    def has_class(table: Column) -> Column:
-        attr = F.regexp_extract(table, _TABLE_OPEN_CLASS, 1)
-        value = F.regexp_replace(attr, "^[\"']|[\"']$", "")
-        return F.array_contains(F.split(F.trim(value), r"\s+"), RATE_TABLE_CLASS)
-
-    return F.filter(tables, has_class)
+@F.pandas_udf(ArrayType(ArrayType(StringType())))
+def _table_rows(pages: pd.Series) -> pd.Series:
+    return pd.Series([body_rows(page or "", RATE_TABLE_CLASS) for page in pages], dtype=object)
 
 
 def rate_table_rows(html: Column | str) -> Column:
-    """Body rows of the rate tables of a page, each a list of cell texts, in document order."""
-    bodies = F.flatten(
-        F.transform(rate_tables(html), lambda t: F.regexp_extract_all(t, F.lit(_TBODY), 1))
-    )
-    rows = F.flatten(F.transform(bodies, lambda b: F.regexp_extract_all(b, F.lit(_TR), 1)))
-    return F.transform(
-        rows, lambda r: F.transform(F.regexp_extract_all(r, F.lit(_TD), 1), cell_text)
-    )
+    """Body rows of the rate tables of a page, each a list of cell texts, in document order; none for a null page."""
+    return _table_rows(_col(html))
 
 
 def usd_row(rows: Column) -> Column:

@@ -173,3 +173,23 @@ def test_api_response_must_be_one_value(spark):
     good = '{"rates":{"VND":25000}}'
     df = spark.createDataFrame([(0, good), (1, good + " tail"), (2, good + good), (3, good + "," + good), (4, good.replace('"', "'"))], "snapshot_id int, api_json string")
     assert dict(rates.rate_from_json(df).collect()) == {0: 25000.0, 1: None, 2: None, 3: None, 4: None}
+
+
+def test_rows_of_careless_pages(spark):
+    # Made-up pages: tables inside cells, left-out end tags, a tag's end inside an attribute, a header row.
+    rate, other = '<table class="table table-responsive"><tbody>', '<table class="note"><tbody>'
+    pages = {
+        f"{rate}<tr><td>USD</td><td>{other}<tr><td> a </td><td>b</td></tr></tbody></table></td><td>3</td></tr><tr><td>EUR</td></tr></tbody></table>": [["USD", "ab", "3"], ["EUR"]],
+        f"{rate}<tr><td>x {rate}<tr><td>in</td></tr></tbody></table> y</td></tr></tbody></table>": [["xiny"], ["in"]],
+        f"{rate}<tr><td>USD<td>1<tr><td>EUR<td>2</table><table><tr><td>no</table>": [["USD", "1"], ["EUR", "2"]],
+        f'{rate}<tr><td title="a>b">USD</td><th>h</th><td>1 < 2</td></tr></tbody></table>': [["USD", "1 < 2"]],
+        f"{rate.replace('tbody', 'thead')}<tr><td>Code</td></tr><tbody><tr></tr><tr><td></td></tr></tbody></table>": [[], [""]],
+        f"{rate}<tr><td>USD</td><td>cut off": [["USD", "cut off"]],
+        "</table></td><td>5</td>": [],
+        "": [],
+    }
+    df = spark.createDataFrame(list(enumerate(pages)), "snapshot_id int, html string")
+    got = {i: [] for i in range(len(pages))}
+    for r in rates.html_rate_rows(df).orderBy("snapshot_id", "row_no").collect():
+        got[r.snapshot_id].append(r.cells)
+    assert list(got.values()) == list(pages.values())
