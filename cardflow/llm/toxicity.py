@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -34,7 +35,9 @@ MIN_SHARE = 0.002
 # A stem gives way to a longer one that covers this share of its toxic documents.
 LONGER_SHARE = 0.9
 MIN_EXCEPTION_DOCS = 5
-COUNTS_AT_ONCE = 400_000
+# Counts that a task holds before it hands them on, in pieces.
+COUNTS_AT_ONCE = 200_000
+ROWS_AT_ONCE = 20_000
 
 _LOOKALIKE = re.compile("[" + "".join(map(chr, HOMOGLYPHS)) + "Ａ-ｚ]")
 _FULLWIDTH = {0xFF21 + i: chr(97 + i % 32) for i in range(58) if i % 32 < 26}
@@ -104,11 +107,13 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Toxic and clean documents of this task that hold each stem; the empty stem stands for all documents."""
     counts = [Counter(), Counter()]
 
-    def flush() -> pd.DataFrame:
-        rows = [(stem, n if toxic else 0, 0 if toxic else n) for toxic in (0, 1) for stem, n in counts[toxic].items()]
-        for c in counts:
-            c.clear()
-        return pd.DataFrame(rows, columns=["stem", "toxic", "clean"])
+    def flush() -> Iterator[pd.DataFrame]:
+        for toxic, counted in enumerate(counts):
+            rest = iter(counted.items())
+            while some := list(islice(rest, ROWS_AT_ONCE)):
+                stems, n = zip(*some)
+                yield pd.DataFrame({"stem": stems, "toxic": n if toxic else 0, "clean": 0 if toxic else n})
+            counted.clear()
 
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
@@ -123,8 +128,8 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             counts[int(toxic)].update(once)
             counts[int(toxic)].update(again)
             if len(counts[0]) + len(counts[1]) > COUNTS_AT_ONCE:
-                yield flush()
-    yield flush()
+                yield from flush()
+    yield from flush()
 
 
 def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = ()) -> Lexicon:
