@@ -82,11 +82,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Shard of near-equal size, and place in it, of each document."""
-    placed = assign_shards(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.crc32("text").alias("text_crc32"))
+    placed = assign_shards(docs, keep=["doc_id", "text_crc32"])
     return placed.select(
         "document.doc_id",
         "size",
-        F.crc32("document.text").alias("text_crc32"),
+        "document.text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("slot").cast("long").alias("slot"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import pandas as pd
 import xxhash
@@ -90,8 +91,11 @@ def pack(sizes: list[int], capacity: int, shards: int | None = None) -> list[int
     return placed
 
 
-def assign_shards(docs: DataFrame, shards: int | None = SHARDS, capacity: int | None = None) -> DataFrame:
-    """(document, size, shard, slot) for each row of ``docs`` (doc_id, text, any others); ``document`` holds the row.
+def assign_shards(docs: DataFrame, shards: int | None = SHARDS, capacity: int | None = None, keep: Sequence[str] | None = None) -> DataFrame:
+    """(document, size, shard, slot) for each row of ``docs`` (doc_id, text, any others).
+
+    ``document`` holds the row, or only its columns ``keep``: rows are moved
+    to number them, so leave ``text`` out where only the places are wanted.
 
     A row's size is its text's UTF-8 bytes plus 16. Either ``shards`` is given
     and shards get near-equal sizes, or ``shards`` is None and ``capacity``
@@ -104,7 +108,7 @@ def assign_shards(docs: DataFrame, shards: int | None = SHARDS, capacity: int |
     shard one by one, all smaller groups in bundles formed by a hash.
     """
     rows = docs.select(
-        F.struct(*docs.columns).alias("document"),
+        F.struct(*(keep or docs.columns)).alias("document"),
         (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
         F.xxhash64("text").alias("text_hash"),
         F.xxhash64("doc_id").alias("id_hash"),
