@@ -41,7 +41,8 @@ def start_arrival_monitor(records: DataFrame, rate: float, path: str, checkpoint
     """
 
     def publish(figures: DataFrame, batch_id: int) -> None:
-        figures.coalesce(1).write.parquet(f"{path.rstrip('/')}/{run_id()}")
+        # Coalescing instead would let one task add up all parts of the state.
+        figures.repartition(1).write.parquet(f"{path.rstrip('/')}/{run_id()}")
 
     writer = hourly_arrivals(records, rate).writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:

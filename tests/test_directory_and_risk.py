@@ -60,6 +60,17 @@ def test_arrivals_go_on_after_a_restart(spark, scratch_dir):
     assert_same_rows(rows(read_latest_run(spark, f"{scratch_dir}/hours")), [(day, 7, 6, 2, 2, 50.0, 50.0), (day, 8, 2, 0, 0, 0.0, 0.0)])
 
 
+def test_each_part_of_the_hourly_figures_has_its_own_task(spark, scratch_dir):
+    schema = "timestamp timestamp_ntz, value string"
+    spark.createDataFrame([(dt.datetime(2026, 10, 1), "{}")], schema).coalesce(1).write.parquet(f"{scratch_dir}/topic")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch_dir}/topic")
+    query = start_arrival_monitor(stream, 10.0, f"{scratch_dir}/hours", f"{scratch_dir}/checkpoint", available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_scores_rank_later_fraud_and_ignore_its_labels(spark):
     rng = random.Random(5)
 
