@@ -103,10 +103,14 @@ def parquet_batch_sink(path: str) -> BatchSink:
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows written by ``parquet_batch_sink``: the latest attempt of every micro-batch."""
+    """Rows written by ``parquet_batch_sink``: the latest attempt of every micro-batch.
+
+    There is one such attempt per micro-batch, so their list goes to the tasks;
+    a shuffle would bring all rows of a micro-batch to one task.
+    """
     written = spark.read.parquet(path)
     latest = written.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return written.join(latest, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    return written.join(F.broadcast(latest), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def start_csv_ingest(

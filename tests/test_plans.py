@@ -3,6 +3,7 @@
 import re
 
 from cardflow import jobs
+from cardflow.streaming.csv_ingest import parquet_batch_sink, read_batches
 
 from .conftest import table_dir
 
@@ -39,3 +40,14 @@ def test_windows_are_partitioned(spark):
         partition_specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
         assert partition_specs, job.__name__
         assert all(spec.strip() for spec in partition_specs), job.__name__
+
+
+def test_rows_of_one_micro_batch_are_not_gathered(spark, scratch_dir):
+    parquet_batch_sink(scratch_dir)(spark.range(5), 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the batches were large
+    try:
+        plan = _plan(read_batches(spark, scratch_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
