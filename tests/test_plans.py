@@ -2,8 +2,10 @@
 
 import re
 
+import pytest
+
 from cardflow import jobs
-from cardflow.streaming.csv_ingest import parquet_batch_sink, read_batches
+from cardflow.streaming.csv_ingest import captured_topic_sink, parquet_batch_sink, read_batches
 
 from .conftest import table_dir
 
@@ -42,8 +44,9 @@ def test_windows_are_partitioned(spark):
         assert all(spec.strip() for spec in partition_specs), job.__name__
 
 
-def test_rows_of_one_micro_batch_are_not_gathered(spark, scratch_dir):
-    parquet_batch_sink(scratch_dir)(spark.range(5), 0)
+@pytest.mark.parametrize("sink", [parquet_batch_sink, captured_topic_sink])
+def test_rows_of_one_micro_batch_are_not_gathered(spark, scratch_dir, sink):
+    sink(scratch_dir)(jobs.typed_raw_rows(spark, D).limit(5), 0)
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the batches were large
     try:
