@@ -14,10 +14,12 @@ def distinct_transactions(rows: DataFrame) -> DataFrame:
     """Each distinct row of labelled stores once, with ``copies``, the number of deliveries it stands for.
 
     Rows are the same when all 17 columns are equal, null to null. Compacted
-    rows that come with ``copies`` keep their total.
+    rows that come with ``copies`` keep their total. Nearly all rows differ, so
+    they are shuffled before any are counted: counting in the tasks that read
+    them would hold whole files in memory to little use.
     """
     copies = F.sum("copies") if "copies" in rows.columns else F.count("*")
-    return rows.groupBy("store", *STORE_COLUMNS).agg(copies.alias("copies"))
+    return rows.repartition("store", *STORE_COLUMNS).groupBy("store", *STORE_COLUMNS).agg(copies.alias("copies"))
 
 
 def write_compacted(rows: DataFrame, path: str) -> None:

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from cardflow import jobs
+from cardflow.operators.restate import label_stores
+from cardflow.plans.compact import distinct_transactions
+from cardflow.sources.tables import read_table
 from cardflow.streaming.csv_ingest import captured_topic_sink, parquet_batch_sink, read_batches
 
 from .conftest import table_dir
@@ -54,3 +57,10 @@ def test_rows_of_one_micro_batch_are_not_gathered(spark, scratch_dir, sink):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_transactions_are_shuffled_before_copies_are_counted(spark):
+    stores = label_stores(read_table(spark, D, "txn_store"), read_table(spark, D, "fraud_store"))
+    plan = _plan(distinct_transactions(stores))
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan[plan.index("Exchange") :]
