@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,8 +19,17 @@ MIN_DECLINES = 2
 HOURS = 24
 # How far the topic's partitions may lag behind each other.
 LATENESS = "1 hour"
+# Cards are watched in this many groups, dealt by hash: calling Python for each
+# card would take far longer than looking at its messages. The number is fixed
+# once a stream has started.
+CARD_GROUPS = 1024
 
-ALERTS = "kafka_partition int, kafka_offset long, merchant_name string, amount_vnd double, decline_count long"
+ALERTS = "kafka_partition int, kafka_offset long, user string, card string, merchant_name string, amount_vnd double, decline_count long"
+
+
+def card_group() -> Column:
+    """The group that a row's card is watched in."""
+    return F.pmod(F.xxhash64("user", "card"), F.lit(CARD_GROUPS)).alias("group")
 
 
 def timed(records: DataFrame, lateness: str) -> DataFrame:
@@ -35,8 +44,7 @@ def card_alerts(records: DataFrame, rate: float, declines: int = MIN_DECLINES, h
     different messages of its card were declined before it, at most ``hours``
     earlier and after the card's previous alert. Each card's messages wait until
     the watermark has passed them, so that they are judged in order of arrival,
-    whichever partition they came by. What is kept of a card ends with its last
-    decline's ``hours``.
+    whichever partition they came by. Declines are kept for ``hours``.
     """
     span = hours * 3_600_000_000
     keep = ("partition", "offset", "timestamp", "copy")
@@ -45,36 +53,40 @@ def card_alerts(records: DataFrame, rate: float, declines: int = MIN_DECLINES, h
     declined = F.col("errors").isNotNull()
     # Only declines and large payments matter, a small part of the stream.
     events = decoded.where(F.col("user").isNotNull() & F.col("card").isNotNull() & (declined | (vnd > BIG_AMOUNT_VND))).select(
-        "timestamp", F.unix_micros("timestamp").alias("at"), "partition", "offset", "user", "card", "copy", declined.alias("declined"), "merchant_name", vnd.alias("vnd")
+        "timestamp", card_group(), F.unix_micros("timestamp").alias("at"), "partition", "offset", "user", "card", "copy", declined.alias("declined"), "merchant_name", vnd.alias("vnd")
     )
-    fields = ["at", "partition", "offset", "declined", "copy", "merchant_name", "vnd"]
+    fields = ["at", "partition", "offset", "user", "card", "declined", "copy", "merchant_name", "vnd"]
 
     def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting, recent = json.loads(state.get[0]) if state.exists else ([], [])
+        waiting, kept = json.loads(state.get[0]) if state.exists else ([], [])
         if not state.hasTimedOut:
             for batch in batches:
                 waiting += batch[fields].astype(object).where(batch[fields].notna(), None).values.tolist()
+        recent = {(user, card): declines for user, card, declines in kept}
         watermark, found = state.getCurrentWatermarkMs(), []
         waiting.sort(key=lambda e: e[:3])
         ready = sum(e[0] < watermark * 1000 for e in waiting)
-        for at, partition, offset, was_declined, copy, merchant, amount in waiting[:ready]:
-            recent = [r for r in recent if r[0] >= at - span]
+        for at, partition, offset, user, card, was_declined, copy, merchant, amount in waiting[:ready]:
+            before = [r for r in recent.get((user, card), []) if r[0] >= at - span]
+            different = len({c for _, c in before})
             if was_declined:
-                recent.append([at, copy])
-            elif len({c for _, c in recent}) >= declines:
-                found.append((partition, offset, merchant, amount, len({c for _, c in recent})))
-                recent = []
+                before.append([at, copy])
+            elif different >= declines:
+                found.append((partition, offset, user, card, merchant, amount, different))
+                before = []
+            recent[user, card] = before
         waiting = waiting[ready:]
-        if waiting or recent:
-            due = waiting[0][0] if waiting else recent[-1][0] + span
-            state.update((json.dumps([waiting, recent]),))
+        # Messages still to come are no older than the watermark.
+        kept = [(*who, before) for who, before in recent.items() if before and before[-1][0] >= watermark * 1000 - span]
+        if waiting or kept:
+            due = waiting[0][0] if waiting else max(before[-1][0] for *_, before in kept) + span
+            state.update((json.dumps([waiting, kept]),))
             state.setTimeoutTimestamp(max(due // 1000, watermark) + 1)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame([(*key, *f) for f in found], columns=["user", "card", "kafka_partition", "kafka_offset", "merchant_name", "amount_vnd", "decline_count"])
+        yield pd.DataFrame(found, columns=["kafka_partition", "kafka_offset", "user", "card", "merchant_name", "amount_vnd", "decline_count"])
 
-    alerts = events.groupBy("user", "card").applyInPandasWithState(judge, f"user string, card string, {ALERTS}", "events string", "append", GroupStateTimeout.EventTimeTimeout)
-    return alerts.select("kafka_partition", "kafka_offset", "user", "card", "merchant_name", "amount_vnd", "decline_count")
+    return events.groupBy("group").applyInPandasWithState(judge, ALERTS, "events string", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_appending(rows: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

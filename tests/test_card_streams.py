@@ -4,8 +4,11 @@ import datetime as dt
 import json
 import random
 
+import pytest
+
 from cardflow.sources.tables import read_store
 from cardflow.sources.topic import captured_as_kafka
+from cardflow.streaming import alerts as alerts_module
 from cardflow.streaming.alerts import card_alerts, start_appending
 from cardflow.streaming.once import start_once_streams
 from cardflow.streaming.retries import declined_retries
@@ -86,3 +89,12 @@ def test_alerts_and_retries_across_restarts(spark, scratch_dir):
             start_appending(found, f"{scratch_dir}/{name}", f"{scratch_dir}/{name}_checkpoint", available_now=True).awaitTermination()
     assert_same_rows(rows(spark.read.parquet(f"{scratch_dir}/alerts")), alerts)
     assert_same_rows(rows(spark.read.parquet(f"{scratch_dir}/retries")), retries)
+
+
+@pytest.mark.parametrize("watch", [lambda stream: card_alerts(stream, 1.0)])
+def test_cards_are_remembered_in_few_groups(spark, scratch_dir, monkeypatch, watch):
+    monkeypatch.setattr(alerts_module, "CARD_GROUPS", 4)
+    made = [(0, i, START, message(user=i, card=0, errors="Bad PIN")) for i in range(40)]
+    query = start_appending(watch(arrive(spark, f"{scratch_dir}/topic", made)), f"{scratch_dir}/found", f"{scratch_dir}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert 0 < sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) <= 4
