@@ -2,31 +2,58 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardflow.operators.messages import decode_values
-from cardflow.streaming.alerts import LATENESS, timed
+from cardflow.streaming.alerts import LATENESS, card_group, timed
 
 MINUTES = 60
 
+RETRIES = "kafka_partition int, kafka_offset long, user string, card string, errors string, success_partition int, success_offset long"
+
 
 def declined_retries(records: DataFrame, minutes: int = MINUTES, lateness: str = LATENESS) -> DataFrame:
     """One row per declined payment of a topic stream, with the card's first success within ``minutes`` after it, if any.
 
-    Declines and successes are two streams joined on the card and the time
-    between them. A decline is reported once the watermark has passed its time
-    by ``minutes``; no message is kept for longer.
+    A decline is reported once the watermark has passed its time by
+    ``minutes``; no message is kept for longer.
     """
+    span = minutes * 60_000_000
     decoded = decode_values(timed(records, lateness), "value", ("partition", "offset", "timestamp"))
     cards = decoded.where(F.col("user").isNotNull() & F.col("card").isNotNull())
-    declines = cards.where(F.col("errors").isNotNull()).select("timestamp", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), "user", "card", "errors")
-    successes = cards.where(F.col("errors").isNull()).select(
-        F.col("timestamp").alias("s_time"), F.col("partition").alias("s_partition"), F.col("offset").alias("s_offset"), F.col("user").alias("s_user"), F.col("card").alias("s_card")
-    )
-    after = F.struct("s_time", "s_partition", "s_offset") > F.struct("timestamp", "kafka_partition", "kafka_offset")
-    in_time = (F.col("s_time") >= F.col("timestamp")) & (F.col("s_time") <= F.col("timestamp") + F.expr(f"interval {minutes} minutes"))
-    pairs = declines.join(successes, (F.col("user") == F.col("s_user")) & (F.col("card") == F.col("s_card")) & in_time & after, "left")
-    success = F.when(F.col("s_time").isNotNull(), F.struct("s_time", "s_partition", "s_offset"))
-    first = pairs.groupBy("timestamp", "kafka_partition", "kafka_offset", "user", "card", "errors").agg(F.min(success).alias("s"))
-    return first.select("kafka_partition", "kafka_offset", "user", "card", "errors", F.col("s.s_partition").alias("success_partition"), F.col("s.s_offset").alias("success_offset"))
+    messages = cards.select("timestamp", card_group(), F.unix_micros("timestamp").alias("at"), "partition", "offset", "user", "card", "errors")
+    fields = ["at", "partition", "offset", "user", "card", "errors"]
+
+    def with_next_success(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values(["user", "card", "at", "partition", "offset"], ignore_index=True)
+        success = found[["at", "partition", "offset"]].astype("Int64").where(found["errors"].isna())
+        following = success.groupby([found["user"], found["card"]]).bfill()
+        following = following.where((following["at"] - found["at"] <= span).fillna(False))
+        return found.assign(success_partition=following["partition"], success_offset=following["offset"])
+
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        parts = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
+        if not state.hasTimedOut:
+            parts += [batch[fields] for batch in batches]
+        known = with_next_success(pd.concat(parts, ignore_index=True))
+        # Messages still to come are no older than the watermark.
+        watermark = state.getCurrentWatermarkMs()
+        over = known["at"] + span < watermark * 1000
+        kept = known.loc[~over, fields].reset_index(drop=True)
+        if len(kept):
+            stored = io.BytesIO()
+            kept.to_feather(stored, compression="zstd")
+            state.update((stored.getvalue(),))
+            state.setTimeoutTimestamp(max((int(kept["at"].min()) + span) // 1000, watermark) + 1)
+        elif state.exists:
+            state.remove()
+        done = known[over & known["errors"].notna()]
+        yield done.rename(columns={"partition": "kafka_partition", "offset": "kafka_offset"})[[c.split()[0] for c in RETRIES.split(", ")]]
+
+    return messages.groupBy("group").applyInPandasWithState(follow, RETRIES, "messages binary", "append", GroupStateTimeout.EventTimeTimeout)

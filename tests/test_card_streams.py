@@ -91,7 +91,7 @@ def test_alerts_and_retries_across_restarts(spark, scratch_dir):
     assert_same_rows(rows(spark.read.parquet(f"{scratch_dir}/retries")), retries)
 
 
-@pytest.mark.parametrize("watch", [lambda stream: card_alerts(stream, 1.0)])
+@pytest.mark.parametrize("watch", [lambda stream: card_alerts(stream, 1.0), declined_retries])
 def test_cards_are_remembered_in_few_groups(spark, scratch_dir, monkeypatch, watch):
     monkeypatch.setattr(alerts_module, "CARD_GROUPS", 4)
     made = [(0, i, START, message(user=i, card=0, errors="Bad PIN")) for i in range(40)]
