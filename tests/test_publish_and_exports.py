@@ -112,3 +112,15 @@ def test_store_reads_sink_and_latest_backfill(spark, scratch_dir):
     sink_rows = read_store(spark, f"{scratch_dir}/stream/data").count()
     assert combined.count() == sink_rows + latest.where("store = 'data'").count()
     assert combined.columns == STORE_COLUMNS
+
+
+def test_tasks_sort_a_bounded_part_of_a_raw_file(spark, scratch_dir):
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    for size in sizes:
+        spark.conf.set(size, "10k")
+    try:
+        jobs.csv_backfill_stores(spark, D, rate=25000.0, out_dir=f"{scratch_dir}/stores")
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    assert len(glob.glob(f"{scratch_dir}/stores/backfill/run=*/store=data/part-*")) > 1
