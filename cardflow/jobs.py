@@ -192,7 +192,8 @@ def raw_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     path = f"{out_dir or job_folder(spark, 'raw_quarantine')}/{run_id()}"
     judged = audits.with_problems(_raw(spark, folder)).withColumn("rows", F.when(F.size("problems") > 0, "quarantine").otherwise("clean"))
-    judged.write.partitionBy("rows").parquet(path)
+    # A write by partition sorts the rows of each task; rebalanced tasks hold a bounded number, raw files may hold many millions.
+    judged.hint("rebalance", "user", "year").write.partitionBy("rows").parquet(path)
     return spark.read.schema(judged.schema).parquet(path).where("rows = 'quarantine'").drop("rows")
 
 

@@ -120,7 +120,9 @@ def test_tasks_sort_a_bounded_part_of_a_raw_file(spark, scratch_dir):
         spark.conf.set(size, "10k")
     try:
         jobs.csv_backfill_stores(spark, D, rate=25000.0, out_dir=f"{scratch_dir}/stores")
+        jobs.raw_quarantine(spark, D, out_dir=f"{scratch_dir}/checked")
     finally:
         for size in sizes:
             spark.conf.unset(size)
     assert len(glob.glob(f"{scratch_dir}/stores/backfill/run=*/store=data/part-*")) > 1
+    assert len(glob.glob(f"{scratch_dir}/checked/run=*/rows=clean/part-*")) > 1
