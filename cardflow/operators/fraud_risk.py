@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,57 +14,94 @@ from cardflow.functions.datetime import assemble_date, hour_of_day
 from cardflow.schema import LABEL_FRAUD, LABEL_NON_FRAUD
 from cardflow.session import job_folder
 
-# Feature values are hashed to places, so many that few values share one; the most that the driver can fit.
-PLACES_PER_VALUE = 4
-MOST_PLACES = 1 << 22
-# Rows' worth of pull towards zero weights, so that values seen in few transactions hardly count.
+# Frauds' worth of average transactions added to each value's history, so that values seen in few transactions hardly count.
+PULL_FRAUDS = 2
+# Rows' worth of pull towards zero weights of the traits.
 PULL_ROWS = 4
 ITERATIONS = 30
+# The part of rows to be scored; parts 0 and 1 are halves of the history.
+LATER = 2
 
 OUTPUT = ["user", "card", "transaction_date", "time", "merchant_name", "amount", "is_fraud"]
 
 
 def _traits() -> dict[str, Column]:
-    """What a transaction is judged by; each distinct value gets its own weight."""
+    """What a transaction is judged by; those with the most distinct values come last, when joined rows are narrowest."""
     size = F.floor(F.log2(F.abs("amount") + 1) * 2)  # steps of about 40 %
     return {
-        "f_user": F.col("user"),
-        "f_card": F.concat_ws(" ", "user", "card"),
-        "f_merchant": F.col("merchant_name"),
-        "f_city": F.col("merchant_city"),
         "f_state": F.col("merchant_state"),
         "f_mcc": F.col("mcc"),
         "f_chip": F.col("use_chip"),
         "f_hour": hour_of_day("time"),
         "f_amount": F.concat_ws(" ", F.signum("amount"), size),
         "f_chip_state": F.concat_ws(" ", "use_chip", "merchant_state"),
+        "f_city": F.col("merchant_city"),
+        "f_merchant": F.col("merchant_name"),
+        "f_user": F.col("user"),
+        "f_card": F.concat_ws(" ", "user", "card"),
     }
 
 
+def _odds(rows: Column, frauds: Column, rate: float) -> Column:
+    """How far a value's log odds of fraud lie above those of all transactions; 0 for a value without history."""
+    others = PULL_FRAUDS / rate - PULL_FRAUDS
+    return F.log((frauds + PULL_FRAUDS) / (rows - frauds + others)) - math.log(rate / (1 - rate))
+
+
+def _histories(known: DataFrame, rate: float) -> dict[str, DataFrame]:
+    """Per trait, the odds of each of its values (``value``, ``odds``).
+
+    ``odds`` holds three numbers: for known rows of part 0, told by part 1; for
+    those of part 1, told by part 0; and for later rows, told by all known rows.
+    So no known row is judged by its own label.
+    """
+    values = known.unpivot(["part", "label"], list(_traits()), "trait", "value")
+    counts = [f(F.when(F.col("part") == part, F.col("label"))) for part in (0, 1) for f in (F.count, F.sum)]
+    names = ["rows_0", "frauds_0", "rows_1", "frauds_1"]
+    seen = values.groupBy("trait", "value").agg(*[F.coalesce(c, F.lit(0)).alias(n) for c, n in zip(counts, names)])
+    rows_0, frauds_0, rows_1, frauds_1 = map(F.col, names)
+    odds = F.array(_odds(rows_1, frauds_1, rate), _odds(rows_0, frauds_0, rate), _odds(rows_0 + rows_1, frauds_0 + frauds_1, rate))
+    # Stored, the size of each trait's history is known, and only large ones need a shuffle to be joined.
+    path = job_folder(known.sparkSession, "fraud_history")
+    seen.select("trait", "value", odds.alias("odds")).write.partitionBy("trait").parquet(path)
+    reader = known.sparkSession.read.schema("value string, odds array<double>")
+    return {trait: reader.parquet(f"{path}/trait={trait}") for trait in _traits()}
+
+
+def _judged(rows: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with each trait's value replaced by its odds for the row's ``part``."""
+    for trait, history in histories.items():
+        rows = rows.join(history.select(F.col("value").alias(trait), F.col("odds").alias(f"{trait}_odds")), trait, "left")
+    return rows.withColumns({trait: F.coalesce(F.col(f"{trait}_odds")[F.col("part")], F.lit(0.0)) for trait in histories})
+
+
 def score_fraud_risk(typed: DataFrame, cut: dt.date) -> DataFrame:
     """Transactions dated ``cut`` or later with ``fraud_score`` from 0 to 1, higher meaning likelier fraud.
 
-    The model only sees earlier rows labelled exactly 'Yes' or 'No'. Missing
-    values and unseen users or merchants add nothing to a score. Rows without
-    an existing date are left out. Without both labels in the history every
-    score is 0.5.
+    Only earlier rows labelled exactly 'Yes' or 'No' are learned from: how often
+    each value of each trait went with fraud, and how much each trait counts.
+    Unseen users or merchants add nothing to a score. Rows without an existing
+    date are left out. Without both labels in the history every score is 0.5.
     """
     dated = typed.withColumn("transaction_date", assemble_date("year", "month", "day"))
     # A missing value becomes a value of its own, which says something too.
     traits = [F.coalesce(c.cast("string"), F.lit("")).alias(name) for name, c in _traits().items()]
-    rows = dated.select(*OUTPUT, *traits)
-    later = rows.where(F.col("transaction_date") >= F.lit(cut))
+    # Stored, since texts take longer to parse than to read again.
+    path = job_folder(typed.sparkSession, "fraud_traits")
+    dated.select(*OUTPUT, *traits).write.parquet(path)
+    rows = typed.sparkSession.read.parquet(path)
+    later = rows.where(F.col("transaction_date") >= F.lit(cut)).withColumn("part", F.lit(LATER))
     known = rows.where((F.col("transaction_date") < F.lit(cut)) & F.col("is_fraud").isin(LABEL_FRAUD, LABEL_NON_FRAUD))
-    known = known.withColumn("label", (F.col("is_fraud") == LABEL_FRAUD).cast("double"))
-    values = [F.approx_count_distinct(name).alias(name) for name in _traits()]
-    seen = known.agg(F.count("*").alias("rows"), F.sum("label").alias("fraud"), *values).first()
-    if not seen.fraud or seen.rows == seen.fraud:
+    # Repeated rows fall into the same half of the history.
+    half = F.pmod(F.xxhash64(*[c for c in OUTPUT if c != "is_fraud"]), F.lit(2)).cast("int")
+    known = known.select(*_traits(), half.alias("part"), (F.col("is_fraud") == LABEL_FRAUD).cast("int").alias("label"))
+    seen = known.agg(F.count("*").alias("rows"), F.sum("label").alias("frauds")).first()
+    if not seen.frauds or seen.rows == seen.frauds:
         return later.select(*OUTPUT, F.lit(0.5).alias("fraud_score"))
-    places = min(MOST_PLACES, 1 << (PLACES_PER_VALUE * sum(seen[2:])).bit_length())
-    hasher = FeatureHasher(inputCols=list(_traits()), outputCol="features", numFeatures=places)
-    model = LogisticRegression(regParam=PULL_ROWS / seen.rows, maxIter=ITERATIONS, standardization=False).fit(hasher.transform(known).select("features", "label"))
-    # A fitted model holds on to its session, which tasks can't be sent; a stored one doesn't.
-    path = job_folder(typed.sparkSession, "fraud_model")
-    model.write().save(path)
-    scored = LogisticRegressionModel.load(path).transform(hasher.transform(later))
-    return scored.select(*OUTPUT, vector_to_array("probability")[1].alias("fraud_score"))
+    histories = _histories(known, seen.frauds / seen.rows)
+    learned = VectorAssembler(inputCols=list(_traits()), outputCol="features").transform(_judged(known, histories))
+    model = LogisticRegression(regParam=PULL_ROWS / seen.rows, maxIter=ITERATIONS, standardization=False).fit(learned.select("features", "label"))
+    total = F.lit(model.intercept)
+    for trait, weight in zip(_traits(), model.coefficients.toArray().tolist()):
+        total += F.col(trait) * weight
+    return _judged(later, histories).select(*OUTPUT, (1 / (1 + F.exp(-total))).alias("fraud_score"))

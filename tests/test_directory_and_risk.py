@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.ml.classification import LogisticRegression
+
 from cardflow import jobs
 from cardflow.operators.directory import merchant_directory
 from cardflow.operators.fraud_risk import score_fraud_risk
@@ -92,6 +94,15 @@ def test_scores_rank_later_fraud_and_ignore_its_labels(spark):
     assert {r.fraud_score for r in score_fraud_risk(typed, dt.date(2000, 1, 1)).collect()} == {0.5}
 
 
+def test_more_users_do_not_widen_what_is_fitted(spark, monkeypatch):
+    widths, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, data: widths.append(data.first().features.size) or fit(self, data))
+    for users in (5, 500):
+        table = [{"user": str(i % users), "year": 2003 + i // 900, "month": 1, "day": 1, "is_fraud": "No" if i % 7 else "Yes"} for i in range(1000)]
+        assert score_fraud_risk(spark.createDataFrame(table, MESSAGE_SCHEMA), dt.date(2004, 1, 1)).count() == 100
+    assert len(set(widths)) == 1
+
+
 def test_scores_after_counted_writes(spark, scratch_dir):
     jobs.publish_daily_reports(spark, table_dir("sf0.001"), out_dir=scratch_dir)
     assert jobs.score_fraud_risk(spark, table_dir("sf0.001")).where("fraud_score is null").isEmpty()
